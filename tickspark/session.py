@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -69,3 +70,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     base = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/rdd")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    The package folder is zipped once per application and added with
+    ``addPyFile``; sessions launched with the package already on the workers'
+    path (``--py-files`` or an installed wheel) do not need it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tickspark-py-")
+    archive = shutil.make_archive(os.path.join(staging, "tickspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -52,3 +52,14 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of a text file: ``line_id, value``."""
     return read_table(spark, tables_dir, TEXT_LINES)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream: the files of ``name`` in the folder,
+    picked up as they appear."""
+    reader = (spark.readStream.schema(schema)
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(tables_dir)

@@ -22,6 +22,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.functions.time import utc_date_text, utc_time_text
 from tickspark.operators.encode import number_text, row_id
@@ -70,24 +71,22 @@ def _masked(valid: Column, value: Column) -> Column:
     return F.when(valid, value)
 
 
-def stream_bars(records: DataFrame, size: str = MINUTE, slide: str | None = None,
+def masked_bars(rows: DataFrame, size: str = MINUTE, slide: str | None = None,
                 lateness: str = LATENESS, time_col: str = "event_time",
                 low_mode: str = "zero") -> DataFrame:
-    """Final bars per symbol, emitted once each after the lateness has passed.
-
-    ``time_col`` is ``event_time`` (the quote's own time) or ``broker_time``.
-    """
-    parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
-    parsed = parsed.withWatermark(time_col, lateness)
+    """Final bars from records with a ``valid`` flag: every record advances
+    the watermark, only valid ones count. Emitted once per window, after the
+    lateness has passed."""
+    rows = rows.withWatermark(time_col, lateness)
     # The window is the only event-time column past this point; the quote
     # time rides along as plain microseconds.
-    parsed = parsed.select(
+    rows = rows.select(
         "seq", "symbol", "last_price", "valid",
         F.unix_micros("event_time").alias("event_us"),
         F.window(time_col, size, slide or size).alias("window"))
-    parsed = parsed.dropDuplicates(["seq", "window"])
+    rows = rows.dropDuplicates(["seq", "window"])
     valid = F.col("valid")
-    bars = parsed.groupBy("symbol", "window").agg(
+    bars = rows.groupBy("symbol", "window").agg(
         F.count(_masked(valid, F.lit(1))).alias("n_ticks"),
         F.max(_masked(valid, F.col("last_price"))).alias("high"),
         F.min(_masked(valid, F.col("last_price"))).alias("_min"),
@@ -106,6 +105,16 @@ def stream_bars(records: DataFrame, size: str = MINUTE, slide: str | None = None
         "n_ticks", "high", low.alias("low"), "close")
 
 
+def stream_bars(records: DataFrame, size: str = MINUTE, slide: str | None = None,
+                lateness: str = LATENESS, time_col: str = "event_time",
+                low_mode: str = "zero") -> DataFrame:
+    """Final bars per symbol straight from quote records, with Spark's
+    between-micro-batch lateness. ``time_col`` is ``event_time`` (the quote's
+    own time) or ``broker_time``."""
+    parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
+    return masked_bars(parsed, size, slide, lateness, time_col, low_mode)
+
+
 def stream_kd(bars: DataFrame) -> DataFrame:
     """K and D per symbol along the final bars, kept in durable state."""
     use_rocksdb_state(bars.sparkSession)
@@ -113,10 +122,10 @@ def stream_kd(bars: DataFrame) -> DataFrame:
         KDStateProcessor(), KD_OUTPUT_SCHEMA, "Append", "None")
 
 
-def kd_tumbling_stream(records: DataFrame) -> DataFrame:
-    """The flagship: one-minute KD per symbol with its result line
+def kd_lines(bars: DataFrame) -> DataFrame:
+    """K and D along final one-minute bars, with the result line
     ``trade_date,symbol,HHmmss,K,D``."""
-    kd = stream_kd(stream_bars(records))
+    kd = stream_kd(bars)
     end_text = utc_time_text(F.col("window_end"))
     line = F.concat_ws(",", F.col("trade_date"), F.col("symbol"), end_text,
                        number_text(F.col("k")), number_text(F.col("d")))
@@ -124,6 +133,17 @@ def kd_tumbling_stream(records: DataFrame) -> DataFrame:
                      "first_time", "k", "d", line.alias("line"))
 
 
+def kd_tumbling_stream(records: DataFrame) -> DataFrame:
+    """The flagship from quote records, with between-micro-batch lateness."""
+    return kd_lines(stream_bars(records))
+
+
+def kd_tumbling_judged(judged: DataFrame) -> DataFrame:
+    """The flagship from the judge's output, with per-record lateness
+    (see :mod:`tickspark.streaming.judge`)."""
+    return kd_lines(masked_bars(judged))
+
+
 def kd_with_id_stream(records: DataFrame) -> DataFrame:
     """Flagship lines prefixed by the row id."""
     kd = kd_tumbling_stream(records)
@@ -201,3 +221,18 @@ def late_tick_stream(records: DataFrame, size_seconds: int = 60,
     return parsed.groupBy("symbol").applyInPandasWithState(
         _judge_late(size_seconds * 1000, lateness_seconds * 1000), LATE_OUTPUT_SCHEMA,
         "unused INT", "append", "NoTimeout")
+
+
+def write_batches(stream: DataFrame, path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Write each micro-batch into its own ``batch_id`` partition of a Parquet
+    folder, replacing that partition when the micro-batch is replayed, so a
+    restart neither loses nor repeats rows."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("batch_id").parquet(path))
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -6,20 +6,16 @@ For a symbol's bars ``i = 1, 2, ...`` in time order::
     K[i]   = (2/3) * K[i-1] + (1/3) * RSV[i]        K[0] = 50
     D[i]   = (2/3) * D[i-1] + (1/3) * K[i]          D[0] = 50
 
-The recurrence is evaluated in the JVM as a fold over a sliding frame of the
-last ``frame_length`` RSV values, seeded with ``(50, 50)``. The frame is chosen
-so that the weight of everything before it, ``prev_weight ** frame_length``,
-is below 1e-20; with values bounded by 100 the ignored part is far below one
-unit in the last place of a double, and the first ``frame_length`` bars are
-computed by exactly the same operations as the sequential recurrence.
+No built-in aggregate carries a value from one row to the next, so the
+recurrence runs as one sequential pass per task over rows sorted by symbol and
+time (see :func:`with_kd`), in exactly the operation order above.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 # Smoothing weights and seed of the indicator: K and D keep two thirds of their
 # previous value and take one third of the new input, starting from 50.
@@ -30,12 +26,6 @@ SEED = 50.0
 LOW_MODES = ("zero", "window")
 
 
-def frame_length(prev_weight: float = PREV_WEIGHT, tolerance: float = 1e-20) -> int:
-    """Bars of history after which older bars weigh less than ``tolerance``."""
-    needed = math.ceil(math.log(tolerance) / math.log(prev_weight))
-    return max(128, needed)
-
-
 def rsv(close: Column, high: Column, low: Column) -> Column:
     """Raw stochastic value; a flat bar (``high == low``) gives 50."""
     return F.coalesce(F.try_divide(close - low, high - low) * F.lit(100.0), F.lit(50.0))
@@ -56,30 +46,33 @@ def stateless_kd(rsv_col: Column, prev_weight: float = PREV_WEIGHT,
     return k, d
 
 
-def _fold(history: Column, prev_weight: float, new_weight: float, seed: float) -> Column:
-    pw, nw = F.lit(prev_weight), F.lit(new_weight)
-
-    def step(acc: Column, r: Column) -> Column:
-        k = pw * acc["k"] + nw * r
-        return F.struct(k.alias("k"), (pw * acc["d"] + nw * k).alias("d"))
-
-    start = F.struct(F.lit(seed).alias("k"), F.lit(seed).alias("d"))
-    return F.aggregate(history, start, step)
-
-
 def with_kd(df: DataFrame, partition_cols: list[str], order_col: str, rsv_col: str = "rsv",
             prev_weight: float = PREV_WEIGHT, new_weight: float = NEW_WEIGHT,
             seed: float = SEED) -> DataFrame:
     """Add ``k`` and ``d`` along each partition's rows ordered by ``order_col``.
 
-    One shuffle by ``partition_cols``; each row folds a bounded frame, so no
-    partition's whole series is ever gathered into an array.
+    Rows are shuffled by ``partition_cols`` and sorted within each task, then
+    one Arrow-batched pass folds the recurrence in exactly the sequential
+    order, carrying (K, D) from batch to batch. No series is ever gathered
+    whole: memory per task is one Arrow batch, whatever a symbol's length.
     """
-    n = frame_length(prev_weight)
-    frame = (Window.partitionBy(*partition_cols).orderBy(order_col)
-             .rowsBetween(-(n - 1), Window.currentRow))
-    state = _fold(F.collect_list(rsv_col).over(frame), prev_weight, new_weight, seed)
-    return (df.withColumn("_kd", state)
-              .withColumn("k", F.col("_kd.k"))
-              .withColumn("d", F.col("_kd.d"))
-              .drop("_kd"))
+    schema = StructType(df.schema.fields + [StructField("k", DoubleType()),
+                                            StructField("d", DoubleType())])
+    keys = list(partition_cols)
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, order_col)
+
+    def fold(batches):
+        last, k, d = None, seed, seed
+        for frame in batches:
+            key_rows = list(zip(*[frame[c].tolist() for c in keys]))
+            ks, ds = [], []
+            for key, r in zip(key_rows, frame[rsv_col].tolist()):
+                if key != last:
+                    last, k, d = key, seed, seed
+                k = prev_weight * k + new_weight * r
+                d = prev_weight * d + new_weight * k
+                ks.append(k)
+                ds.append(d)
+            yield frame.assign(k=ks, d=ds)
+
+    return ordered.mapInPandas(fold, schema)

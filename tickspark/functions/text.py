@@ -29,7 +29,10 @@ def split_pieces(col: Column | str, sep: str, limit: int = -1) -> Column:
     """
     col = F.col(col) if isinstance(col, str) else col
     lit_sep = java_regex_literal(sep)
-    stripped = F.regexp_replace(col, f"(?:{lit_sep})+$", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(col, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(col, f"(?:{lit_sep})+$", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -37,10 +37,14 @@ def depth_records(raw: DataFrame) -> DataFrame:
     pieces = messages.select(
         "msg_id", "broker_time",
         F.posexplode(split_pieces(F.col("value"), " ")).alias("pos", "piece"))
-    fields = split_pieces(F.col("piece"), ",")
+    # One-element explode: the record filter below cannot be pushed beneath
+    # it, so each record is split once rather than once per field test.
+    split = pieces.select("msg_id", "broker_time", "pos",
+                          F.explode(F.array(split_pieces(F.col("piece"), ","))).alias("_f"))
+    fields = F.col("_f")
     numbers = [decimal_or_null(F.get(fields, i)).alias(name)
                for i, name in enumerate(DEPTH_FIELDS[2:], start=2)]
-    parsed = pieces.select(
+    parsed = split.select(
         "msg_id", "broker_time", (F.col("pos") + 1).cast("int").alias("rec_no"),
         F.size(fields).alias("_n"),
         F.get(fields, 0).alias("symbol"), F.get(fields, 1).alias("ts"), *numbers)

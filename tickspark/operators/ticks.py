@@ -63,9 +63,11 @@ def parse_quote_lines(raw: DataFrame, layout: QuoteLayout = DEFAULT_LAYOUT) -> D
     cut up. The raw columns are kept.
     """
     value = F.col("value")
-    # The split array is its own column, so each line is split once even
-    # though many fields are read from it.
-    split_rows = raw.select("*", split_pieces(value, ",", layout.min_fields + 1).alias("_fields"))
+    # The split array comes out of a one-element explode: filters on the
+    # fields cannot be pushed beneath it (which would inline the split into
+    # every field test), so each line is split exactly once.
+    split_rows = raw.select(
+        "*", F.explode(F.array(split_pieces(value, ",", layout.min_fields + 1))).alias("_fields"))
     fields = F.col("_fields")
 
     def field(i: int) -> Column:

@@ -171,3 +171,24 @@ def kd_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.kd_count_table(_clean(spark, tables_dir, dedup=False),
                             bounds=quote_bounds(spark, tables_dir))
 
+
+
+def write_kd_table(spark: SparkSession, tables_dir: str, out_path: str,
+                   mode: str = "overwrite") -> None:
+    """Backfill: write the one-minute KD table partitioned by trade date.
+
+    With ``overwrite`` only the trade dates present in this run are replaced,
+    so a backfill of some days leaves the others in place.
+    """
+    kd = kd_tumbling_batch(spark, tables_dir)
+    (kd.repartition("trade_date", "symbol").write.mode(mode)
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy("trade_date").parquet(out_path))
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str,
+                     strict: bool = False) -> None:
+    """Write the quote records that do not parse, with their reasons, to a
+    quarantine table; in strict mode the first such record fails the job."""
+    (drop_malformed(spark, tables_dir, strict=strict).write.mode("append")
+        .partitionBy("reason").parquet(out_path))

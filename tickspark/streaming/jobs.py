@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.functions.time import utc_date_text, utc_time_text
-from tickspark.operators.encode import number_text, row_id
-from tickspark.operators.ticks import is_clean, parse_ticks
+from tickspark.operators.encode import (KD_LABEL, number_text, row_id, six_field_value,
+                                        with_salted_key)
+from tickspark.operators.ticks import is_clean, parse_quote_lines, parse_ticks
+from tickspark.sinks.cells import write_cell_batches
 from tickspark.sources.kafka import QUOTE_RECORD_SCHEMA
 from tickspark.streaming.processors import (COUNT_OUTPUT_SCHEMA, KD_OUTPUT_SCHEMA,
                                             CountBarProcessor, KDStateProcessor)
@@ -236,3 +238,55 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str,
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def quote_relay_stream(records: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+    """Every non-null raw record once, stamped with its quote time when the
+    line parses and its broker time otherwise; for relaying to a second topic.
+
+    Repeated deliveries are identical (broker time included), so they are
+    removed within ``horizon`` of broker time, which bounds the state kept."""
+    parsed = parse_quote_lines(records.filter(F.col("value").isNotNull()))
+    stamped = parsed.select(
+        "seq", "kafka_partition", "value", "broker_time",
+        F.when(F.col("reason").isNull(), F.col("event_time")).otherwise(F.col("broker_time"))
+        .alias("record_time"))
+    return (stamped.withWatermark("broker_time", horizon)
+                   .dropDuplicatesWithinWatermark(["seq"]).drop("broker_time"))
+
+
+def labelled_result_stream(result_records: DataFrame, label: str = KD_LABEL) -> DataFrame:
+    """Result-topic records (Kafka rows or plain ``value`` strings) as
+    labelled KD index lines."""
+    value = F.col("value").cast("string")
+    return result_records.select(F.concat(F.lit(label), value).alias("value"))
+
+
+def to_console(stream: DataFrame, checkpoint: str, truncate: bool = False,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Print every micro-batch of a stream."""
+    writer = (stream.writeStream.format("console").option("truncate", str(truncate).lower())
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def to_cell_table(kd_with_id: DataFrame, path: str, checkpoint: str,
+                  family: str = "cf", qualifier: str = "kd",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Store each micro-batch of KD results (with ``row_id``) as cells, the
+    micro-batch id as the version, so a replayed micro-batch rewrites its
+    own cells and adds nothing."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed = with_salted_key(batch)
+        cells = keyed.select(
+            "row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
+            six_field_value(keyed).alias("value"), F.lit(batch_id).cast("long").alias("batch_id"))
+        write_cell_batches(cells, path)
+
+    writer = kd_with_id.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

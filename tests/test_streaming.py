@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
 from tickspark.streaming import jobs as S
-from tickspark.streaming.judge import judged_stream, start_judge
+from tickspark.streaming.gate import gated_stream, start_gate
 
 LATE_BATCHES = [
     [("093000", 10), ("093020", 12), ("093040", 11), ("093101", 11)],
@@ -67,8 +67,8 @@ def test_late_side_output(spark, scratch, late_source):
     assert row.watermark.strftime("%H%M%S") == "093140"
 
 
-def test_judged_stream_with_restarts_matches_per_record_rule(spark, scratch):
-    """Late ticks inside one micro-batch are judged record by record, and
+def test_gated_stream_with_restarts_matches_per_record_rule(spark, scratch):
+    """Late ticks inside one micro-batch are checked record by record, and
     stopping and restarting between micro-batches loses and repeats nothing."""
     batches = [
         # 09:30:55 arrives after 09:31:40 in the same micro-batch: late.
@@ -77,13 +77,13 @@ def test_judged_stream_with_restarts_matches_per_record_rule(spark, scratch):
         [("093030", 50)],          # late against earlier micro-batches
         [("094000", 0)],           # invalid price, still closes the windows
     ]
-    src, judged, late = (os.path.join(scratch, p) for p in ("src", "judged", "late"))
+    src, gated, late = (os.path.join(scratch, p) for p in ("src", "gated", "late"))
     out = os.path.join(scratch, "out")
     for i, _ in enumerate(_stage(spark, src, batches)):
         records = S.quote_file_stream(spark, src, None)
-        start_judge(records, judged, late, os.path.join(scratch, "log"),
-                    os.path.join(scratch, "ck-judge")).awaitTermination()
-        S.write_batches(S.kd_tumbling_judged(judged_stream(spark, judged)), out,
+        start_gate(records, gated, late, os.path.join(scratch, "log"),
+                    os.path.join(scratch, "ck-gate")).awaitTermination()
+        S.write_batches(S.kd_tumbling_gated(gated_stream(spark, gated)), out,
                         os.path.join(scratch, "ck-kd")).awaitTermination()
     rows = spark.read.parquet(out).orderBy("window_end").collect()
     assert [(r.window_end_time, r.symbol) for r in rows] == [("093100", "AAA"),

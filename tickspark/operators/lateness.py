@@ -45,7 +45,7 @@ def broker_watermark(raw: DataFrame, bounds: SeqBounds) -> DataFrame:
                        "trade_date", "trade_time")
 
 
-def judged_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
+def marked_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                  lateness: str = LATENESS, time_col: str = "event_time") -> DataFrame:
     """Clean ticks with their watermark, tumbling ``window_end`` and ``kept``:
     true while the watermark is null or earlier than ``window_end + lateness``."""
@@ -59,7 +59,7 @@ def judged_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
 def allowed_lateness(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                      lateness: str = LATENESS) -> DataFrame:
     """Clean ticks that their window still accepts."""
-    return judged_ticks(raw, bounds, size, lateness).filter("kept").select(
+    return marked_ticks(raw, bounds, size, lateness).filter("kept").select(
         "seq", "symbol", "event_time", "window_end")
 
 
@@ -67,14 +67,14 @@ def late_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                lateness: str = LATENESS) -> DataFrame:
     """Clean ticks that arrive too late for their window, with the watermark
     they met; they reach no bar."""
-    return judged_ticks(raw, bounds, size, lateness).filter(~F.col("kept")).select(
+    return marked_ticks(raw, bounds, size, lateness).filter(~F.col("kept")).select(
         "seq", "symbol", "event_time", "window_end", "watermark")
 
 
 def kept_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                lateness: str = LATENESS) -> DataFrame:
     """The tick rows (one per ``seq``) that tumbling windows keep."""
-    return judged_ticks(raw, bounds, size, lateness).filter("kept").drop(
+    return marked_ticks(raw, bounds, size, lateness).filter("kept").drop(
         "kept", "watermark", "window_end")
 
 
@@ -82,7 +82,7 @@ def kept_window_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                       slide: str = "10 seconds", lateness: str = LATENESS,
                       time_col: str = "event_time") -> DataFrame:
     """Clean ticks once per sliding window that still accepts them, with the
-    window as ``w``. Each window is judged on its own end."""
+    window as ``w``. Each window is checked on its own end."""
     rows = with_watermark_column(raw, bounds, time_col).filter(is_clean())
     rows = rows.withColumn("w", F.window(time_col, size, slide))
     deadline = F.col("w.end") + F.expr(f"INTERVAL {lateness}")

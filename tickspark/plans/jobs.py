@@ -74,7 +74,7 @@ def _sliding_kept_bars(spark: SparkSession, tables_dir: str, time_col: str) -> D
 
 
 def stream_sliding_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final 60 s bars every 10 s; each window judges lateness on its own end."""
+    """Final 60 s bars every 10 s; each window applies lateness on its own end."""
     return _sliding_kept_bars(spark, tables_dir, "event_time")
 
 

@@ -33,7 +33,7 @@ typed AS (
     CASE WHEN regexp_full_match(f[10], '{_STRICT_NUM}') THEN TRY_CAST(f[10] AS DOUBLE) END
       AS trade_count
   FROM split),
-judged AS (
+checked AS (
   SELECT *, (qty_a + qty_b) / 2.0 AS avg_qty,
     CASE WHEN value IS NULL THEN 'null'
          WHEN NOT contains(value, ',') THEN 'no_comma'
@@ -45,7 +45,7 @@ judged AS (
 ticks AS (
   SELECT seq, kafka_partition, broker_time, symbol, trade_date, trade_time, last_price, bid1,
          ask1, avg_qty, event_time, trade_count
-  FROM judged WHERE reason IS NULL),
+  FROM checked WHERE reason IS NULL),
 clean AS (
   SELECT * FROM ticks
   WHERE trade_time BETWEEN '093000' AND '150000'
@@ -114,7 +114,7 @@ SELECT seq, kafka_partition, broker_time, symbol, trade_date, trade_time, last_p
        avg_qty, event_time FROM ticks"""
 
 DROP_MALFORMED_SQL = f"""WITH {_PARSED}
-SELECT seq, kafka_partition, value, reason FROM judged WHERE reason IS NOT NULL"""
+SELECT seq, kafka_partition, value, reason FROM checked WHERE reason IS NOT NULL"""
 
 SESSION_FILTER_SQL = f"""WITH {_PARSED}
 SELECT seq, symbol, trade_date, trade_time, last_price, bid1, ask1, avg_qty, event_time
@@ -364,7 +364,7 @@ SELECT symbol, window_start, window_end, trade_date, rsv, k, d FROM smoothed"""
 QUOTE_RELAY_JOB_SQL = f"""WITH {_PARSED}
 SELECT seq, kafka_partition, value,
        CASE WHEN reason IS NULL THEN event_time ELSE broker_time END AS record_time
-FROM judged WHERE value IS NOT NULL"""
+FROM checked WHERE value IS NOT NULL"""
 
 KAFKA_SINK_TIMESTAMPED_SQL = f"""WITH {_PARSED}
 SELECT c.seq, f.value, c.event_time AS record_time FROM clean c JOIN feed f USING (seq)"""

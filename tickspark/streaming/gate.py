@@ -6,7 +6,7 @@ micro-batch. The rule these jobs follow is per record: a tick meets the greatest
 event time of every parsed record that arrived before it. This module keeps
 that rule in a live stream with two queries:
 
-1. The *judge* (``foreachBatch``) replays the rule inside each micro-batch
+1. The *gate* (``foreachBatch``) replays the rule inside each micro-batch
    with the distributed ordered scan, starting from the greatest event time
    of all earlier micro-batches. That one number is carried in a progress log
    with one row per micro-batch, so a replayed micro-batch reads and writes
@@ -17,7 +17,7 @@ that rule in a live stream with two queries:
    watermark, only valid ones count in the bars, and a record whose
    micro-batch was written twice is removed by the per-window deduplication.
    Its own watermark never passes a record's per-record watermark, so it
-   drops nothing the judge kept, and it closes a window exactly when the
+   drops nothing the gate kept, and it closes a window exactly when the
    per-record rule does.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickspark.functions.scan import running_max_before, seq_bounds
 from tickspark.operators.ticks import is_clean, parse_ticks
 
-JUDGED_SCHEMA = ("seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
+GATED_SCHEMA = ("seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
                  "valid BOOLEAN, batch_id BIGINT")
 LOG_SCHEMA = "batch_id BIGINT, max_time TIMESTAMP"
 
@@ -47,7 +47,7 @@ def _previous_max(spark: SparkSession, log_path: str, batch_id: int):
     return rows[0][0] if rows else None
 
 
-def judge_batch(batch: DataFrame, batch_id: int, log_path: str, size: str = "60 seconds",
+def gate_batch(batch: DataFrame, batch_id: int, log_path: str, size: str = "60 seconds",
                 lateness: str = "3 seconds") -> DataFrame:
     """Parsed records of one micro-batch with ``watermark`` (per record, over
     this and all earlier micro-batches), ``window_end`` and ``valid``; also
@@ -60,29 +60,29 @@ def judge_batch(batch: DataFrame, batch_id: int, log_path: str, size: str = "60
     (spark.createDataFrame([(batch_id, running)], LOG_SCHEMA)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("batch_id").parquet(log_path))
-    judged = running_max_before(parsed, "event_time", "_in_batch", seq_bounds(parsed))
+    marked = running_max_before(parsed, "event_time", "_in_batch", seq_bounds(parsed))
     before = F.lit(previous).cast("timestamp")
     watermark = F.greatest(F.col("_in_batch"), before)
     end = F.window("event_time", size).end
     deadline = end + F.expr(f"INTERVAL {lateness}")
     kept = watermark.isNull() | (watermark < deadline)
-    return judged.select("*", watermark.alias("watermark"), end.alias("window_end"),
+    return marked.select("*", watermark.alias("watermark"), end.alias("window_end"),
                          is_clean().alias("clean"), kept.alias("_kept")).withColumn(
         "valid", F.col("clean") & F.col("_kept")).drop("_in_batch", "_kept")
 
 
-def start_judge(records: DataFrame, judged_path: str, late_path: str, log_path: str,
+def start_gate(records: DataFrame, gated_path: str, late_path: str, log_path: str,
                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the judge over a stream of quote records."""
+    """Start the gate over a stream of quote records."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = judge_batch(batch, batch_id, log_path).withColumn("batch_id",
+        rows = gate_batch(batch, batch_id, log_path).withColumn("batch_id",
                                                                  F.lit(batch_id).cast("long"))
         rows.persist()
         (rows.select("seq", "symbol", "last_price", "event_time", "valid", "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(judged_path))
+             .partitionBy("batch_id").parquet(gated_path))
         (rows.filter(F.col("clean") & ~F.col("valid"))
              .select("seq", "symbol", "event_time", "window_end", "watermark", "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -95,6 +95,6 @@ def start_judge(records: DataFrame, judged_path: str, late_path: str, log_path:
     return writer.start()
 
 
-def judged_stream(spark: SparkSession, judged_path: str) -> DataFrame:
-    """The judge's output read as a stream."""
-    return spark.readStream.schema(JUDGED_SCHEMA).parquet(judged_path)
+def gated_stream(spark: SparkSession, gated_path: str) -> DataFrame:
+    """The gate's output read as a stream."""
+    return spark.readStream.schema(GATED_SCHEMA).parquet(gated_path)

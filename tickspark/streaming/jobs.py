@@ -12,7 +12,7 @@ Lateness: every parsed record advances the event-time watermark, also those
 the session and price tests reject. The tests are therefore applied inside
 the aggregates (rejected ticks count for nothing), never as a filter that
 would hide them from the watermark. Spark advances the watermark between
-micro-batches, so a tick is judged against the greatest event time of the
+micro-batches, so a tick is compared with the greatest event time of the
 earlier micro-batches; ticks that are late only relative to records of their
 own micro-batch are still accepted.
 """
@@ -140,10 +140,10 @@ def kd_tumbling_stream(records: DataFrame) -> DataFrame:
     return kd_lines(stream_bars(records))
 
 
-def kd_tumbling_judged(judged: DataFrame) -> DataFrame:
-    """The flagship from the judge's output, with per-record lateness
-    (see :mod:`tickspark.streaming.judge`)."""
-    return kd_lines(masked_bars(judged))
+def kd_tumbling_gated(gated: DataFrame) -> DataFrame:
+    """The flagship from the lateness gate's output, with per-record lateness
+    (see :mod:`tickspark.streaming.gate`)."""
+    return kd_lines(masked_bars(gated))
 
 
 def kd_with_id_stream(records: DataFrame) -> DataFrame:
@@ -184,8 +184,8 @@ LATE_OUTPUT_SCHEMA = ("seq BIGINT, symbol STRING, event_time TIMESTAMP, window_e
                       "watermark TIMESTAMP")
 
 
-def _judge_late(size_ms: int, lateness_ms: int):
-    def judge(key, frames, state):
+def _mark_late(size_ms: int, lateness_ms: int):
+    def mark(key, frames, state):
         watermark_ms = state.getCurrentWatermarkMs()
         for frame in frames:
             ticks = frame[frame["valid"]].drop_duplicates("seq")
@@ -204,7 +204,7 @@ def _judge_late(size_ms: int, lateness_ms: int):
                 "event_time": late["event_time"].to_numpy(),
                 "window_end": pd.to_datetime(ends.to_numpy(), unit="ms"),
                 "watermark": [seen] * len(late)})
-    return judge
+    return mark
 
 
 def late_tick_stream(records: DataFrame, size_seconds: int = 60,
@@ -215,13 +215,13 @@ def late_tick_stream(records: DataFrame, size_seconds: int = 60,
 
     All parsed records pass through, so rejected ones still advance the
     watermark; a grouped map with (empty) state sees the watermark of the
-    micro-batch and judges the clean ticks of each symbol.
+    micro-batch and checks the clean ticks of each symbol.
     """
     parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
     parsed = parsed.withWatermark("event_time", f"{lateness_seconds} seconds").select(
         "seq", "symbol", "event_time", "valid")
     return parsed.groupBy("symbol").applyInPandasWithState(
-        _judge_late(size_seconds * 1000, lateness_seconds * 1000), LATE_OUTPUT_SCHEMA,
+        _mark_late(size_seconds * 1000, lateness_seconds * 1000), LATE_OUTPUT_SCHEMA,
         "unused INT", "append", "NoTimeout")
 
 

@@ -1,9 +1,9 @@
 """The live flagship pipeline: quote records in, KD result lines out.
 
 :func:`start_kd_pipeline` starts the two queries of
-:mod:`tickspark.streaming.judge` - the per-record lateness judge and the
+:mod:`tickspark.streaming.gate` - the per-record lateness gate and the
 bars-and-K/D query - under one working folder that holds both checkpoints,
-the judged records, the late-tick side output and the progress log. Restarting
+the gated records, the late-tick side output and the progress log. Restarting
 with the same folder resumes where the last run stopped.
 """
 
@@ -18,39 +18,39 @@ from pyspark.sql.streaming import StreamingQuery
 from tickspark.operators.encode import row_id
 from tickspark.sinks.kafka import kafka_records, stream_to_kafka
 from tickspark.streaming import jobs as S
-from tickspark.streaming.judge import judged_stream, start_judge
+from tickspark.streaming.gate import gated_stream, start_gate
 
 
 @dataclass
 class KDPipeline:
-    judge: StreamingQuery
+    gate: StreamingQuery
     results: StreamingQuery
     late_path: str
 
     def await_termination(self) -> None:
-        self.judge.awaitTermination()
+        self.gate.awaitTermination()
         self.results.awaitTermination()
 
     def stop(self) -> None:
-        self.judge.stop()
+        self.gate.stop()
         self.results.stop()
 
 
 def start_kd_pipeline(spark: SparkSession, records: DataFrame, work_dir: str,
                       kafka_servers: str | None = None, result_topic: str = "kd-results",
                       with_id: bool = False, trigger: dict | None = None) -> KDPipeline:
-    """Start the judged flagship over ``records``.
+    """Start the gated flagship over ``records``.
 
     Results go to ``result_topic`` when ``kafka_servers`` is given, otherwise
     into ``<work_dir>/results`` (one partition per micro-batch). ``trigger``
     applies to both queries; the default processes what is available and stops.
     """
     trigger = trigger or {"availableNow": True}
-    judged, late, log = f"{work_dir}/judged", f"{work_dir}/late", f"{work_dir}/log"
-    judge = start_judge(records, judged, late, log, f"{work_dir}/ck-judge", trigger)
+    gated, late, log = f"{work_dir}/gated", f"{work_dir}/late", f"{work_dir}/log"
+    gate = start_gate(records, gated, late, log, f"{work_dir}/ck-gate", trigger)
     if trigger.get("availableNow"):
-        judge.awaitTermination()
-    kd = S.kd_tumbling_judged(judged_stream(spark, judged))
+        gate.awaitTermination()
+    kd = S.kd_tumbling_gated(gated_stream(spark, gated))
     if with_id:
         rid = row_id(F.col("symbol"), F.col("window_end"), F.col("first_time"))
         kd = kd.withColumn("row_id", rid).withColumn("line", F.concat_ws(",", rid, F.col("line")))
@@ -59,4 +59,4 @@ def start_kd_pipeline(spark: SparkSession, records: DataFrame, work_dir: str,
                                   f"{work_dir}/ck-results", trigger)
     else:
         results = S.write_batches(kd, f"{work_dir}/results", f"{work_dir}/ck-results", trigger)
-    return KDPipeline(judge, results, late)
+    return KDPipeline(gate, results, late)

@@ -24,12 +24,18 @@ LATENESS = "3 seconds"
 MINUTE = "60 seconds"
 
 
-def with_watermark_column(raw: DataFrame, bounds: SeqBounds, time_col: str = "event_time",
-                          extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed records (one per ``seq``) with ``watermark``: the greatest
-    ``time_col`` of earlier parsed records, null for the first."""
-    accepted = parse_ticks(raw, dedup=False, extra=extra)
-    return running_max_before(accepted, time_col, "watermark", bounds)
+# What the watermark replay carries per record: the clean test is evaluated
+# first, so the price and quantity columns need not travel through its shuffle.
+REPLAY_COLUMNS = ("seq", "symbol", "event_time", "broker_time", "trade_date", "trade_time",
+                  "last_price", "clean")
+
+
+def with_watermark_column(raw: DataFrame, bounds: SeqBounds,
+                          time_col: str = "event_time") -> DataFrame:
+    """Parsed records (one per ``seq``) with ``clean`` and ``watermark``: the
+    greatest ``time_col`` of earlier parsed records, null for the first."""
+    accepted = parse_ticks(raw, dedup=False).withColumn("clean", is_clean())
+    return running_max_before(accepted.select(*REPLAY_COLUMNS), time_col, "watermark", bounds)
 
 
 def payload_watermark(raw: DataFrame, bounds: SeqBounds) -> DataFrame:
@@ -49,7 +55,7 @@ def marked_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                  lateness: str = LATENESS, time_col: str = "event_time") -> DataFrame:
     """Clean ticks with their watermark, tumbling ``window_end`` and ``kept``:
     true while the watermark is null or earlier than ``window_end + lateness``."""
-    rows = with_watermark_column(raw, bounds, time_col).filter(is_clean())
+    rows = with_watermark_column(raw, bounds, time_col).filter("clean")
     end = F.window(time_col, size).end
     rows = rows.withColumn("window_end", end)
     deadline = F.col("window_end") + F.expr(f"INTERVAL {lateness}")
@@ -83,7 +89,7 @@ def kept_window_ticks(raw: DataFrame, bounds: SeqBounds, size: str = MINUTE,
                       time_col: str = "event_time") -> DataFrame:
     """Clean ticks once per sliding window that still accepts them, with the
     window as ``w``. Each window is checked on its own end."""
-    rows = with_watermark_column(raw, bounds, time_col).filter(is_clean())
+    rows = with_watermark_column(raw, bounds, time_col).filter("clean")
     rows = rows.withColumn("w", F.window(time_col, size, slide))
     deadline = F.col("w.end") + F.expr(f"INTERVAL {lateness}")
     return rows.filter(F.col("watermark").isNull() | (F.col("watermark") < deadline))

@@ -183,9 +183,25 @@ def is_clean() -> Column:
     return in_session() & is_positive_quote()
 
 
-def clean_ticks(raw: DataFrame, dedup: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parse, keep in-session positive quotes, one row per ``seq``."""
+# Columns the bar aggregates read; narrower inputs make a smaller shuffle.
+BAR_INPUT = ("seq", "symbol", "event_time", "last_price")
+QUOTE_INPUT = BAR_INPUT + ("bid1", "ask1", "avg_qty")
+
+
+def clean_ticks(raw: DataFrame, dedup: bool = True, extra: tuple[str, ...] = (),
+                columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Parse, keep in-session positive quotes, one row per ``seq``.
+
+    ``columns`` keeps only those columns (``seq`` among them) before the
+    deduplication, so its shuffle carries only what later steps read: a
+    distinct groups on every column of its input, and Catalyst cannot prune
+    beneath it. With ``dedup=False`` repeated deliveries stay, for consumers
+    that are insensitive to exact copies (max, min, first and last by ``seq``)
+    or that deduplicate themselves.
+    """
     ticks = parse_ticks(raw, dedup=False, extra=extra).filter(is_clean())
+    if columns:
+        ticks = ticks.select(*columns)
     return dedup_by_seq(ticks) if dedup else ticks
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickspark.functions.time import utc_time_text
+from tickspark.functions.time import utc_date_text, utc_time_text
 from tickspark.operators import bars as B
 from tickspark.operators import indicator as I
 from tickspark.operators import lateness as L
@@ -66,7 +66,6 @@ def _sliding_kept_bars(spark: SparkSession, tables_dir: str, time_col: str) -> D
         F.max_by("last_price", "seq").alias("close"),
         F.min_by("event_time", "seq").alias("_first"),
     )
-    from tickspark.functions.time import utc_date_text
     return bars.select("symbol", F.col("w.start").alias("window_start"),
                        F.col("w.end").alias("window_end"),
                        utc_date_text(F.col("_first")).alias("trade_date"),
@@ -138,8 +137,8 @@ def kd_consumer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kd_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KD per 12 ticks with its text line; no lateness applies to count bars."""
-    kd = I.kd_count_table(T.clean_ticks(quote_feed(spark, tables_dir), dedup=False),
-                          bounds=quote_bounds(spark, tables_dir))
+    ticks = T.clean_ticks(quote_feed(spark, tables_dir), dedup=False, columns=T.QUOTE_INPUT)
+    kd = I.kd_count_table(ticks, bounds=quote_bounds(spark, tables_dir))
     line = F.concat_ws(",", "first_date", "symbol", "first_time", number_text(F.col("k")),
                        number_text(F.col("d")))
     return kd.select("symbol", "bar_no", "first_date", "first_time", "high", "close", "rsv",
@@ -148,8 +147,8 @@ def kd_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_count_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count bars of 12 ticks as the stream closes them."""
-    bars = B.count_bars(T.clean_ticks(quote_feed(spark, tables_dir), dedup=False),
-                        bounds=quote_bounds(spark, tables_dir))
+    ticks = T.clean_ticks(quote_feed(spark, tables_dir), dedup=False, columns=T.QUOTE_INPUT)
+    bars = B.count_bars(ticks, bounds=quote_bounds(spark, tables_dir))
     return bars.select("symbol", "bar_no", "first_date", "first_time", "high", "low", "close")
 
 

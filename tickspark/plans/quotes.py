@@ -21,8 +21,11 @@ BAR_COLUMNS = ["symbol", "window_start", "window_end", "trade_date", "first_time
 
 
 def _clean(spark: SparkSession, tables_dir: str, dedup: bool = True,
-           extra: tuple[str, ...] = ()) -> DataFrame:
-    return T.clean_ticks(quote_feed(spark, tables_dir), dedup=dedup, extra=extra)
+           columns: tuple[str, ...] | None = T.QUOTE_INPUT) -> DataFrame:
+    """Clean ticks narrowed to ``columns``. Jobs whose results are counts or
+    sums deduplicate; jobs built only from max, min and first/last by ``seq``
+    skip that shuffle, since an exact copy cannot change them."""
+    return T.clean_ticks(quote_feed(spark, tables_dir), dedup=dedup, columns=columns)
 
 
 def parse_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,17 +64,18 @@ def dedup_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ticks: parsed, in session, positive, one per ``seq``."""
-    return _clean(spark, tables_dir).select(*T.TICK_COLUMNS)
+    return _clean(spark, tables_dir, columns=tuple(T.TICK_COLUMNS))
 
 
 def time_bars(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
     """One-minute bars per symbol."""
-    return B.time_bars(_clean(spark, tables_dir), low_mode=low_mode).select(*BAR_COLUMNS)
+    ticks = _clean(spark, tables_dir, columns=T.BAR_INPUT)
+    return B.time_bars(ticks, low_mode=low_mode).select(*BAR_COLUMNS)
 
 
 def sliding_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """60 s bars starting every 10 s per symbol, with the true low."""
-    return B.sliding_bars(_clean(spark, tables_dir)).select(*BAR_COLUMNS)
+    return B.sliding_bars(_clean(spark, tables_dir, columns=T.BAR_INPUT)).select(*BAR_COLUMNS)
 
 
 def count_bars(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
@@ -84,7 +88,7 @@ def count_bars(spark: SparkSession, tables_dir: str, low_mode: str = "zero") ->
 
 def window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks per symbol and minute with a printable label."""
-    return B.window_count(_clean(spark, tables_dir))
+    return B.window_count(_clean(spark, tables_dir, columns=T.BAR_INPUT))
 
 
 def window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +98,7 @@ def window_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest trade time per symbol and five minutes."""
-    return B.window_min(_clean(spark, tables_dir))
+    return B.window_min(_clean(spark, tables_dir, dedup=False))
 
 
 def count_window_max(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,36 +115,40 @@ def global_sliding_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_rsv(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
     """One-minute bars with their raw stochastic value."""
-    bars = B.time_bars(_clean(spark, tables_dir), low_mode=low_mode)
+    bars = B.time_bars(_clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT),
+                       low_mode=low_mode)
     return I.bar_rsv(bars).select("symbol", "window_end", "high", "low", "close", "rsv")
 
 
 def kd_smooth(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
     """K and D along each symbol's one-minute bars."""
-    return I.kd_table(_clean(spark, tables_dir), low_mode=low_mode).select(
-        "symbol", "window_end", "rsv", "k", "d")
+    ticks = _clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT)
+    return I.kd_table(ticks, low_mode=low_mode).select("symbol", "window_end", "rsv", "k", "d")
 
 
 def kd_tumbling_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-minute KD table over the whole quote history."""
-    return I.kd_table(_clean(spark, tables_dir)).select(*BAR_COLUMNS, "rsv", "k", "d")
+    ticks = _clean(spark, tables_dir, columns=T.BAR_INPUT)
+    return I.kd_table(ticks).select(*BAR_COLUMNS, "rsv", "k", "d")
 
 
 def kd_tumbling_window_low(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The textbook one-minute KD, with each bar's true low."""
-    return I.kd_table(_clean(spark, tables_dir), low_mode="window").select(
+    ticks = _clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT)
+    return I.kd_table(ticks, low_mode="window").select(
         "symbol", "window_end", "high", "low", "close", "rsv", "k", "d")
 
 
 def kd_sliding_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KD over 60 s windows stepped every 10 s; each window is one step."""
-    kd = I.kd_table(_clean(spark, tables_dir), slide=B.SLIDE, low_mode="zero")
+    ticks = _clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT)
+    kd = I.kd_table(ticks, slide=B.SLIDE, low_mode="zero")
     return kd.select("symbol", "window_end", "rsv", "k", "d")
 
 
 def kd_mid_time(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
     """Stateless one-minute KD with the bid/ask midpoint as close."""
-    return I.kd_mid_time(_clean(spark, tables_dir), low_mode=low_mode)
+    return I.kd_mid_time(_clean(spark, tables_dir, dedup=False), low_mode=low_mode)
 
 
 def kd_mid_count(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -> DataFrame:
@@ -151,18 +159,20 @@ def kd_mid_count(spark: SparkSession, tables_dir: str, low_mode: str = "zero") -
 
 def encode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KD table as plain, with-id and six-field text lines."""
-    return render_results(I.kd_table(_clean(spark, tables_dir)))
+    ticks = _clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT)
+    return render_results(I.kd_table(ticks))
 
 
 def result_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row ids of the one-minute bars."""
-    bars = B.time_bars(_clean(spark, tables_dir))
+    bars = B.time_bars(_clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT))
     return with_row_id(bars).select("symbol", "window_end", "first_time", "row_id")
 
 
 def salted_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deterministic salted storage keys of the one-minute bars."""
-    bars = with_row_id(B.time_bars(_clean(spark, tables_dir)))
+    bars = with_row_id(B.time_bars(_clean(spark, tables_dir, dedup=False,
+                                          columns=T.BAR_INPUT)))
     return with_salted_key(bars).select("symbol", "window_end", "row_id", "salt", "row_key")
 
 

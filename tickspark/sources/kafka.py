@@ -72,10 +72,12 @@ def records_from(records: DataFrame, mode: str = "earliest",
     positions = positions or {}
     if not positions:
         return records
-    starts = F.create_map(*[x for p, o in positions.items() for x in (F.lit(int(p)),
-                                                                       F.lit(int(o)))])
-    start = F.element_at(starts, F.col("kafka_partition"))
-    return records.filter(start.isNull() | (F.col("seq") >= start))
+    # Plain comparisons, so the scan can skip row groups by their statistics.
+    partition, seq = F.col("kafka_partition"), F.col("seq")
+    keep = ~partition.isin([int(p) for p in positions]) | partition.isNull()
+    for p, start in positions.items():
+        keep = keep | ((partition == int(p)) & (seq >= int(start)))
+    return records.filter(keep)
 
 
 def commit_positions(records: DataFrame, path: str) -> None:

@@ -2,8 +2,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.builders import quote_line, quotes
 from tickspark.sinks import cells as C

@@ -7,7 +7,6 @@ folder and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickspark.operators import bars as B
 from tickspark.operators import indicator as I

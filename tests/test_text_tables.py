@@ -95,9 +95,10 @@ def test_parse_depth(spark):
     assert [(r.msg_id, r.rec_no, r.symbol) for r in recs] == [
         (1, 1, "AAA"), (1, 2, "BBB"), (3, 3, "AAA"), (3, 4, "BBB")]
     assert recs[0].last == 10.0 and recs[1].askvol1 == 30.0
-    view = Dp.depth_view_select(spark, Dp.parse_depth(raw)).collect()
-    assert {(r.symbol, r.timestamp, r.last) for r in view} == {
-        ("AAA", "20180104093000", 10.0), ("BBB", "20180104093000", 20.5)}
+    for use_sql in (True, False):
+        view = Dp.depth_view_select(spark, Dp.parse_depth(raw), use_sql).collect()
+        assert {(r.symbol, r.timestamp, r.last) for r in view} == {
+            ("AAA", "20180104093000", 10.0), ("BBB", "20180104093000", 20.5)}
     assert [r.symbol for r in Dp.depth_symbol_query(spark, Dp.parse_depth(raw), "BBB").collect()] \
         == ["BBB"]
     counts = {r.symbol: r.n_records

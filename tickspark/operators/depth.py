@@ -64,10 +64,13 @@ def register_depth_view(records: DataFrame, view: str = DEPTH_VIEW) -> None:
     records.withColumnRenamed("ts", "timestamp").createOrReplaceTempView(view)
 
 
-def depth_view_select(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """``symbol, timestamp, last`` of every record, through the named table."""
+def depth_view_select(spark: SparkSession, records: DataFrame, use_sql: bool = True) -> DataFrame:
+    """``symbol, timestamp, last`` of every record, through the named table,
+    as SQL text or through the table interface."""
     register_depth_view(records)
-    return spark.sql(DEPTH_PROJECTION_SQL)
+    if use_sql:
+        return spark.sql(DEPTH_PROJECTION_SQL)
+    return spark.table(DEPTH_VIEW).select("msg_id", "rec_no", "symbol", "timestamp", "last")
 
 
 def depth_symbol_query(spark: SparkSession, records: DataFrame, symbol: str = "QRT") -> DataFrame:

@@ -67,12 +67,13 @@ def test_label_lines(spark):
 
 def test_word_sums(spark):
     # Made-up rows: case, padding, composed and decomposed forms, nulls.
+    composed, decomposed = "\u00e9", "e\u0301"
     rows = [("a", 1), ("a", 1), ("b", 3), ("A", 1), (" a", 2), (None, 4), (None, None),
-            ("", 5), ("é", 1), ("é", 1), ("z", None), ("n", -2)]
+            ("", 5), (composed, 1), (decomposed, 1), ("z", None), ("n", -2)]
     words = spark.createDataFrame(rows, "word STRING, frequency BIGINT")
     totals = {r.word: r.frequency for r in W.grouped_sum(words).collect()}
-    assert totals == {"a": 2, "b": 3, "A": 1, " a": 2, None: 4, "": 5, "é": 1,
-                      "é": 1, "z": None, "n": -2}
+    assert totals == {"a": 2, "b": 3, "A": 1, " a": 2, None: 4, "": 5, composed: 1,
+                      decomposed: 1, "z": None, "n": -2}
     assert {r.word for r in W.grouped_sum_having(words, 3).collect()} == {"b"}
     sql = {r.word: r.frequency for r in W.word_count_sql(spark, words).collect()}
     assert sql == totals

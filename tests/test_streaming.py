@@ -118,3 +118,15 @@ def test_clean_tick_stream_drops_copies(spark, scratch):
     _run(S.clean_tick_stream(S.quote_file_stream(spark, src, None)),
          os.path.join(scratch, "ck"), "clean_out")
     assert sorted(r.seq for r in spark.sql("select seq from clean_out").collect()) == [1, 3]
+
+
+def test_late_side_output_in_another_zone(spark, scratch, late_source):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        _run(S.late_tick_stream(S.quote_file_stream(spark, late_source, 1)),
+             os.path.join(scratch, "ck"), "late_tokyo")
+        [row] = spark.sql("select unix_seconds(event_time) AS e, unix_seconds(window_end) AS w, "
+                          "unix_seconds(watermark) AS m from late_tokyo").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.e, row.w, row.m) == (1515058255, 1515058260, 1515058300)

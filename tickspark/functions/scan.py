@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Aim for about this many rows in one bucket; the bucket count is capped so the
-# per-bucket summary table stays small enough to broadcast.
+# per-bucket summary table stays small enough to broadcast, and has a floor so
+# a small feed still spreads over every task.
 ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 256
 MAX_BUCKETS = 1 << 20
 
 
@@ -37,7 +39,8 @@ class SeqBounds:
     rows: int
 
     def bucket_width(self, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-        n_buckets = max(1, min(MAX_BUCKETS, -(-self.rows // rows_per_bucket)))
+        wanted = -(-self.rows // rows_per_bucket)
+        n_buckets = max(1, min(MAX_BUCKETS, max(wanted, min(MIN_BUCKETS, self.rows))))
         span = max(1, self.hi - self.lo + 1)
         return max(1, -(-span // n_buckets))
 

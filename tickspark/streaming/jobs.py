@@ -191,19 +191,17 @@ def _mark_late(size_ms: int, lateness_ms: int):
             ticks = frame[frame["valid"]].drop_duplicates("seq")
             if ticks.empty or watermark_ms <= 0:
                 continue
-            millis = ticks["event_time"].astype("datetime64[ms]").astype("int64")
-            end_ms = (millis // size_ms + 1) * size_ms
-            late = ticks[end_ms.to_numpy() <= watermark_ms]
+            end_ms = (ticks["event_ms"] // size_ms + 1) * size_ms
+            late = ticks[end_ms <= watermark_ms]
             if late.empty:
                 continue
-            ends = (late["event_time"].astype("datetime64[ms]").astype("int64") // size_ms
-                    + 1) * size_ms
-            seen = pd.Timestamp(watermark_ms + lateness_ms, unit="ms")
+            ends = (late["event_ms"] // size_ms + 1) * size_ms
             yield pd.DataFrame({
                 "seq": late["seq"].to_numpy(), "symbol": late["symbol"].to_numpy(),
-                "event_time": late["event_time"].to_numpy(),
-                "window_end": pd.to_datetime(ends.to_numpy(), unit="ms"),
-                "watermark": [seen] * len(late)})
+                "event_time": pd.to_datetime(late["event_ms"].to_numpy(), unit="ms", utc=True),
+                "window_end": pd.to_datetime(ends.to_numpy(), unit="ms", utc=True),
+                "watermark": pd.to_datetime([watermark_ms + lateness_ms] * len(late), unit="ms",
+                                            utc=True)})
     return mark
 
 
@@ -219,7 +217,7 @@ def late_tick_stream(records: DataFrame, size_seconds: int = 60,
     """
     parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
     parsed = parsed.withWatermark("event_time", f"{lateness_seconds} seconds").select(
-        "seq", "symbol", "event_time", "valid")
+        "seq", "symbol", "event_time", F.unix_millis("event_time").alias("event_ms"), "valid")
     return parsed.groupBy("symbol").applyInPandasWithState(
         _mark_late(size_seconds * 1000, lateness_seconds * 1000), LATE_OUTPUT_SCHEMA,
         "unused INT", "append", "NoTimeout")

@@ -73,3 +73,27 @@ def test_pipeline_and_cell_stream(spark, scratch):
     assert len(latest) == 2
     assert all(c.value.split(",")[1] == "AAA" and c.row_key.endswith("-AAA") for c in latest)
     assert spark.read.parquet(cells).select(F.countDistinct("row_key")).first()[0] == 2
+
+
+def test_stream_count_bars_equal_batch(spark, data_root, scratch):
+    from tickspark.functions.scan import seq_bounds
+    from tickspark.plans import jobs as J
+    from tickspark.sources.tables import quote_feed
+
+    tables_dir = f"{data_root}/odd"
+    feed = quote_feed(spark, tables_dir)
+    bounds = seq_bounds(feed.select("seq"))
+    width = (bounds.hi - bounds.lo) // 3 + 1
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for run in range(3):
+        lo = bounds.lo + run * width
+        feed.filter((F.col("seq") >= lo) & (F.col("seq") < lo + width)).write.mode(
+            "append").parquet(src)
+        S.write_batches(S.stream_count_bars(S.quote_file_stream(spark, src, None)), out,
+                        os.path.join(scratch, "ck")).awaitTermination()
+    cols = ["symbol", "bar_no", "first_date", "first_time", "high", "close", "rsv", "k", "d",
+            "line"]
+    streamed = spark.read.parquet(out).select(*cols)
+    batch = J.kd_count_job(spark, tables_dir).select(*cols)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -102,24 +103,41 @@ class CountBarProcessor(StatefulProcessor):
             next_bar, last_seq, n = 1, None, 0
             first_seq = first_time = high = low = close = None
             k = d = self.seed
+        if last_seq is not None:
+            ticks = ticks[ticks["seq"] > last_seq]
+        if ticks.empty:
+            return
+        seqs = ticks["seq"].to_numpy()
+        prices = ticks["last_price"].to_numpy(dtype="float64")
+        times = [t.to_pydatetime() for t in ticks["event_time"]]
+        # Position of every tick in its symbol's run sequence, continuing the
+        # partial run kept in state; runs start where the position is a multiple of n.
+        pos = n + np.arange(len(seqs))
+        starts = np.flatnonzero((pos % self.n == 0) | (np.arange(len(seqs)) == 0))
+        highs = np.maximum.reduceat(prices, starts)
+        lows = np.minimum.reduceat(prices, starts)
+        ends = np.append(starts[1:], len(seqs)) - 1
         out = []
-        for seq, price, ts in zip(ticks["seq"], ticks["last_price"], ticks["event_time"]):
-            if last_seq is not None and seq <= last_seq:
-                continue
-            last_seq = int(seq)
-            if n == 0:
-                first_seq, first_time, high, low = int(seq), ts, price, price
-            high, low, close = max(high, price), min(low, price), price
-            n += 1
-            if n == self.n:
-                bar_low = 0.0 if self.low_mode == "zero" else low
-                r = _rsv(close, high, bar_low)
-                k = self.prev_weight * k + self.new_weight * r
-                d = self.prev_weight * d + self.new_weight * k
-                out.append((key[0], next_bar, first_seq, last_seq, first_time, high, bar_low,
-                            close, r, k, d))
-                next_bar, n = next_bar + 1, 0
-                first_seq = first_time = high = low = close = None
+        for i, (s0, e0) in enumerate(zip(starts, ends)):
+            continues = i == 0 and n > 0
+            bar_first_seq = first_seq if continues else int(seqs[s0])
+            bar_first_time = first_time if continues else times[s0]
+            bar_high = max(high, highs[i]) if continues else float(highs[i])
+            bar_low_seen = min(low, lows[i]) if continues else float(lows[i])
+            size = (n if continues else 0) + int(e0 - s0 + 1)
+            if size < self.n:
+                n, first_seq, first_time = size, bar_first_seq, bar_first_time
+                high, low, close = bar_high, bar_low_seen, float(prices[e0])
+                break
+            used_low = 0.0 if self.low_mode == "zero" else bar_low_seen
+            r = _rsv(float(prices[e0]), bar_high, used_low)
+            k = self.prev_weight * k + self.new_weight * r
+            d = self.prev_weight * d + self.new_weight * k
+            out.append((key[0], next_bar, bar_first_seq, int(seqs[e0]), bar_first_time, bar_high,
+                        used_low, float(prices[e0]), r, k, d))
+            next_bar, n = next_bar + 1, 0
+            first_seq = first_time = high = low = close = None
+        last_seq = int(seqs[-1])
         self.state.update((next_bar, last_seq, n, first_seq, first_time, high, low, close,
                            k, d))
         if out:

@@ -130,3 +130,30 @@ def test_late_side_output_in_another_zone(spark, scratch, late_source):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.e, row.w, row.m) == (1515058255, 1515058260, 1515058300)
+
+
+def test_sliding_stream_on_broker_time(spark, scratch):
+    import datetime as dt
+    src = os.path.join(scratch, "src")
+    rows = quote_rows([quote_line("093000", 10), quote_line("094000", 0)])
+    # The made-up closing record arrives ten minutes later by the broker's clock.
+    rows[1] = (rows[1][0], dt.datetime(2018, 1, 4, 9, 10, 0), 0, rows[1][3])
+    for row in rows:
+        spark.createDataFrame([row], QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    _run(S.kd_sliding_stream(S.quote_file_stream(spark, src, 1)), os.path.join(scratch, "ck"),
+         "sliding_out")
+    rows = spark.sql("select * from sliding_out order by window_end").collect()
+    # The first tick's broker time is 09:00:01.
+    assert [r.window_end.strftime("%H%M%S") for r in rows] == [
+        "090010", "090020", "090030", "090040", "090050", "090100"]
+    assert [r.trade_date for r in rows] == ["20180104"] * 6
+    assert rows[-1].k > rows[0].k
+
+
+def test_console_sink(spark, scratch, capfd):
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame([("a line",)], "value STRING").write.parquet(src)
+    query = S.to_console(spark.readStream.schema("value STRING").parquet(src),
+                         os.path.join(scratch, "ck"), trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 1

@@ -49,7 +49,3 @@ def utc_minute_bucket(ts: Column) -> Column:
         F.format_string("%02d%02d", (minute_of_day / 60).cast("int"), minute_of_day % 60),
     )
 
-
-def epoch_millis(ts: Column) -> Column:
-    """Epoch milliseconds of ``ts`` as a BIGINT."""
-    return F.unix_millis(ts)

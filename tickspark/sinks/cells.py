@@ -54,12 +54,6 @@ def write_cell_batches(cells: DataFrame, path: str) -> None:
          .partitionBy("batch_id").parquet(path))
 
 
-def merge_cell_batches(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
-    """Write ``cells`` and return the whole table read back."""
-    write_cell_batches(cells, path)
-    return read_cells(spark, path)
-
-
 def latest_cells(versions: DataFrame) -> DataFrame:
     """Newest version of each cell, with the number of versions it has.
 

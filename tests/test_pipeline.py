@@ -97,3 +97,21 @@ def test_stream_count_bars_equal_batch(spark, data_root, scratch):
     batch = J.kd_count_job(spark, tables_dir).select(*cols)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_depth_symbol_stream(spark, scratch):
+    import datetime as dt
+    src = os.path.join(scratch, "src")
+    # Made-up depth messages, one repeated.
+    msg = ("QRT,20250602093000,1,1,1,1,5.5,1,1,1,1,1,1,1 "
+           "VKM,20250602093000,1,1,1,1,2.5,1,1,1,1,1,1,1")
+    rows = [(1, dt.datetime(2025, 6, 2, 9, 30), msg), (1, dt.datetime(2025, 6, 2, 9, 30), msg),
+            (2, dt.datetime(2025, 6, 2, 9, 31), None)]
+    spark.createDataFrame(rows, "msg_id BIGINT, broker_time TIMESTAMP, value STRING").write.parquet(src)
+    stream = spark.readStream.schema("msg_id BIGINT, broker_time TIMESTAMP, value STRING").parquet(src)
+    query = (S.depth_symbol_stream(spark, stream, "QRT").writeStream.format("memory")
+             .queryName("depth_symbols").outputMode("complete")
+             .option("checkpointLocation", os.path.join(scratch, "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [r.symbol for r in spark.table("depth_symbols").collect()] == ["QRT"]

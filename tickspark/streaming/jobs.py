@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.functions.time import utc_date_text, utc_time_text
+from tickspark.operators.depth import DEPTH_SYMBOL_SQL, depth_records, register_depth_view
 from tickspark.operators.encode import (KD_LABEL, number_text, row_id, six_field_value,
                                         with_salted_key)
 from tickspark.operators.ticks import is_clean, parse_quote_lines, parse_ticks
@@ -288,3 +289,15 @@ def to_cell_table(kd_with_id: DataFrame, path: str, checkpoint: str,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def depth_symbol_stream(spark: SparkSession, depth_messages: DataFrame, symbol: str = "QRT",
+                        horizon: str = "10 minutes") -> DataFrame:
+    """The depth stream parsed into named records, registered as the table
+    ``depthmarket``, and the symbol selection run on it as SQL text.
+
+    The ``DISTINCT`` is a streaming aggregate whose state is one row per
+    distinct symbol; write it in ``complete`` or ``update`` output mode."""
+    records = depth_records(depth_messages, redelivery_horizon=horizon)
+    register_depth_view(records)
+    return spark.sql(DEPTH_SYMBOL_SQL, args={"symbol": symbol})

@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -85,3 +87,23 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[int]:
+    """Start streams inside this block with ``count`` state partitions (one
+    per core by default).
+
+    A stream fixes its number of state partitions when its checkpoint is
+    created, from ``spark.sql.shuffle.partitions``; batch jobs may want far
+    more shuffle partitions than a stream wants state stores. The session
+    setting is restored on exit.
+    """
+    count = count or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield count
+    finally:
+        spark.conf.set(key, before)

@@ -9,14 +9,20 @@ Python, never the whole history.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tickspark.functions.kd import NEW_WEIGHT, PREV_WEIGHT, SEED
 
+# The processors travel with the query by value, so streaming workers run them
+# whether or not this package is installed where they start.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KD_STATE_SCHEMA = "k DOUBLE, d DOUBLE"
 
 KD_OUTPUT_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, "

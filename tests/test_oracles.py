@@ -1,5 +1,7 @@
 """Every job against its SQL statement, on the small and the odd tables."""
 
+import os
+
 import pytest
 
 from tests.compare import diff, duck
@@ -35,13 +37,15 @@ ORACLES = oracle_queries()
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_statement(spark, data_root, folder, name):
     tables_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
     rows, mismatches, only_spark, only_sql = diff(JOBS[name](spark, tables_dir), duck(tables_dir),
                                                   ORACLES[name])
     assert mismatches == 0, (only_spark, only_sql)
 
 
-def test_kd_count_lines(spark, data_root):
-    tables_dir = f"{data_root}/odd"
+def test_kd_count_lines(spark, odd_dir):
+    tables_dir = odd_dir
     from tickspark.plans.oracles import KD_COUNT_JOB_KD_SQL
     got = jobs.kd_count_job(spark, tables_dir)
     rows, mismatches, a, b = diff(got.drop("line"), duck(tables_dir), KD_COUNT_JOB_KD_SQL)
@@ -50,8 +54,8 @@ def test_kd_count_lines(spark, data_root):
         assert r.line == f"{r.first_date},{r.symbol},{r.first_time},{r.k!r},{r.d!r}"
 
 
-def test_flagship_lines(spark, data_root):
-    tables_dir = f"{data_root}/odd"
+def test_flagship_lines(spark, odd_dir):
+    tables_dir = odd_dir
     got = jobs.kd_tumbling_job(spark, tables_dir)
     rows, mismatches, a, b = diff(got.select("symbol", "window_end", "trade_date", "k", "d"),
                                   duck(tables_dir), ORACLES["checkpoint_resume"])
@@ -65,8 +69,8 @@ def test_flagship_lines(spark, data_root):
     assert all(r.value.startswith("KD Index: ") for r in labelled)
 
 
-def test_cells_from_flagship(spark, data_root):
-    tables_dir = f"{data_root}/odd"
+def test_cells_from_flagship(spark, odd_dir):
+    tables_dir = odd_dir
     cells = storage.kd_to_cell_table_job(spark, tables_dir)
     kd = jobs.kd_tumbling_job(spark, tables_dir)
     assert cells.count() == kd.count()

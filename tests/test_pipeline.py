@@ -22,10 +22,10 @@ def test_kd_table_partitioned_by_trade_date(spark, data_root, scratch):
     assert back.count() == Q.kd_tumbling_batch(spark, f"{data_root}/sf0.001").count()
 
 
-def test_quarantine_table(spark, data_root, scratch):
-    Q.write_quarantine(spark, f"{data_root}/odd", scratch)
+def test_quarantine_table(spark, odd_dir, scratch):
+    Q.write_quarantine(spark, odd_dir, scratch)
     back = spark.read.parquet(scratch)
-    assert back.count() == Q.drop_malformed(spark, f"{data_root}/odd").count() > 0
+    assert back.count() == Q.drop_malformed(spark, odd_dir).count() > 0
     assert {r.reason for r in back.select("reason").distinct().collect()} <= {
         "null", "no_comma", "short", "bad_time", "bad_number"}
 
@@ -75,12 +75,12 @@ def test_pipeline_and_cell_stream(spark, scratch):
     assert spark.read.parquet(cells).select(F.countDistinct("row_key")).first()[0] == 2
 
 
-def test_stream_count_bars_equal_batch(spark, data_root, scratch):
+def test_stream_count_bars_equal_batch(spark, odd_dir, scratch):
     from tickspark.functions.scan import seq_bounds
     from tickspark.plans import jobs as J
     from tickspark.sources.tables import quote_feed
 
-    tables_dir = f"{data_root}/odd"
+    tables_dir = odd_dir
     feed = quote_feed(spark, tables_dir)
     bounds = seq_bounds(feed.select("seq"))
     width = (bounds.hi - bounds.lo) // 3 + 1

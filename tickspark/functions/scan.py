@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 256
 MAX_BUCKETS = 1 << 20
+# Numbering within keys keeps one summary row per key and range, so it uses
+# larger ranges: the summary stays near (keys x ranges) small, and a key with a
+# third of all rows still sorts only a third of one range in a task.
+KEYED_ROWS_PER_BUCKET = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,8 @@ def running_max_before(df: DataFrame, value_col: str, out_col: str, bounds: SeqB
 
 
 def rank_within(df: DataFrame, keys: list[str], out_col: str, bounds: SeqBounds,
-                order_col: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                order_col: str = "seq",
+                rows_per_bucket: int = KEYED_ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row within ``keys`` by
     ``order_col``. Repeated ``order_col`` count once and keep one row.
     """

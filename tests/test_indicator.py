@@ -10,6 +10,7 @@ from tickspark.operators import indicator as I
 from tickspark.operators import ticks as T
 from tickspark.operators.encode import encode_results, with_row_id, with_salted_key
 
+# Made-up ticks (time, price): a tick on a boundary, a gap and a lone bar.
 TUMBLING = [("093000", 10), ("093020", 12), ("093040", 11), ("093100", 11), ("093130", 13),
             ("093510", 8)]
 

@@ -8,6 +8,7 @@ from tickspark.functions.scan import SeqBounds, rank_within, running_max_before,
 
 
 def _rows(seed: int, n: int = 400):
+    """Made-up (seq, symbol, value) rows."""
     rng = random.Random(seed)
     rows = []
     seqs = rng.sample(range(10_000), n)

@@ -11,6 +11,7 @@ from tickspark.sinks.kafka import decode_records, kafka_records
 from tickspark.sources import kafka as K
 from tickspark.sources.text import read_lines, stream_lines, write_lines
 
+# Made-up cells: a version repeated within a batch, a newer version, a note cell.
 CELLS = [("1-100-AAA", "cf", "kd", "v1", 1), ("1-100-AAA", "cf", "kd", "v1", 1),
          ("1-100-AAA", "cf", "kd", "v2", 2), ("2-100-BBB", "cf", "note", "n", 1)]
 

@@ -6,6 +6,8 @@ from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
 from tickspark.streaming import jobs as S
 from tickspark.streaming.gate import gated_stream, start_gate
 
+# Made-up ticks for one symbol, one micro-batch per list: a late tick that is
+# accepted, one that is too late, and an invalid price that closes the windows.
 LATE_BATCHES = [
     [("093000", 10), ("093020", 12), ("093040", 11), ("093101", 11)],
     [("093050", 9)],

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tickspark.plans import jobs, quotes, storage, tables
@@ -66,7 +67,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return
-    spark = SparkSession.builder.appName(f"tickspark-{args.command}").getOrCreate()
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(f"tickspark-{args.command}")
+    if not submitted.contains("spark.master"):
+        builder = builder.master("local[*]")
+    # No web UI unless the submitter asked for one.
+    builder = builder.config("spark.ui.enabled", submitted.get("spark.ui.enabled", "false"))
+    spark = builder.getOrCreate()
     ship_package(spark)
     if args.command == "run":
         result = JOBS[args.query](spark, args.tables)

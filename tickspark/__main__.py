@@ -48,6 +48,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="tickspark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -57,6 +57,7 @@ def with_salted_key(rows: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
 
 
 def plain_line(date: Column, symbol: Column, time_text: Column, k: Column, d: Column) -> Column:
+    """``date,symbol,time,K,D`` joined by single commas."""
     return F.concat_ws(",", date, symbol, time_text, number_text(k), number_text(d))
 
 

@@ -27,6 +27,7 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cell_table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a cell table (possibly empty) is stored at ``path``."""
     try:
         spark.read.schema(CELL_SCHEMA).parquet(path).limit(0).collect()
         return True

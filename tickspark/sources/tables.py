@@ -18,10 +18,12 @@ TEXT_LINES = "text_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in the folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of the folder, read lazily."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -46,6 +48,7 @@ def kd_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word-frequency rows: ``word, frequency``."""
     return read_table(spark, tables_dir, WORD_COUNTS)
 
 

@@ -23,6 +23,8 @@ from tickspark.streaming.gate import gated_stream, start_gate
 
 @dataclass
 class KDPipeline:
+    """The two running queries of the live flagship and its late-tick folder."""
+
     gate: StreamingQuery
     results: StreamingQuery
     late_path: str

@@ -49,10 +49,10 @@ def _cell(value, places: int):
 
 
 def rows_of(frame: pd.DataFrame, columns: list[str], places: int) -> Counter:
+    """Rows as a multiset of normalised tuples."""
     out = Counter()
     for rec in frame[columns].itertuples(index=False, name=None):
-        out[tuple(_cell(v if not (isinstance(v, float) and pd.isna(v) and not math.isnan(v)) else v, places)
-                  if not (v is pd.NaT) else None for v in rec)] += 1
+        out[tuple(None if v is pd.NaT else _cell(v, places) for v in rec)] += 1
     return out
 
 

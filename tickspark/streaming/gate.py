@@ -39,9 +39,11 @@ LOG_SCHEMA = "batch_id BIGINT, max_time TIMESTAMP"
 def _previous_max(spark: SparkSession, log_path: str, batch_id: int):
     if batch_id == 0:
         return None
+    # Read the previous micro-batch's own partition: one small folder, however
+    # long the stream has run.
     try:
-        rows = (spark.read.schema(LOG_SCHEMA).parquet(log_path)
-                .filter(F.col("batch_id") == batch_id - 1).select("max_time").collect())
+        rows = (spark.read.schema("max_time TIMESTAMP")
+                .parquet(f"{log_path}/batch_id={batch_id - 1}").collect())
     except AnalysisException:
         return None
     return rows[0][0] if rows else None

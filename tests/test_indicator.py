@@ -142,3 +142,28 @@ def test_slide_equal_to_size_is_tumbling(spark):
     a = B.time_bars(ticks, slide="60 seconds").collect()
     b = B.time_bars(ticks).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_kd_pass_carries_across_arrow_batches(spark):
+    import datetime as dt
+    import random
+    from tickspark.functions.kd import with_kd
+
+    rng = random.Random(7)
+    # Made-up RSV series for three symbols, shuffled before the pass.
+    rows = [(sym, dt.datetime(2025, 6, 2, 9, 30) + dt.timedelta(minutes=i), rng.uniform(0, 100))
+            for sym in ("AAA", "BBB", "CCC") for i in range(40)]
+    rng.shuffle(rows)
+    bars = spark.createDataFrame(rows, "symbol STRING, window_end TIMESTAMP, rsv DOUBLE")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.symbol, r.window_end): (r.k, r.d)
+               for r in with_kd(bars.repartition(2), ["symbol"], "window_end").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for sym in ("AAA", "BBB", "CCC"):
+        k = d = 50.0
+        for _, end, r in sorted(x for x in rows if x[0] == sym):
+            k = 2 / 3 * k + 1 / 3 * r
+            d = 2 / 3 * d + 1 / 3 * k
+            assert got[(sym, end)] == (k, d)

@@ -107,8 +107,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
     ``record_id`` must differ between rows. Among rows with equal payloads of
     at least ``least_bytes`` bytes, the one with the greatest ``rank`` column is
     stored in full and the others as revisits of it; rows that tie for the
-    greatest rank are all stored in full. A null payload is an empty one. Other
-    columns are ignored, and an empty table gives archives without records.
+    greatest rank are all stored in full, and a null rank is the lowest. A null
+    payload is an empty one. Other columns are ignored, and an empty table gives
+    archives without records.
     """
     def digest(payloads: pd.Series) -> pd.Series:
         return payloads.map(lambda payload: payload_digest(payload or b""))
@@ -119,7 +120,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
     first = (rows.where(shared).groupBy("payload_digest")
              .agg(F.max("rank").alias("top"), F.max_by("record_id", "rank").alias("stored")))
     joined = rows.join(first, "payload_digest", "left").withColumn(
-        "refers_to", F.when(shared & (F.col("rank") < F.col("top")), F.col("stored")))
+        "refers_to", F.when(shared & F.coalesce(F.col("rank") < F.col("top"), F.col("top").isNotNull()), F.col("stored")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,6 +84,8 @@ def _shard_matches(hashes: np.ndarray, bounds: np.ndarray, items: _Items) -> np.
     suffixes, starts = suffixes[order], starts[order]
     low = np.searchsorted(suffixes, items.low, side="left")
     count = np.searchsorted(suffixes, items.high, side="right") - low
+    if not count.any():
+        return np.zeros((0, 5), np.int64)
     window = np.repeat(np.arange(len(low)), count)
     place = starts[np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + low[window]]
     item, word, length = items.item[window], items.word[window], items.length[window]
@@ -95,7 +97,7 @@ def _shard_matches(hashes: np.ndarray, bounds: np.ndarray, items: _Items) -> np.
     first = np.flatnonzero(fresh)
     final = np.append(first[1:], len(place)) - 1
     return np.column_stack([text[place[first]], item[first], place[first] - bounds[text[place[first]]],
-                            word[first], place[final] - place[first] + length[final]])[: len(first)]
+                            word[first], place[final] - place[first] + length[final]])
 
 
 def _search(items: Broadcast) -> callable:

@@ -13,30 +13,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.linking import linked_groups
-from tickspark.llm.rules import BLANKS, _let, split_words
+from tickspark.llm.rules import BLANKS, _let
 from tickspark.llm.storage import saved
 
 
 def normal_line(line: Column) -> Column:
     """A line as it is compared: lower case, without outer blanks."""
-    return F.lower(F.trim(F.translate(line, BLANKS, " " * len(BLANKS))))
+    return F.lower(F.btrim(line, F.lit(BLANKS)))
 
 
-def segment_hashes(line: Column, edits: int) -> Column:
-    """Hashes under which a line meets all lines within ``edits`` edits."""
+def segment_hashes(line: Column, chars: Column, edits: int) -> Column:
+    """Hashes under which a line of ``chars`` characters meets all lines within ``edits`` edits."""
     pieces = edits + 1
     hashes = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
+        length = chars - shorter
+        larger = length % pieces
+        small = ((length - larger) / pieces).cast("int")
         for piece in range(pieces):
             # The last pieces take the characters that don't divide evenly.
-            small, larger = F.floor(length / pieces), length % pieces
             start = small * piece + F.greatest(F.lit(0), larger - (pieces - piece)) + 1
-            size = small + F.when(larger >= pieces - piece, 1).otherwise(0)
+            size = small + (larger >= pieces - piece).cast("int")
             # With ``piece`` edits at most before it and the rest after it, a piece can only have moved so far.
             for shift in range(max(-piece, shorter - (edits - piece)), min(piece, shorter + (edits - piece)) + 1):
                 hashes.append(F.xxhash64(F.lit(piece), length, F.substring(line, start + shift, size)))
-    return F.array_distinct(F.array(*hashes))
+    return F.array(*hashes)
+
+
+def character_parity(line: Column) -> Column:
+    """For hashes of a line's characters, and of its pairs of neighbours: a bit for each that occurs an odd number of times.
+
+    An edit changes two bits of the first number at most, and four of the second.
+    """
+    flag = lambda *key: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(*key), F.lit(64)).cast("int"))
+    none = F.lit(0).cast("bigint")
+    parity = lambda flags: F.aggregate(flags, none, lambda bits, one: bits.bitwiseXOR(one))
+    return _let(F.split(line, ""), lambda letters: F.struct(
+        parity(F.transform(letters, lambda one: flag(one))).alias("single"),
+        parity(F.transform(letters, lambda one, at: flag(one, F.get(letters, at + 1)))).alias("pairs")))
 
 
 def within_edits(left: Column, right: Column, edits: int) -> Column:
@@ -82,38 +96,44 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Lines long enough to be compared: document, text hash, position, normal form and its hash."""
-    lines = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    normal = lines.select("doc_id", "text_hash", "at", "raw", F.explode(F.array(normal_line(F.col("raw")))).alias("line"))
-    return normal.where(F.length("line") >= least_chars).withColumn("id", F.xxhash64("line"))
+    """Lines long enough to be compared: document, text hash, position, normal form, its length and its hash."""
+    split = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "text_hash", F.posexplode("lines").alias("at", "raw"))
+    return (lines.select("doc_id", "text_hash", "at", F.explode(F.array(normal_line(F.col("raw")))).alias("line"))
+            .withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars).withColumn("id", F.xxhash64("line")))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
-    """Occurrences of lines after the first of their kind: doc_id, text_hash, at (from 0) and words.
+    """Occurrences of lines after the first of their kind: doc_id, text_hash, at (from 0) and chars.
 
     Lines are of a kind if a chain of lines connects them, each within ``edits``
     edits of the next. The first is that in the smallest doc_id, then the
     highest up. Lines of fewer than ``least_chars`` characters are not compared.
     """
     lines = _lines(docs, least_chars)
-    buckets = lines.select("id", F.explode(_let(F.col("line"), lambda line: segment_hashes(line, edits))).alias("key"))
+    buckets = lines.select("id", F.explode(segment_hashes(F.col("line"), F.col("chars"), edits)).alias("key"))
+
+    def describe(ids: DataFrame) -> DataFrame:
+        found = lines.select("id", "line", "chars").join(ids, "id").dropDuplicates(["id"])
+        return found.select("id", F.struct("line", "chars", character_parity(F.col("line")).alias("odd")).alias("about"))
+
+    def may_link(a: Column, b: Column) -> Column:
+        apart = lambda kind: F.bit_count(a.odd[kind].bitwiseXOR(b.odd[kind]))
+        return (F.abs(a.chars - b.chars) <= edits) & (apart("single") <= 2 * edits) & (apart("pairs") <= 4 * edits)
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = saved(lines.select("id", "line").join(ids, "id").dropDuplicates(["id"]), "line-texts")
+    def confirm(pairs: DataFrame, about: DataFrame) -> DataFrame:
+        texts = about.select("id", "about.line")
         return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
                 .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
-    groups = linked_groups(buckets, confirm)
-    places = saved(lines.select("id", "doc_id", "text_hash", "at", F.size(split_words(F.col("raw"))).alias("words"))
-                   .join(groups, "id", "left").select(F.coalesce("component", "id").alias("kind"), "doc_id", "text_hash", "at", "words"),
-                   "line-places")
-    first = places.groupBy("kind").agg(F.min_by(F.struct("doc_id", "text_hash", "at"), F.struct("doc_id", "at", "text_hash")).alias("first"),
-                                       F.count("*").alias("n")).where("n > 1").select("kind", "first")
-    return (places.join(first, "kind")
-            .where(~F.struct("doc_id", "text_hash", "at").eqNullSafe(F.col("first")))
-            .select("doc_id", "text_hash", "at", "words"))
+    groups = linked_groups(buckets, describe, may_link, confirm)
+    places = saved(lines.select("id", "doc_id", "text_hash", "at", "chars").join(groups, "id", "left")
+                   .select(F.coalesce("component", "id").alias("kind"), "doc_id", "text_hash", "at", "chars"), "line-places")
+    several = places.groupBy("kind").agg(F.count("*").alias("n")).where("n > 1").select("kind")
+    again = saved(places.join(several, "kind"), "repeated-lines")
+    first = again.groupBy("kind").agg(F.min(F.struct("doc_id", "at", "text_hash")).alias("first"))
+    return (again.join(first, "kind").where(~F.struct("doc_id", "at", "text_hash").eqNullSafe(F.col("first")))
+            .select("doc_id", "text_hash", "at", "chars"))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, most_removed: float = 0.5) -> DataFrame:
@@ -121,17 +141,17 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
 
     Adds removed_lines, the positions (from 0) of lines that went; a column of
     that name is replaced. Texts that would lose more than ``most_removed`` of
-    their words stay whole: they are copies of other documents rather than
+    their characters stay whole: they are copies of other documents rather than
     documents with boilerplate, and are for document-level deduplication to
     judge. Null and empty texts stay as they are. Repeated rows stay alike,
     and an empty table stays empty.
     """
     gone = (repeated_lines(docs, edits, least_chars).distinct().groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
-            .agg(F.sort_array(F.collect_list("at")).alias("gone"), F.sum("words").alias("gone_words")))
+            .agg(F.sort_array(F.collect_list("at")).alias("gone"), F.sum("chars").alias("gone_chars")))
     columns = [name for name in docs.columns if name != "removed_lines"]
     joined = docs.select(*columns).join(
         gone, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
-    taken = F.when(F.col("gone_words") <= most_removed * F.size(split_words(F.col("text"))), F.col("gone"))
+    taken = F.when(F.col("gone_chars") <= most_removed * F.length("text"), F.col("gone"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(F.col("removed_lines"), at)), "\n")
     return joined.withColumn("removed_lines", F.coalesce(taken, F.expr("cast(array() as array<int>)"))).select(
         *[F.when(F.size("removed_lines") > 0, left).otherwise(F.col("text")).alias("text") if name == "text" else F.col(name)

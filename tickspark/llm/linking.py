@@ -3,14 +3,15 @@
 No bucket is compared pair by pair while one comparison with a chosen member
 can do. Each item first meets one pivot of each bucket it is in. What these
 links don't connect, and only that, is then compared across the components
-that still meet in a bucket, so no link between two components is lost.
+that still meet in a bucket, so no link between two components is lost. Small
+sketches rule out most of these pairs inside the join, before they become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.storage import saved
@@ -46,34 +47,47 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def linked_groups(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(buckets: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                  may_link: Callable[[Column, Column], Column], confirm: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Components of the items whose pairs share a key and pass ``confirm``: id and component.
 
-    ``buckets`` has rows (key, id), where id is a bigint that is not null.
-    ``confirm`` takes pairs (a, b) with a < b and returns those that are linked.
-    Items without a link are not listed.
+    ``buckets`` has rows (key, id) of bigints that are not null; ids are hashes,
+    spread evenly. ``describe`` takes ids and returns one row (id, about) for
+    each. ``may_link`` tells from two such descriptions whether a pair can be
+    linked; it may err only towards yes. ``confirm`` takes pairs (a, b) with
+    a < b, and the descriptions, and returns those that are linked. Items without a link are not listed.
     """
-    # The pivot is another member in each bucket, so the members of a large group soon meet many of their kind.
-    shared = (buckets.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.min_by("id", F.xxhash64("key", "id")).alias("pivot"))
-              .where("low < high").select("key", "pivot"))
-    members = saved(buckets.join(shared, "key"), "bucket-members")
+    # Seen through the key, another member is the lowest in each bucket; so the members of a
+    # large group soon meet many of their kind.
+    seen = F.col("id").bitwiseXOR(F.col("key"))
+    shared = (buckets.groupBy("key").agg(F.min(seen).alias("low"), F.max(seen).alias("high"))
+              .where("low < high").select("key", F.col("low").bitwiseXOR(F.col("key")).alias("pivot")))
+    members = saved(buckets.join(shared, "key").distinct(), "bucket-members")
     tried = saved(members.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
                   .distinct(), "pairs")
-    links = saved(confirm(tried), "confirmed")
+    about = saved(describe(members.select("id").distinct()), "descriptions")
+    likely = (tried.join(about.toDF("a", "about_a"), "a").join(about.toDF("b", "about_b"), "b")
+              .where(may_link(F.col("about_a"), F.col("about_b"))).select("a", "b"))
+    links = saved(confirm(saved(likely, "likely-pairs"), about), "confirmed")
     groups = saved(components(links), "groups")
 
-    # Buckets where several components still meet, one row for each component in a bucket.
-    placed = saved(members.select("key", "id").distinct().join(groups, "id", "left")
-                   .select("key", "id", F.coalesce("component", "id").alias("component")), "placed")
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    parts = placed.join(mixed, "key").select("key", "component").distinct()
-    meeting = (parts.join(parts.select("key", F.col("component").alias("other")), "key").where("component < other"))
-    left = placed.select("key", F.col("id").alias("x"), "component")
-    right = placed.select("key", F.col("id").alias("y"), F.col("component").alias("other"))
-    rest = (meeting.join(left, ["key", "component"]).join(right, ["key", "other"])
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = saved(confirm(rest), "confirmed")
-    return components(links.unionByName(more)) if more.limit(1).count() else groups
+    # Where components still meet in a bucket, those other than the pivot's are compared with all.
+    placed = saved(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max(F.when(F.col("id") == F.col("pivot"), F.col("component"))).alias("main"))
+             .where("low < high").select("key", "main"))
+    open_members = saved(placed.join(mixed, "key").join(about, "id").select("key", "id", "component", "main", "about"), "unsettled")
+    left = open_members.where("component != main").select("key", F.col("id").alias("x"), F.col("component").alias("of_x"),
+                                                          F.col("about").alias("about_x"))
+    rest = (left.join(open_members, "key").where(
+        (F.col("of_x") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("id")))
+        & may_link(F.col("about_x"), F.col("about")))
+        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+    more = saved(confirm(saved(rest, "likely-pairs"), about), "confirmed")
+    return saved(components(links.unionByName(more)), "groups") if more.limit(1).count() else groups
+
+
+def differing_bits(left: Column, right: Column, words: int) -> Column:
+    """Bits in which two arrays of ``words`` bigints differ."""
+    counts = [F.bit_count(F.get(left, word).bitwiseXOR(F.get(right, word))) for word in range(words)]
+    return sum(counts[1:], counts[0])

@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.linking import linked_groups
+from tickspark.llm.linking import differing_bits, linked_groups
 from tickspark.llm.minhash import band_keys, signature
 from tickspark.llm.rules import BLANKS
 from tickspark.llm.storage import saved
@@ -18,6 +18,8 @@ from tickspark.llm.words import SPACED, mix, shingles, slices, split_words
 #: At a similarity of 0.85, a pair shares no band about 3 times in a million; at 0.8, 6 times in ten thousand.
 BANDS = 40
 ROWS = 8
+#: 64-bit words of the sketch that bounds how far two sets differ.
+SKETCH_WORDS = 16
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -27,20 +29,32 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(runs[start:end])
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """One bit per hash bucket: whether it holds an odd number of the set's shingles.
+
+    Each shingle that only one of two sets has changes one bit, so sets differ
+    in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((found & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signer(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in slices(batch.column(1)):
-                counts, sets, keys = [], [], []
+                counts, sets, keys, sketches = [], [], [], []
                 for found in _sets(texts, size):
                     counts.append(len(found))
                     # Equal sets have equal sums; two sums of 64 bits tell all others apart.
                     sets.append(found.sum(dtype=np.uint64).tobytes() + mix(found).sum(dtype=np.uint64).tobytes())
                     keys.append(band_keys(signature(found, BANDS * ROWS), ROWS) if len(found) else [])
+                    sketches.append(parity_sketch(found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)),
-                     pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "text_hash", "n_shingles", "set", "keys"])
+                     pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                     pa.array(sketches, pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "set", "keys", "sketch"])
     return run
 
 
@@ -76,26 +90,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     signed = saved(docs.mapInArrow(_signer(shingle_words), (
-        "doc_id bigint, text_hash bigint, n_shingles bigint, set binary, keys array<bigint>")), "signatures")
+        "doc_id bigint, text_hash bigint, n_shingles bigint, set binary, keys array<bigint>, sketch array<bigint>")), "signatures")
     # Equal sets count as one item from here on; any of their texts stands for all.
     sets = saved(signed.where("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("first_doc"), F.first(F.struct("doc_id", "text_hash")).alias("text"),
-        F.first("n_shingles").alias("size"), F.first("keys").alias("keys")).withColumn("id", F.xxhash64("set")), "sets")
+        F.first(F.struct(F.col("n_shingles").alias("size"), "sketch")).alias("about"), F.first("keys").alias("keys")).withColumn("id", F.xxhash64("set")), "sets")
     buckets = sets.select(F.explode("keys").alias("key"), "id")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        sizes = sets.select("id", "size")
-        close = saved(pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-                      .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                      .select("a", "b"), "close-pairs")
-        needed = (close.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    def may_link(a: Column, b: Column) -> Column:
+        # Sets of sizes a and b at the least similarity differ in (a + b) (100 - percent) / (100 + percent) shingles.
+        return differing_bits(a.sketch, b.sketch, SKETCH_WORDS) * (100 + percent) <= (a.size + b.size) * (100 - percent)
+
+    def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
+        needed = (pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
                   .select("id", F.col("text.doc_id").alias("of_doc"), F.col("text.text_hash").alias("of_text")))
         texts = saved(docs.join(needed, (F.col("text_hash") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
                       .select("id", "text").dropDuplicates(["id"]), "texts")
-        return (close.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_similar(shingle_words, percent), "a bigint, b bigint"))
 
-    groups = linked_groups(buckets, confirm)
+    groups = linked_groups(buckets, lambda ids: sets.join(ids, "id").select("id", "about"), may_link, confirm)
     placed = saved(sets.select("set", "id", "first_doc").join(groups, "id", "left")
                    .select("set", "first_doc", F.coalesce("component", "id").alias("group_id")), "placed")
     firsts = placed.groupBy("group_id").agg(F.min("first_doc").alias("component_id"))

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.linking import linked_groups
@@ -23,6 +23,7 @@ from tickspark.llm.words import SPACED, Words, mix, shingles, slices, split_word
 SHINGLE_WORDS = 5
 #: Words of a paragraph, and word runs among which one starts: every passage of 50 words holds a whole paragraph.
 PARAGRAPH_WORDS = 30
+PARAGRAPH_RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SPACING = 20
 #: One value per band finds a pair at a similarity of 0.8 in 96 of 100 cases, and most passages hold several paragraphs.
 BANDS = 2
@@ -38,44 +39,44 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[pa.Array]]:
-    """Text, first word, content hash and band keys of each paragraph.
+def paragraphs(words: Words) -> dict[str, pa.Array]:
+    """Each paragraph's text and first word, and of its set of runs a hash, a parity sketch and the band keys.
 
     Paragraphs of a text overlap and so share keys; only the last has the key.
     """
     runs, bounds = shingles(words, SHINGLE_WORDS)
-    inner = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    none = np.zeros(0, np.int64)
-    if len(runs) < max(inner, SPACING):
-        return none, none, none, [pa.array([], pa.int64())] * BANDS
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    # A run starts a paragraph if it is the lowest of some stretch of SPACING runs around it.
-    edge = np.zeros(SPACING - 1, np.uint64)
-    highest = ~_lowest(~np.concatenate([edge, _lowest(runs, SPACING), edge]), SPACING)
-    chosen = highest == runs
-    chosen[1:] &= runs[1:] != runs[:-1]
-    starts = np.flatnonzero(chosen[:len(runs) - inner + 1])
-    starts = starts[text[starts] == text[starts + inner - 1]]
-    sums = np.concatenate([edge[:1], np.cumsum(mix(runs), dtype=np.uint64)])
-    content = mix(sums[starts + inner] - sums[starts] + runs[starts])
-    keys = []
-    for band in range(1, BANDS + 1):
-        other = np.uint64(0x9E3779B97F4A7C15 * band & 0xFFFFFFFFFFFFFFFF)
-        key = mix(_lowest(mix(runs + other), inner)[starts] + other)
+    starts = np.zeros(0, np.int64)
+    if len(runs) >= max(PARAGRAPH_RUNS, SPACING):
+        # A run starts a paragraph if it is the lowest of some stretch of SPACING runs around it.
+        edge = np.zeros(SPACING - 1, np.uint64)
+        highest = ~_lowest(~np.concatenate([edge, _lowest(runs, SPACING), edge]), SPACING)
+        chosen = highest == runs
+        chosen[1:] &= runs[1:] != runs[:-1]
+        starts = np.flatnonzero(chosen[:len(runs) - PARAGRAPH_RUNS + 1])
+        starts = starts[text[starts] == text[starts + PARAGRAPH_RUNS - 1]]
+    found = np.sort(runs[starts[:, None] + np.arange(PARAGRAPH_RUNS)], axis=1)
+    once = np.ones(found.shape, bool)
+    once[:, 1:] = found[:, 1:] != found[:, :-1]
+    hashes = mix(np.where(once, mix(found), np.uint64(0)).sum(axis=1, dtype=np.uint64))
+    sketches = np.bitwise_xor.reduce(np.where(once, np.uint64(1) << (found & np.uint64(63)), np.uint64(0)), axis=1)
+    out = {"text": pa.array(text[starts]), "start": pa.array(starts - bounds[:-1][text[starts]], pa.int32()),
+           "id": pa.array(hashes.view(np.int64)), "sketch": pa.array(sketches.view(np.int64))}
+    for band in range(BANDS):
+        other = np.uint64(0x9E3779B97F4A7C15 * (band + 1) & 0xFFFFFFFFFFFFFFFF)
+        key = mix(mix(found + other).min(axis=1) + other)
         again = np.zeros(len(starts), bool)
         again[:-1] = (key[1:] == key[:-1]) & (text[starts[1:]] == text[starts[:-1]])
-        keys.append(pa.array(key.view(np.int64), mask=again))
-    return text[starts], starts - bounds[:-1][text[starts]], content.view(np.int64), keys
+        out[f"key{band}"] = pa.array(key.view(np.int64), mask=again)
+    return out
 
 
 def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in slices(batch.column(1)):
-            text, start, content, keys = paragraphs(split_words(texts, SPACED))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)).take(pa.array(text)), pa.array(start, pa.int32()),
-                 pa.array(content, pa.int64()), *keys],
-                ["doc", "start", "id", *[f"key{band}" for band in range(BANDS)]])
+            found = paragraphs(split_words(texts, SPACED))
+            docs = batch.column(0).slice(row, len(texts)).take(found.pop("text"))
+            yield pa.RecordBatch.from_pydict({"doc": docs} | found)
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row, texts in slices(batch.column(0)):
             runs, bounds = shingles(split_words(texts, SPACED), SHINGLE_WORDS)
             asked = [(one["id"], bounds[at] + one["start"]) for at in range(len(texts)) for one in wanted[row + at]]
-            sets = [np.unique(runs[start:start + PARAGRAPH_WORDS - SHINGLE_WORDS + 1]).view(np.int64) for _, start in asked]
+            sets = [np.unique(runs[start:start + PARAGRAPH_RUNS]).view(np.int64) for _, start in asked]
             yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in asked], pa.int64()),
                                               pa.array(sets, pa.list_(pa.int64()))], ["id", "runs"])
 
@@ -108,11 +109,17 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     doc = F.struct("doc_id", "text_hash").alias("doc")
     filed = saved(docs.select(doc, "text").mapInArrow(_filed, (
-        "doc struct<doc_id: bigint, text_hash: bigint>, start int, id bigint, "
-        + ", ".join(f"key{band} bigint" for band in range(BANDS)))), "paragraphs")
+        "doc struct<doc_id: bigint, text_hash: bigint>, start int, id bigint, sketch bigint, " + ", ".join(f"key{band} bigint" for band in range(BANDS)))), "paragraphs")
     buckets = filed.select("id", F.explode(F.array_compact(F.array(*[f"key{band}" for band in range(BANDS)]))).alias("key"))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def describe(ids: DataFrame) -> DataFrame:
+        return filed.join(ids, "id").groupBy("id").agg(F.min("sketch").alias("about"))
+
+    def may_link(a: Column, b: Column) -> Column:
+        # Each run that only one of two paragraphs has changes one bit.
+        return F.bit_count(a.bitwiseXOR(b)) * (1 + similarity) <= 2 * PARAGRAPH_RUNS * (1 - similarity) + 1e-9
+
+    def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         places = (filed.join(ids, "id").select("id", F.struct("doc.doc_id", "doc.text_hash", "start").alias("place"))
                   .groupBy("id").agg(F.min("place").alias("place"))
@@ -125,7 +132,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         return (pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
                 .where(both >= similarity * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b"))
 
-    groups = linked_groups(buckets, confirm)
+    groups = linked_groups(buckets, describe, may_link, confirm)
     kinds = filed.select("doc.doc_id", "doc.text_hash", "start", "id").join(groups, "id", "left").select(
         "doc_id", "text_hash", "start", F.coalesce("component", "id").alias("kind"))
     first = (kinds.groupBy("kind").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))

@@ -148,11 +148,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 2
     """
     gone = (repeated_lines(docs, edits, least_chars).distinct().groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
             .agg(F.sort_array(F.collect_list("at")).alias("gone"), F.sum("chars").alias("gone_chars")))
+    # The whole row travels as one column, so its column names clash with none of these.
     columns = [name for name in docs.columns if name != "removed_lines"]
-    joined = docs.select(*columns).join(
-        gone, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
-    taken = F.when(F.col("gone_chars") <= most_removed * F.length("text"), F.col("gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(F.col("removed_lines"), at)), "\n")
-    return joined.withColumn("removed_lines", F.coalesce(taken, F.expr("cast(array() as array<int>)"))).select(
-        *[F.when(F.size("removed_lines") > 0, left).otherwise(F.col("text")).alias("text") if name == "text" else F.col(name)
-          for name in columns], "removed_lines")
+    rows = docs.select(F.struct(*columns).alias("row"))
+    joined = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("row.text") == F.col("of_text")), "left")
+    taken = F.when(F.col("gone_chars") <= most_removed * F.length("row.text"), F.col("gone"))
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains(F.col("removed"), at)), "\n")
+    text = F.when(F.size("removed") > 0, left).otherwise(F.col("row.text")).alias("text")
+    return joined.select("row", F.coalesce(taken, F.expr("cast(array() as array<int>)")).alias("removed")).select(
+        *[text if name == "text" else F.col(f"row.`{name}`") for name in columns], F.col("removed").alias("removed_lines"))

@@ -64,10 +64,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     uniform = lambda part: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text", part), 11) / F.lit(2.0 ** 53)
     copies = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda total, part: total + F.size(
         F.filter("cumulative", lambda below: below <= uniform(part))))
-    columns = [F.col(name) for name in docs.columns if name != "copy"]
-    drawn = (docs.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
+    # The whole row travels as one column, so its column names clash with none of these.
+    rows = docs.select(F.struct(*[name for name in docs.columns if name != "copy"]).alias("row"), "doc_id", "text", "source")
+    drawn = (rows.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
              .withColumn("copies", copies).where("copies > 0")
-             .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (drawn.withColumn("place", F.rand(seed)).repartition(partitions, "place")
-            .sortWithinPartitions("place").drop("place"))
+            .sortWithinPartitions("place").select("row.*", "copy"))

@@ -129,8 +129,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
         F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"), "group_id")
     chosen = found.where("group_id is not null").groupBy("group_id").agg(
         F.min_by(F.struct("of_doc", "of_text"), F.struct(F.col("of_doc").isNull(), "of_doc", "of_text")).alias("row"))
-    worded = F.coalesce(F.translate("text", BLANKS, "") != "", F.lit(False))
-    hashed = docs.withColumn("of_text", F.xxhash64("text"))
-    one = (hashed.where(worded).join(chosen.select("row.*").withColumnRenamed("of_text", "text_of"), (F.col("of_text") == F.col("text_of"))
-                                     & F.col("doc_id").eqNullSafe(F.col("of_doc"))).dropDuplicates(["of_doc", "text_of"]))
-    return one.select(docs.columns).unionByName(docs.where(~worded))
+    # The whole row travels as one column, so its column names clash with none of these.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+                       F.coalesce(F.translate("text", BLANKS, "") != "", F.lit(False)).alias("worded"))
+    chosen = chosen.select("row.of_doc", "row.of_text")
+    one = (rows.where("worded").join(chosen, (F.col("text_hash") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
+           .dropDuplicates(["of_doc", "of_text"]))
+    return one.select("row.*").unionByName(rows.where("not worded").select("row.*"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as the quote feeds write it: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent; or the word NaN.
-DECIMAL_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
+DECIMAL_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 _JAVA_REGEX_SPECIAL = set("\\.[]{}()<>*+-=!?^$|")
 
@@ -66,7 +66,7 @@ _OTHER_DIGITS, _OTHER_DIGIT_VALUES = _bmp_decimal_digits()
 _ANY_DIGIT_CLASS = "0-9" + "".join(
     f"\\x{{{ord(c):04X}}}" for c in _OTHER_DIGITS
 )
-INTEGER_PATTERN = f"^[+-]?[{_ANY_DIGIT_CLASS}]+$"
+INTEGER_PATTERN = rf"^[+-]?[{_ANY_DIGIT_CLASS}]+\z"
 
 
 def parse_int32(col: Column) -> Column:

@@ -26,21 +26,17 @@ DEPTH_SYMBOL_SQL = "SELECT DISTINCT symbol FROM depthmarket WHERE symbol = :symb
 DEPTH_PROJECTION_SQL = "SELECT msg_id, rec_no, symbol, timestamp, last FROM depthmarket"
 
 
-def depth_records(raw: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def depth_records(raw: DataFrame) -> DataFrame:
     """One row per well-formed record: ``msg_id``, ``broker_time``,
     ``rec_no`` (position among the message's pieces, empty ones included),
     ``symbol``, ``ts`` and the twelve numbers.
 
     Repeated messages (same ``msg_id``) count once; null messages give nothing.
-    On a stream pass ``redelivery_horizon``: copies are removed within that
-    much broker time, which bounds the state kept.
+    A stream remembers every ``msg_id``, so a message is never dropped for
+    being late.
     """
     messages = raw.filter(F.col("value").isNotNull())
-    if redelivery_horizon:
-        messages = (messages.withWatermark("broker_time", redelivery_horizon)
-                            .dropDuplicatesWithinWatermark(["msg_id"]))
-    else:
-        messages = messages.distinct()
+    messages = messages.dropDuplicates(["msg_id"]) if raw.isStreaming else messages.distinct()
     pieces = messages.select(
         "msg_id", "broker_time",
         F.posexplode(split_pieces(F.col("value"), " ")).alias("pos", "piece"))

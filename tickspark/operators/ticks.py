@@ -25,7 +25,7 @@ SESSION_START = "093000"
 SESSION_END = "150000"
 
 # Plain decimal without NaN, for fields that are summed.
-_STRICT_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_STRICT_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)

@@ -198,6 +198,6 @@ def write_kd_table(spark: SparkSession, tables_dir: str, out_path: str,
 def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str,
                      strict: bool = False) -> None:
     """Write the quote records that do not parse, with their reasons, to a
-    quarantine table; in strict mode the first such record fails the job."""
-    (drop_malformed(spark, tables_dir, strict=strict).write.mode("append")
+    new quarantine table; in strict mode the first such record fails the job."""
+    (drop_malformed(spark, tables_dir, strict=strict).write.mode("errorifexists")
         .partitionBy("reason").parquet(out_path))

@@ -50,7 +50,8 @@ def write_cell_batches(cells: DataFrame, path: str) -> None:
     spark = cells.sparkSession
     create_cell_table(spark, path)
     rows = cells.select(*CELL_COLUMNS).distinct()
-    (rows.repartition("batch_id").write.mode("overwrite")
+    # Few files per batch, yet many tasks for a large one.
+    (rows.hint("rebalance", "batch_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
 
@@ -77,5 +78,7 @@ def scan_cells(spark: SparkSession, path: str) -> DataFrame:
 def truncate_cell_table(spark: SparkSession, path: str) -> DataFrame:
     """Remove all rows, creating the table first if absent; returns it read back."""
     create_cell_table(spark, path)
-    _empty(spark).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    # Dynamic overwriting would keep every partition, as an empty table has none to replace.
+    (_empty(spark).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch_id").parquet(path))
     return read_cells(spark, path)

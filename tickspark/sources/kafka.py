@@ -21,24 +21,34 @@ START_MODES = ("earliest", "latest", "specific", "group")
 QUOTE_RECORD_SCHEMA = "seq BIGINT, broker_time TIMESTAMP, kafka_partition INT, value STRING"
 
 
-def starting_offsets(mode: str, topic: str, positions: dict[int, int] | None = None) -> str:
-    """The ``startingOffsets`` option for a start mode."""
+def starting_offsets(mode: str, topic: str, positions: dict[int, int] | None = None,
+                     n_partitions: int = 0) -> str:
+    """The ``startingOffsets`` option for a start mode.
+
+    Spark wants a position for every partition of the topic, so give their
+    number: those missing from ``positions`` start at the earliest offset, -2.
+    """
     if mode not in START_MODES:
         raise ValueError(f"mode must be one of {START_MODES}, got {mode!r}")
     if mode in ("earliest", "latest"):
         return mode
-    offsets = {str(p): int(o) for p, o in (positions or {}).items()}
+    positions = positions or {}
+    if not positions:
+        return "earliest"
+    offsets = {str(p): int(positions.get(p, -2)) for p in sorted({*range(n_partitions), *positions})}
     return json.dumps({topic: offsets})
 
 
 def kafka_options(bootstrap_servers: str, topic: str, mode: str = "earliest",
-                  positions: dict[int, int] | None = None) -> dict[str, str]:
-    """Reader options for the quote topic. Partitions missing from
-    ``positions`` start at the earliest offset (Spark's ``-2``)."""
+                  positions: dict[int, int] | None = None, n_partitions: int = 0,
+                  max_offsets_per_trigger: int = 10_000_000) -> dict[str, str]:
+    """Reader options for the quote topic; a stream takes at most
+    ``max_offsets_per_trigger`` records in a micro-batch."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": starting_offsets(mode, topic, positions),
+        "startingOffsets": starting_offsets(mode, topic, positions, n_partitions),
+        "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
         "failOnDataLoss": "true",
     }
 
@@ -52,11 +62,11 @@ def as_quote_records(kafka_rows: DataFrame) -> DataFrame:
 
 def read_quote_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                      mode: str = "earliest", positions: dict[int, int] | None = None,
-                     stream: bool = True) -> DataFrame:
+                     n_partitions: int = 0, stream: bool = True) -> DataFrame:
     """The quote topic as quote records, as a stream or a batch."""
     reader = spark.readStream if stream else spark.read
     rows = reader.format("kafka").options(**kafka_options(bootstrap_servers, topic, mode,
-                                                          positions)).load()
+                                                          positions, n_partitions)).load()
     return as_quote_records(rows)
 
 

@@ -58,11 +58,9 @@ def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream: the files of ``name`` in the folder,
-    picked up as they appear."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+                 max_bytes_per_trigger: int = 10 << 30) -> DataFrame:
+    """A stored table, one file or a folder of them, read as a stream of
+    micro-batches of bounded size; new files are picked up as they appear."""
+    # Written as a pattern, the path may name a single file, which a stream does not accept otherwise.
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+            .parquet(f"{table_path(tables_dir, name)[:-1]}[t]"))

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickspark.functions.scan import running_max_before, seq_bounds
 from tickspark.operators.ticks import is_clean, parse_ticks
 
-GATED_SCHEMA = ("seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
+GATED_SCHEMA = ("kafka_partition INT, seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
                  "valid BOOLEAN, batch_id BIGINT")
 LOG_SCHEMA = "batch_id BIGINT, max_time TIMESTAMP"
 
@@ -44,8 +44,9 @@ def _previous_max(spark: SparkSession, log_path: str, batch_id: int):
     try:
         rows = (spark.read.schema("max_time TIMESTAMP")
                 .parquet(f"{log_path}/batch_id={batch_id - 1}").collect())
-    except AnalysisException:
-        return None
+    except AnalysisException as missing:
+        raise RuntimeError(f"the progress log {log_path} lacks micro-batch {batch_id - 1}; "
+                           "without it late ticks would pass") from missing
     return rows[0][0] if rows else None
 
 
@@ -82,7 +83,7 @@ def start_gate(records: DataFrame, gated_path: str, late_path: str, log_path: st
         rows = gate_batch(batch, batch_id, log_path).withColumn("batch_id",
                                                                  F.lit(batch_id).cast("long"))
         rows.persist()
-        (rows.select("seq", "symbol", "last_price", "event_time", "valid", "batch_id")
+        (rows.select("kafka_partition", "seq", "symbol", "last_price", "event_time", "valid", "batch_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(gated_path))
         (rows.filter(F.col("clean") & ~F.col("valid"))

@@ -36,6 +36,8 @@ from tickspark.streaming.processors import (COUNT_OUTPUT_SCHEMA, KD_OUTPUT_SCHEM
 
 LATENESS = "3 seconds"
 MINUTE = "60 seconds"
+# Offsets repeat across the partitions of a topic.
+RECORD_POSITION = ["kafka_partition", "seq"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,17 +59,13 @@ def quote_file_stream(spark: SparkSession, path: str,
 
 def clean_tick_stream(records: DataFrame) -> DataFrame:
     """Parse, keep in-session positive quotes; malformed lines are dropped and
-    never stop the job. Repeated deliveries are removed per one-minute window,
-    whose state lapses when the window closes."""
-    ticks = parse_ticks(records, dedup=False).withWatermark("event_time", LATENESS)
-    ticks = ticks.select(
-        "seq", "symbol", "trade_date", "trade_time", "last_price", "bid1", "ask1", "avg_qty",
-        F.unix_micros("event_time").alias("event_us"),
-        F.window("event_time", MINUTE).alias("window"))
-    ticks = ticks.dropDuplicates(["seq", "window"]).drop("window")
-    return ticks.filter(is_clean()).select(
+    never stop the job. Of repeated deliveries one stays: the positions of the
+    clean ticks are remembered on disk, so no tick is dropped for being late."""
+    use_rocksdb_state(records.sparkSession)
+    ticks = parse_ticks(records, dedup=False).filter(is_clean())
+    return ticks.dropDuplicates(RECORD_POSITION).select(
         "seq", "symbol", "trade_date", "trade_time", "last_price", "bid1", "ask1", "avg_qty",
-        F.timestamp_micros("event_us").alias("event_time"))
+        "event_time")
 
 
 def _masked(valid: Column, value: Column) -> Column:
@@ -84,10 +82,10 @@ def masked_bars(rows: DataFrame, size: str = MINUTE, slide: str | None = None,
     # The window is the only event-time column past this point; the quote
     # time rides along as plain microseconds.
     rows = rows.select(
-        "seq", "symbol", "last_price", "valid",
+        *RECORD_POSITION, "symbol", "last_price", "valid",
         F.unix_micros("event_time").alias("event_us"),
         F.window(time_col, size, slide or size).alias("window"))
-    rows = rows.dropDuplicates(["seq", "window"])
+    rows = rows.dropDuplicates([*RECORD_POSITION, "window"])
     valid = F.col("valid")
     bars = rows.groupBy("symbol", "window").agg(
         F.count(_masked(valid, F.lit(1))).alias("n_ticks"),
@@ -239,19 +237,19 @@ def write_batches(stream: DataFrame, path: str, checkpoint: str,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def quote_relay_stream(records: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+def quote_relay_stream(records: DataFrame) -> DataFrame:
     """Every non-null raw record once, stamped with its quote time when the
     line parses and its broker time otherwise; for relaying to a second topic.
 
-    Repeated deliveries are identical (broker time included), so they are
-    removed within ``horizon`` of broker time, which bounds the state kept."""
+    Of repeated deliveries one stays: all positions are remembered on disk, so
+    no record is dropped because its partition lags behind."""
+    use_rocksdb_state(records.sparkSession)
     parsed = parse_quote_lines(records.filter(F.col("value").isNotNull()))
     stamped = parsed.select(
-        "seq", "kafka_partition", "value", "broker_time",
+        "seq", "kafka_partition", "value",
         F.when(F.col("reason").isNull(), F.col("event_time")).otherwise(F.col("broker_time"))
         .alias("record_time"))
-    return (stamped.withWatermark("broker_time", horizon)
-                   .dropDuplicatesWithinWatermark(["seq"]).drop("broker_time"))
+    return stamped.dropDuplicates(RECORD_POSITION)
 
 
 def labelled_result_stream(result_records: DataFrame, label: str = KD_LABEL) -> DataFrame:
@@ -291,13 +289,12 @@ def to_cell_table(kd_with_id: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
-def depth_symbol_stream(spark: SparkSession, depth_messages: DataFrame, symbol: str = "QRT",
-                        horizon: str = "10 minutes") -> DataFrame:
+def depth_symbol_stream(spark: SparkSession, depth_messages: DataFrame, symbol: str = "QRT") -> DataFrame:
     """The depth stream parsed into named records, registered as the table
     ``depthmarket``, and the symbol selection run on it as SQL text.
 
     The ``DISTINCT`` is a streaming aggregate whose state is one row per
     distinct symbol; write it in ``complete`` or ``update`` output mode."""
-    records = depth_records(depth_messages, redelivery_horizon=horizon)
+    records = depth_records(depth_messages)
     register_depth_view(records)
     return spark.sql(DEPTH_SYMBOL_SQL, args={"symbol": symbol})

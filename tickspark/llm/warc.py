@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
     # Each row of the text files is one record: version line, header, block.
     (joined.mapInArrow(encode, "record binary")
      .select(F.concat(F.lit(VERSION.decode()), F.col("record").cast("string")).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "snappy").text(path))
 
 
 def _fields(header: bytes) -> dict[str, str]:

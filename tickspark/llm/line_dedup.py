@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.linking import linked_groups
+from tickspark.llm.linking import linked_groups, with_columns_of
 from tickspark.llm.rules import BLANKS, _let
 from tickspark.llm.storage import saved
 
@@ -53,12 +53,36 @@ def character_parity(line: Column) -> Column:
         parity(F.transform(letters, lambda one, at: flag(one, F.get(letters, at + 1)))).alias("pairs")))
 
 
+def _without_common_ends(left: Column, right: Column) -> Column:
+    """A struct (a, b): what is left of two texts without the characters that both begin or end with."""
+    steps = F.array(*[F.lit(1 << power) for power in range(19, -1, -1)])
+
+    def middle(texts: Column) -> Column:
+        most = F.least(F.length(texts.a), F.length(texts.b))
+        # Each step, half as long as the one before, is taken if the texts agree over it.
+        before = F.aggregate(steps, F.lit(0), lambda done, step: F.when(
+            (done + step <= most) & (F.substring(texts.a, done + 1, step) == F.substring(texts.b, done + 1, step)),
+            done + step).otherwise(done))
+
+        def cut(begin: Column) -> Column:
+            tail = lambda text, done, step: F.substring(text, F.length(text) - done - step + 1, step)
+            after = F.aggregate(steps, F.lit(0), lambda done, step: F.when(
+                (begin + done + step <= most) & (tail(texts.a, done, step) == tail(texts.b, done, step)),
+                done + step).otherwise(done))
+            part = lambda text, end: F.substring(text, begin + 1, F.length(text) - begin - end)
+            return _let(after, lambda end: F.struct(part(texts.a, end).alias("a"), part(texts.b, end).alias("b")))
+        return _let(before, cut)
+
+    return _let(F.struct(left.alias("a"), right.alias("b")), middle)
+
+
 def within_edits(left: Column, right: Column, edits: int) -> Column:
     """Whether two texts are at most ``edits`` edits apart.
 
     One bit per diagonal of the edit matrix near its middle tells which
     prefixes are reachable, in one number per count of edits; each character
-    of ``right`` then updates all diagonals at once.
+    of ``right`` then updates all diagonals at once. Characters that both texts
+    begin or end with don't change the distance and are left out.
     """
     width = 2 * edits + 1
     everything = (1 << width) - 1
@@ -92,7 +116,8 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
 
     characters = lambda text: F.filter(F.split(text, ""), lambda one: one != "")
     return F.when(F.abs(F.length(left) - F.length(right)) > edits, False).when(left == right, True).otherwise(
-        _let(F.struct(characters(left).alias("a"), characters(right).alias("b")), compare))
+        _let(_without_common_ends(left, right), lambda rest: _let(
+            F.struct(characters(rest.a).alias("a"), characters(rest.b).alias("b")), compare)))
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -111,11 +136,13 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
     highest up. Lines of fewer than ``least_chars`` characters are not compared.
     """
     lines = _lines(docs, least_chars)
-    buckets = lines.select("id", F.explode(segment_hashes(F.col("line"), F.col("chars"), edits)).alias("key"))
+    # Copies of a line share one set of keys, so a line that stands everywhere is filed once.
+    distinct = lines.select("id", segment_hashes(F.col("line"), F.col("chars"), edits).alias("keys")).groupBy("id").agg(F.first("keys").alias("keys"))
+    buckets = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
 
     def describe(ids: DataFrame) -> DataFrame:
-        found = lines.select("id", "line", "chars").join(ids, "id").dropDuplicates(["id"])
-        return found.select("id", F.struct("line", "chars", character_parity(F.col("line")).alias("odd")).alias("about"))
+        found = lines.groupBy("id").agg(F.first("line").alias("line")).join(ids, "id")
+        return found.select("id", F.struct("line", F.length("line").alias("chars"), character_parity(F.col("line")).alias("odd")).alias("about"))
 
     def may_link(a: Column, b: Column) -> Column:
         apart = lambda kind: F.bit_count(a.odd[kind].bitwiseXOR(b.odd[kind]))
@@ -127,13 +154,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
                 .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
     groups = linked_groups(buckets, describe, may_link, confirm)
-    places = saved(lines.select("id", "doc_id", "text_hash", "at", "chars").join(groups, "id", "left")
-                   .select(F.coalesce("component", "id").alias("kind"), "doc_id", "text_hash", "at", "chars"), "line-places")
-    several = places.groupBy("kind").agg(F.count("*").alias("n")).where("n > 1").select("kind")
-    again = saved(places.join(several, "kind"), "repeated-lines")
-    first = again.groupBy("kind").agg(F.min(F.struct("doc_id", "at", "text_hash")).alias("first"))
-    return (again.join(first, "kind").where(~F.struct("doc_id", "at", "text_hash").eqNullSafe(F.col("first")))
-            .select("doc_id", "text_hash", "at", "chars"))
+    places = saved(lines.select("id", "chars", F.struct("doc_id", "at", "text_hash").alias("place")), "line-places")
+    alike = saved(places.groupBy("id").agg(F.count("*").alias("n"), F.min("place").alias("first")).join(groups, "id", "left")
+                  .select("id", "n", "first", F.coalesce("component", "id").alias("kind")), "line-kinds")
+    kinds = (alike.groupBy("kind").agg(F.sum("n").alias("lines"), F.min("first").alias("kept")).where("lines > 1").select("kind", "kept"))
+    again = with_columns_of(places, saved(alike.join(kinds, "kind").select("id", "n", "kept"), "repeated-lines"), "id", "n")
+    return again.where(~F.col("place").eqNullSafe(F.col("kept"))).select("place.doc_id", "place.text_hash", "place.at", "chars")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, most_removed: float = 0.5) -> DataFrame:

@@ -51,8 +51,8 @@ def linked_groups(buckets: DataFrame, describe: Callable[[DataFrame], DataFrame]
                   may_link: Callable[[Column, Column], Column], confirm: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Components of the items whose pairs share a key and pass ``confirm``: id and component.
 
-    ``buckets`` has rows (key, id) of bigints that are not null; ids are hashes,
-    spread evenly. ``describe`` takes ids and returns one row (id, about) for
+    ``buckets`` has rows (key, id) of bigints that are not null, none of them
+    twice; ids are hashes, spread evenly. ``describe`` takes ids and returns one row (id, about) for
     each. ``may_link`` tells from two such descriptions whether a pair can be
     linked; it may err only towards yes. ``confirm`` takes pairs (a, b) with
     a < b, and the descriptions, and returns those that are linked. Items without a link are not listed.
@@ -62,7 +62,7 @@ def linked_groups(buckets: DataFrame, describe: Callable[[DataFrame], DataFrame]
     seen = F.col("id").bitwiseXOR(F.col("key"))
     shared = (buckets.groupBy("key").agg(F.min(seen).alias("low"), F.max(seen).alias("high"))
               .where("low < high").select("key", F.col("low").bitwiseXOR(F.col("key")).alias("pivot")))
-    members = saved(buckets.join(shared, "key").distinct(), "bucket-members")
+    members = saved(buckets.join(shared, "key"), "bucket-members")
     tried = saved(members.where("id != pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
                   .distinct(), "pairs")
     about = saved(describe(members.select("id").distinct()), "descriptions")
@@ -87,6 +87,20 @@ def linked_groups(buckets: DataFrame, describe: Callable[[DataFrame], DataFrame]
     return saved(components(links.unionByName(more)), "groups") if more.limit(1).count() else groups
 
 
+def with_columns_of(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per key and, in ``count``, how many of ``rows`` have it.
+
+    Keys that hold over a thousandth of these rows, of which there are fewer than
+    a thousand, are broadcast: their rows stay where they are. So no task
+    gets more than a thousandth of the rows for one key.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * 1000 > total
+    hot, rest = table.where(frequent).drop(count), table.where(~frequent).drop(count)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(rest, key))
+
+
 def differing_bits(left: Column, right: Column, words: int) -> Column:
     """Bits in which two arrays of ``words`` bigints differ."""
     counts = [F.bit_count(F.get(left, word).bitwiseXOR(F.get(right, word))) for word in range(words)]

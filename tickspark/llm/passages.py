@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.linking import linked_groups
+from tickspark.llm.linking import linked_groups, with_columns_of
 from tickspark.llm.storage import saved
 from tickspark.llm.words import SPACED, Words, mix, shingles, slices, split_words
 
@@ -110,10 +110,17 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     doc = F.struct("doc_id", "text_hash").alias("doc")
     filed = saved(docs.select(doc, "text").mapInArrow(_filed, (
         "doc struct<doc_id: bigint, text_hash: bigint>, start int, id bigint, sketch bigint, " + ", ".join(f"key{band} bigint" for band in range(BANDS)))), "paragraphs")
-    buckets = filed.select("id", F.explode(F.array_compact(F.array(*[f"key{band}" for band in range(BANDS)]))).alias("key"))
+    # Copies of a paragraph count as one item from here on, so one that stands everywhere is filed once.
+    keys = [f"key{band}" for band in range(BANDS)]
+    distinct = saved(filed.groupBy("id").agg(
+        F.count("*").alias("n"), F.min("sketch").alias("sketch"), *[F.max(key).alias(key) for key in keys],
+        F.min("doc.doc_id").alias("first_doc"), F.max("doc.doc_id").alias("last_doc"),
+        # These three come from one row: any place where the paragraph stands.
+        F.first("doc.doc_id").alias("of_doc"), F.first("doc.text_hash").alias("of_text"), F.first("start").alias("start")), "distinct-paragraphs")
+    buckets = distinct.select("id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
 
     def describe(ids: DataFrame) -> DataFrame:
-        return filed.join(ids, "id").groupBy("id").agg(F.min("sketch").alias("about"))
+        return distinct.join(ids, "id").select("id", F.col("sketch").alias("about"))
 
     def may_link(a: Column, b: Column) -> Column:
         # Each run that only one of two paragraphs has changes one bit.
@@ -121,10 +128,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        places = (filed.join(ids, "id").select("id", F.struct("doc.doc_id", "doc.text_hash", "start").alias("place"))
-                  .groupBy("id").agg(F.min("place").alias("place"))
-                  .groupBy(F.col("place.doc_id").alias("of_doc"), F.col("place.text_hash").alias("of_text"))
-                  .agg(F.collect_list(F.struct("id", F.col("place.start").alias("start"))).alias("wanted")))
+        places = (distinct.join(ids, "id").groupBy("of_doc", "of_text")
+                  .agg(F.collect_list(F.struct("id", "start")).alias("wanted")))
         texts = (docs.join(places, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
                  .select("text", "wanted"))
         sets = saved(texts.mapInArrow(_shingle_sets, "id bigint, runs array<bigint>").dropDuplicates(["id"]), "paragraph-sets")
@@ -133,11 +138,13 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 .where(both >= similarity * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b"))
 
     groups = linked_groups(buckets, describe, may_link, confirm)
-    kinds = filed.select("doc.doc_id", "doc.text_hash", "start", "id").join(groups, "id", "left").select(
-        "doc_id", "text_hash", "start", F.coalesce("component", "id").alias("kind"))
-    first = (kinds.groupBy("kind").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
+    alike = saved(distinct.select("id", "n", "first_doc", "last_doc").join(groups, "id", "left")
+                  .select("id", "n", "first_doc", "last_doc", F.coalesce("component", "id").alias("kind")), "paragraph-kinds")
+    kinds = (alike.groupBy("kind").agg(F.min("first_doc").alias("kept_doc_id"), F.max("last_doc").alias("last"))
              .where("kept_doc_id < last").select("kind", "kept_doc_id"))
-    again = kinds.join(first, "kind").where("doc_id > kept_doc_id")
+    repeated = saved(alike.join(kinds, "kind").select("id", "n", "kept_doc_id"), "repeated-paragraphs")
+    again = (with_columns_of(filed.select("doc.doc_id", "doc.text_hash", "start", "id"), repeated, "id", "n")
+             .where("doc_id > kept_doc_id"))
     # Paragraphs of a document that touch or overlap are one passage, credited to the earliest keeper.
     spans = again.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "kept_doc_id"))).alias("spans"))
     joined = F.aggregate("spans", F.expr("cast(array() as array<struct<start: int, end: int, kept: bigint>>)"), _extended)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.llm.storage import brief_shuffles
+
 VERSION = b"WARC/1.1\r\n"
 #: What ends one record and begins the next; archives are split here.
 BORDER = b"\r\n\r\n" + VERSION
@@ -129,9 +131,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
                 yield pa.RecordBatch.from_arrays([pa.array(list(_records(record, segment_bytes)), pa.binary())], ["record"])
 
     # Each row of the text files is one record: version line, header, block.
-    (joined.mapInArrow(encode, "record binary")
-     .select(F.concat(F.lit(VERSION.decode()), F.col("record").cast("string")).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "snappy").text(path))
+    records = joined.mapInArrow(encode, "record binary").select(F.concat(F.lit(VERSION.decode()), F.col("record").cast("string")).alias("value"))
+    with brief_shuffles(pages.sparkSession):
+        records.write.option("lineSep", "\r\n\r\n").option("compression", "snappy").text(path)
 
 
 def _fields(header: bytes) -> dict[str, str]:

@@ -14,6 +14,7 @@ from tickspark.llm.line_dedup import without_repeated_lines
 from tickspark.llm.mixing import mix_sources
 from tickspark.llm.near_duplicates import without_near_duplicates
 from tickspark.llm.quality import without_low_quality
+from tickspark.llm.rules import BLANKS
 from tickspark.llm.storage import read_table, saved
 from tickspark.session import ship_package
 
@@ -26,8 +27,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines out of a text that an earlier document has already."""
-    return without_repeated_lines(docs).select(docs.columns)
+    """Take lines out of a text that an earlier document has already, and drop texts of which no line is left."""
+    cleaned = without_repeated_lines(docs)
+    emptied = (F.size("removed_lines") > 0) & (F.translate("text", BLANKS, "") == "")
+    return cleaned.where(~emptied).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

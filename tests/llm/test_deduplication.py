@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from tests.llm.texts import EXTRA, documents, odd_rows, prose
 from tickspark.llm.line_dedup import within_edits, without_repeated_lines
 from tickspark.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -86,10 +87,14 @@ def test_repeated_lines_go(spark):
     assert found[901].text is None and found[902].text == ""
 
 
-def test_whole_copies_keep_their_lines(spark):
-    text = "\n".join(prose(k, 12) for k in range(5))
-    found = without_repeated_lines(documents(spark, [(1, text), (2, text)])).collect()
-    assert [row.text for row in found] == [text, text]
+def test_lines_go_whatever_their_share(spark):
+    lines = [prose(k, 12) for k in range(6)]
+    docs = documents(spark, [(1, "\n".join(lines[:5])), (2, "\n".join(lines[:5])), (3, "\n".join(lines[1:])), (4, ""), (5, None)])
+    found = {row.doc_id: row for row in without_repeated_lines(docs).collect()}
+    assert found[1].text == "\n".join(lines[:5]) and found[2].text == "" and found[3].text == lines[5]
+    assert found[2].removed_lines == [0, 1, 2, 3, 4] and found[3].removed_lines == [0, 1, 2, 3]
+    # Only a text that lost all its lines leaves the corpus.
+    assert {row.doc_id for row in drop_repeated_lines(spark, docs, "").collect()} == {1, 3, 4, 5}
 
 
 def test_shared_passages_are_found(spark):

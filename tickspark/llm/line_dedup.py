@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.linking import linked_groups, with_columns_of
-from tickspark.llm.rules import BLANKS, _let
+from tickspark.llm.rules import BLANKS, _let, without_lines
 from tickspark.llm.storage import saved
 
 
@@ -162,24 +162,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
     return again.where(~F.col("place").eqNullSafe(F.col("kept"))).select("place.doc_id", "place.text_hash", "place.at", "chars")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, most_removed: float = 0.5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
     """``docs`` (doc_id, text, ...) with repeated lines taken out of the texts.
 
     Adds removed_lines, the positions (from 0) of lines that went; a column of
-    that name is replaced. Texts that would lose more than ``most_removed`` of
-    their characters stay whole: they are copies of other documents rather than
-    documents with boilerplate, and are for document-level deduplication to
-    judge. Null and empty texts stay as they are. Repeated rows stay alike,
-    and an empty table stays empty.
+    that name is replaced. A text whose lines all repeat, such as a copy of
+    another document, becomes empty; its row stays. Null and empty texts stay
+    as they are. Repeated rows stay alike, and an empty table stays empty.
     """
     gone = (repeated_lines(docs, edits, least_chars).distinct().groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
-            .agg(F.sort_array(F.collect_list("at")).alias("gone"), F.sum("chars").alias("gone_chars")))
+            .agg(F.sort_array(F.collect_list("at")).alias("gone")))
     # The whole row travels as one column, so its column names clash with none of these.
     columns = [name for name in docs.columns if name != "removed_lines"]
     rows = docs.select(F.struct(*columns).alias("row"))
     joined = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("row.text") == F.col("of_text")), "left")
-    taken = F.when(F.col("gone_chars") <= most_removed * F.length("row.text"), F.col("gone"))
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains(F.col("removed"), at)), "\n")
-    text = F.when(F.size("removed") > 0, left).otherwise(F.col("row.text")).alias("text")
-    return joined.select("row", F.coalesce(taken, F.expr("cast(array() as array<int>)")).alias("removed")).select(
+    text = without_lines(F.col("row.text"), F.col("removed")).alias("text")
+    return joined.select("row", F.coalesce("gone", F.expr("cast(array() as array<int>)")).alias("removed")).select(
         *[text if name == "text" else F.col(f"row.`{name}`") for name in columns], F.col("removed").alias("removed_lines"))

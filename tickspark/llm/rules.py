@@ -22,6 +22,13 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " "), "")
 
 
+def without_lines(text: Column, gone: Column) -> Column:
+    """The text without the lines at the positions ``gone`` (from 0); as it was if there are none."""
+    left = _let(F.split(text, "\n"), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda at: F.get(lines, at)))
+    return F.when(F.size(gone) > 0, F.array_join(left, "\n")).otherwise(text)
+
+
 def _covered(starts: Column, size: int) -> Column:
     """How many places the runs of ``size`` from the sorted ``starts`` cover together."""
     gaps = F.transform(starts, lambda start, k: F.least(F.lit(size), F.coalesce(F.get(starts, k + 1) - start, F.lit(size))))

@@ -102,6 +102,8 @@ def test_common_lines_count_documents_not_rows(spark):
         documents(spark, rows + odd_rows()), most_documents=3, least_left=0.5, most_repeated=1).collect()}
     assert all(found[k].n_common_words == 120 and not found[k].kept for k in range(4))
     assert found[10].n_common_words == 0 and found[10].kept
+    assert all(found[k].removed_lines == [1, 2] and found[k].text == rows[k][1].split("\n")[0] for k in range(4))
+    assert found[10].removed_lines == [] and found[10].text == rows[-1][1] and found[901].text is None
     assert found[901].base_failed and found[905].n_words == 30_000
 
 

@@ -107,4 +107,4 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's verdict by rules on its text and on lines common at its source."""
-    return judge_documents(_table(spark, tables_dir, "documents"))
+    return judge_documents(_table(spark, tables_dir, "documents")).drop("text", "removed_lines")

@@ -79,31 +79,35 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 100, least_left: float = 0.5,
                     least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
-    """Judge each row of ``docs`` (doc_id, text and a ``host`` column) by its words and lines.
+    """Judge each row of ``docs`` (doc_id, text and a ``host`` column) by its words and lines, and clean its text.
 
     A document fails the base rules if it has fewer than ``least_words`` words,
     or if more than ``most_repeated`` of them stand in repeated three-word runs.
-    Of the others, a document is rejected if less than ``least_left`` of its
-    words are left without the lines that more than ``most_documents``
-    documents of its host have. Lines are compared in lower case, without outer
-    blanks and with all digits alike.
-
-    Returns doc_id, the counts of ``text_counts``, n_common_words (words in
-    such lines), base_failed and kept. A null text has no words. Rows without a
-    host form one host; repeated rows get equal results and count as one
-    document; an empty table gives an empty result.
+    From the others, the lines that more than ``most_documents`` documents of
+    their host have are removed, and a document is rejected if less than
+    ``least_left`` of its words are left. Lines are compared in lower case,
+    without outer blanks and with all digits alike.
+
+    Returns doc_id, text (without such lines), removed_lines (their positions,
+    from 0), the counts of ``text_counts`` over the whole text, n_common_words
+    (words in the removed lines), base_failed and kept. A null text has no
+    words. Rows without a host form one host; repeated rows get equal results
+    and count as one document; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.col(host).alias("host"))
     lines = _lines(docs)
     common = (lines.groupBy("line_hash").agg(F.count_distinct(F.coalesce("doc_id", "text_hash")).alias("documents"))
               .where(F.col("documents") > most_documents).select("line_hash"))
     removed = (lines.join(common, "line_hash").select("doc_id", "text_hash", "at", "words").distinct()
-               .groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.sum("words").alias("n_common_words")))
-    counted = docs.select("doc_id", F.xxhash64("text").alias("hash"), text_counts(F.col("text")).alias("counts"))
+               .groupBy(F.col("doc_id").alias("id"), "text_hash")
+               .agg(F.sum("words").alias("n_common_words"), F.sort_array(F.collect_list("at")).alias("gone")))
+    counted = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), text_counts(F.col("text")).alias("counts"))
     joined = counted.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")), "left")
     base_failed = ((F.col("n_words") < least_words)
                    | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     left = F.col("n_words") - F.col("n_common_words")
-    return (joined.select("doc_id", "counts.*", F.coalesce("n_common_words", F.lit(0)).alias("n_common_words"))
+    return (joined.withColumn("removed_lines", F.coalesce("gone", F.expr("cast(array() as array<int>)")))
+            .select("doc_id", without_lines(F.col("text"), F.col("removed_lines")).alias("text"), "removed_lines",
+                    "counts.*", F.coalesce("n_common_words", F.lit(0)).alias("n_common_words"))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))))

@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_repeated_lines
 from tests.llm.texts import EXTRA, documents, odd_rows, prose
 from tickspark.llm.line_dedup import within_edits, without_repeated_lines
 from tickspark.llm.near_duplicates import near_duplicates, without_near_duplicates
-from tickspark.llm.passages import repeated_passages
+from tickspark.llm.passages import paragraphs, repeated_passages
+from tickspark.llm.words import SPACED, split_words
 from pyspark.sql import functions as F
 
 
@@ -108,6 +110,12 @@ def test_shared_passages_are_found(spark):
         assert row.kept_doc_id < row.doc_id and start - 6 <= row.start_word and row.start_word + row.n_words <= start + 66
 
 
+def test_overlapping_paragraphs_keep_their_keys():
+    for seed in range(20):
+        found = paragraphs(split_words(pa.array([prose(seed, 400)], pa.large_string()), SPACED))
+        assert all(found[name].null_count == 0 for name in found)
+
+
 @pytest.mark.parametrize("job", [near_duplicates, without_near_duplicates, without_repeated_lines, repeated_passages])
 def test_empty_table(spark, job):
     assert job(documents(spark, [])).count() == 0

@@ -2,9 +2,8 @@
 
 Repeated passages start anywhere in a line, so paragraphs are not taken from
 line breaks: each begins at the word run with the lowest hash of its
-surroundings, which is the same place wherever the passage stands. MinHash
-bands then bring like paragraphs together, and exact Jaccard similarity
-confirms them.
+surroundings, which is the same place wherever the passage stands. Paragraphs
+that begin with the same run and share a MinHash value are compared together.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 30
 PARAGRAPH_RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SPACING = 20
-#: One value per band finds a pair at a similarity of 0.8 in 96 of 100 cases, and most passages hold several paragraphs.
-BANDS = 2
+#: One MinHash value each.
+BANDS = 3
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,13 +38,27 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _described(found: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
+    """Of each row of runs, as a set: a hash, a parity sketch and the band keys, the hashes joined with ``first``."""
+    found = np.sort(found, axis=1)
+    once = np.ones(found.shape, bool)
+    once[:, 1:] = found[:, 1:] != found[:, :-1]
+    out = {"id": mix(np.where(once, mix(found), np.uint64(0)).sum(axis=1, dtype=np.uint64) + first),
+           "sketch": np.bitwise_xor.reduce(np.where(once, np.uint64(1) << (found & np.uint64(63)), np.uint64(0)), axis=1)}
+    for band in range(BANDS):
+        other = np.uint64(0x9E3779B97F4A7C15 * (band + 1) & 0xFFFFFFFFFFFFFFFF)
+        out[f"key{band}"] = mix(mix(mix(found + other).min(axis=1) + other) + first)
+    return out
+
+
 def paragraphs(words: Words) -> dict[str, pa.Array]:
-    """Each paragraph's text and first word, and of its set of runs a hash, a parity sketch and the band keys.
+    """Each paragraph's text, first word and number of words, and of its runs a hash, a parity sketch and the band keys.
 
-    Paragraphs of a text overlap and so share keys; only the last has the key.
+    Keys hold the run that a paragraph begins with, so those that overlap in a text don't meet.
     """
     runs, bounds = shingles(words, SHINGLE_WORDS)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.diff(bounds)
+    text = np.repeat(np.arange(len(counts)), counts)
     starts = np.zeros(0, np.int64)
     if len(runs) >= max(PARAGRAPH_RUNS, SPACING):
         # A run starts a paragraph if it is the lowest of some stretch of SPACING runs around it.
@@ -55,20 +68,10 @@ def paragraphs(words: Words) -> dict[str, pa.Array]:
         chosen[1:] &= runs[1:] != runs[:-1]
         starts = np.flatnonzero(chosen[:len(runs) - PARAGRAPH_RUNS + 1])
         starts = starts[text[starts] == text[starts + PARAGRAPH_RUNS - 1]]
-    found = np.sort(runs[starts[:, None] + np.arange(PARAGRAPH_RUNS)], axis=1)
-    once = np.ones(found.shape, bool)
-    once[:, 1:] = found[:, 1:] != found[:, :-1]
-    hashes = mix(np.where(once, mix(found), np.uint64(0)).sum(axis=1, dtype=np.uint64))
-    sketches = np.bitwise_xor.reduce(np.where(once, np.uint64(1) << (found & np.uint64(63)), np.uint64(0)), axis=1)
+    parts = _described(runs[starts[:, None] + np.arange(PARAGRAPH_RUNS)], runs[starts])
     out = {"text": pa.array(text[starts]), "start": pa.array(starts - bounds[:-1][text[starts]], pa.int32()),
-           "id": pa.array(hashes.view(np.int64)), "sketch": pa.array(sketches.view(np.int64))}
-    for band in range(BANDS):
-        other = np.uint64(0x9E3779B97F4A7C15 * (band + 1) & 0xFFFFFFFFFFFFFFFF)
-        key = mix(mix(found + other).min(axis=1) + other)
-        again = np.zeros(len(starts), bool)
-        again[:-1] = (key[1:] == key[:-1]) & (text[starts[1:]] == text[starts[:-1]])
-        out[f"key{band}"] = pa.array(key.view(np.int64), mask=again)
-    return out
+           "n_words": pa.array(np.full(len(starts), PARAGRAPH_WORDS), pa.int32())}
+    return out | {name: pa.array(values.view(np.int64)) for name, values in parts.items()}
 
 
 def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,85 +82,133 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"doc": docs} | found)
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of the paragraphs that start at the wanted words."""
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the wanted paragraphs, as hashes, with up to a paragraph's length on either side."""
     for batch in batches:
-        wanted = batch.column(1).to_pylist()
         for row, texts in slices(batch.column(0)):
-            runs, bounds = shingles(split_words(texts, SPACED), SHINGLE_WORDS)
-            asked = [(one["id"], bounds[at] + one["start"]) for at in range(len(texts)) for one in wanted[row + at]]
-            sets = [np.unique(runs[start:start + PARAGRAPH_RUNS]).view(np.int64) for _, start in asked]
-            yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in asked], pa.int64()),
-                                              pa.array(sets, pa.list_(pa.int64()))], ["id", "runs"])
+            words, out = split_words(texts, SPACED), []
+            for at, wanted in enumerate(batch.column(1).slice(row, len(texts)).to_pylist()):
+                own = words.hashes[words.bounds[at]:words.bounds[at + 1]].astype(np.uint32)
+                for one in wanted:
+                    before = min(one["start"], PARAGRAPH_WORDS)
+                    end = one["start"] + one["n_words"] + PARAGRAPH_WORDS
+                    out.append((one["id"], {"before": before, "n_words": one["n_words"],
+                                            "words": own[one["start"] - before:end].tobytes()}))
+            yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in out], pa.int64()), pa.array(
+                [place for _, place in out], pa.struct([("before", pa.int32()), ("n_words", pa.int32()), ("words", pa.binary())]))], ["id", "place"])
+
+
+def _runs(words: np.ndarray) -> list[bytes]:
+    """Runs of SHINGLE_WORDS words, or all words if there are fewer."""
+    held, size = words.tobytes(), 4 * SHINGLE_WORDS
+    return [held[at:at + size] for at in range(0, max(len(held) - size, 0) + 1, 4)]
+
+
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    a, b = set(_runs(a)), set(_runs(b))
+    both = len(a & b)
+    return both / (len(a) + len(b) - both)
+
+
+def _alike(similarity: float) -> callable:
+    """Keep pairs of paragraphs that are alike."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                a, b = np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32)
+                at_a, at_b, size_a, size_b = one["before"], two["before"], one["n_words"], two["n_words"]
+                keep.append(_jaccard(a[at_a:at_a + size_a], b[at_b:at_b + size_b]) >= similarity)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Paragraphs that touch or overlap are one passage."""
+    for batch in batches:
+        for row, texts in slices(batch.column(1)):
+            words, out = split_words(texts, SPACED), []
+            ids = batch.column(0).slice(row, len(texts)).to_pylist()
+            for at, doc_id in enumerate(ids):
+                own, spans = words.hashes[words.bounds[at]:words.bounds[at + 1]].astype(np.uint32), []
+                for one in batch.column(2).slice(row + at, 1).to_pylist()[0]:
+                    start, end = one["start"], one["start"] + one["n_words"]
+                    spans.append((start, end, one["kept_doc_id"]))
+                joined = []
+                for start, end, kept in sorted(spans):
+                    if joined and start <= joined[-1][1]:
+                        first, last, earlier = joined.pop()
+                        start, end, kept = first, max(last, end), min(earlier, kept)
+                    joined.append((start, end, kept))
+                out += [(doc_id, start, end - start, kept) for start, end, kept in joined]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([one[k] for one in out], kind) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
+                ["doc_id", "start_word", "n_words", "kept_doc_id"])
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (doc_id bigint, text) that an earlier document also has.
 
-    Paragraphs of 30 words are alike if their five-word shingles have a Jaccard
-    ``similarity`` at least, and belong together if a chain of like paragraphs
-    connects them. The document with the smallest id keeps its own. Returns one
-    row per passage to remove: doc_id, start_word (from 0), n_words and
-    kept_doc_id; overlapping paragraphs form one passage. Every exact repeat of
-    50 words or more is found, at least in part.
+    Paragraphs of 30 words are alike if their five-word shingles have a
+    Jaccard ``similarity`` at least, and belong together if a chain of like
+    paragraphs connects them. The document
+    with the smallest id keeps its own. Returns one row per passage to remove:
+    doc_id, start_word (from 0), n_words and kept_doc_id, the earliest keeper;
+    matches that overlap form one passage. Every exact repeat of 50 words or
+    more is found, at least in part.
 
     Words are separated by ASCII blanks and compared without regard to ASCII
-    case. Null texts and those of fewer than 30 words have no passages. Rows
-    without an id, and repeats inside one document id, are left alone; other
-    columns are ignored.
+    case. Null texts and those of fewer than 30 words have no passages. Rows without an id, and
+    repeats inside one document id, are left alone; other columns are ignored.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     doc = F.struct("doc_id", "text_hash").alias("doc")
+    keys = [f"key{band}" for band in range(BANDS)]
     filed = saved(docs.select(doc, "text").mapInArrow(_filed, (
-        "doc struct<doc_id: bigint, text_hash: bigint>, start int, id bigint, sketch bigint, " + ", ".join(f"key{band} bigint" for band in range(BANDS)))), "paragraphs")
+        "doc struct<doc_id: bigint, text_hash: bigint>, start int, n_words int, id bigint, sketch bigint, "
+        + ", ".join(f"{key} bigint" for key in keys))), "paragraphs")
     # Copies of a paragraph count as one item from here on, so one that stands everywhere is filed once.
-    keys = [f"key{band}" for band in range(BANDS)]
     distinct = saved(filed.groupBy("id").agg(
-        F.count("*").alias("n"), F.min("sketch").alias("sketch"), *[F.max(key).alias(key) for key in keys],
-        F.min("doc.doc_id").alias("first_doc"), F.max("doc.doc_id").alias("last_doc"),
-        # These three come from one row: any place where the paragraph stands.
-        F.first("doc.doc_id").alias("of_doc"), F.first("doc.text_hash").alias("of_text"), F.first("start").alias("start")), "distinct-paragraphs")
-    buckets = distinct.select("id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+        F.count("*").alias("n"), F.first("n_words").alias("n_words"), F.first("sketch").alias("sketch"),
+        *[F.first(key).alias(key) for key in keys],
+        F.min(F.struct("doc.doc_id", "doc.text_hash", "start")).alias("first"), F.max("doc.doc_id").alias("last_doc")), "distinct-paragraphs")
+    buckets = distinct.select("id", F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+
+    def surroundings(places: DataFrame) -> DataFrame:
+        """The words at and around ``places`` (id, first, n_words)."""
+        wanted = (places.groupBy(F.col("first.doc_id").alias("of_doc"), F.col("first.text_hash").alias("of_text"))
+                  .agg(F.collect_list(F.struct("id", "first.start", "n_words")).alias("wanted")))
+        texts = (docs.join(wanted, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
+                 .select("text", "wanted"))
+        found = texts.mapInArrow(_surroundings, "id bigint, place struct<before: int, n_words: int, words: binary>")
+        return saved(found.dropDuplicates(["id"]), "surroundings")
 
     def describe(ids: DataFrame) -> DataFrame:
-        return distinct.join(ids, "id").select("id", F.col("sketch").alias("about"))
+        return distinct.join(ids, "id").select("id", F.struct("sketch", "n_words").alias("about"))
 
     def may_link(a: Column, b: Column) -> Column:
         # Each run that only one of two paragraphs has changes one bit.
-        return F.bit_count(a.bitwiseXOR(b)) * (1 + similarity) <= 2 * PARAGRAPH_RUNS * (1 - similarity) + 1e-9
+        runs = sum(F.greatest(one.n_words - (SHINGLE_WORDS - 1), F.lit(1)) for one in (a, b))
+        return F.bit_count(a.sketch.bitwiseXOR(b.sketch)) * (1 + similarity) <= runs * (1 - similarity) + 1e-9
 
     def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        places = (distinct.join(ids, "id").groupBy("of_doc", "of_text")
-                  .agg(F.collect_list(F.struct("id", "start")).alias("wanted")))
-        texts = (docs.join(places, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
-                 .select("text", "wanted"))
-        sets = saved(texts.mapInArrow(_shingle_sets, "id bigint, runs array<bigint>").dropDuplicates(["id"]), "paragraph-sets")
-        both = F.size(F.array_intersect("runs_a", "runs_b"))
-        return (pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
-                .where(both >= similarity * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b"))
+        around = surroundings(distinct.join(ids, "id").select("id", "first", "n_words"))
+        return (pairs.join(around.toDF("a", "place_a"), "a").join(around.toDF("b", "place_b"), "b")
+                .select("a", "b", "place_a", "place_b").mapInArrow(_alike(similarity), "a bigint, b bigint"))
 
     groups = linked_groups(buckets, describe, may_link, confirm)
-    alike = saved(distinct.select("id", "n", "first_doc", "last_doc").join(groups, "id", "left")
-                  .select("id", "n", "first_doc", "last_doc", F.coalesce("component", "id").alias("kind")), "paragraph-kinds")
-    kinds = (alike.groupBy("kind").agg(F.min("first_doc").alias("kept_doc_id"), F.max("last_doc").alias("last"))
-             .where("kept_doc_id < last").select("kind", "kept_doc_id"))
-    repeated = saved(alike.join(kinds, "kind").select("id", "n", "kept_doc_id"), "repeated-paragraphs")
-    again = (with_columns_of(filed.select("doc.doc_id", "doc.text_hash", "start", "id"), repeated, "id", "n")
+    alike = saved(distinct.select("id", "n", "n_words", "first", "last_doc").join(groups, "id", "left")
+                  .select("id", "n", "n_words", "first", "last_doc", F.coalesce("component", "id").alias("kind")), "paragraph-kinds")
+    kinds = (alike.groupBy("kind").agg(F.min(F.struct("first", "n_words")).alias("kept"), F.max("last_doc").alias("last"))
+             .where("kept.first.doc_id < last").select(F.col("kind").alias("id"), "kept.first", "kept.n_words"))
+    kinds = saved(kinds, "repeated-kinds")
+    kept = kinds.join(surroundings(kinds), "id").select(F.col("id").alias("kind"), F.col("first.doc_id").alias("kept_doc_id"), "place")
+    repeated = saved(alike.join(kept, "kind").select("id", "n", "kept_doc_id", "place"), "repeated-paragraphs")
+    again = (with_columns_of(filed.select("doc.doc_id", "doc.text_hash", "start", "n_words", "id"), repeated, "id", "n")
              .where("doc_id > kept_doc_id"))
-    # Paragraphs of a document that touch or overlap are one passage, credited to the earliest keeper.
-    spans = again.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "kept_doc_id"))).alias("spans"))
-    joined = F.aggregate("spans", F.expr("cast(array() as array<struct<start: int, end: int, kept: bigint>>)"), _extended)
-    return (spans.select("doc_id", F.explode(joined).alias("passage"))
-            .select("doc_id", F.col("passage.start").alias("start_word"),
-                    (F.col("passage.end") - F.col("passage.start")).alias("n_words"), F.col("passage.kept").alias("kept_doc_id")))
-
-
-def _extended(passages, span):
-    """Add a paragraph to the passages before it."""
-    last = F.try_element_at(passages, F.lit(-1))
-    end = span.start + PARAGRAPH_WORDS
-    fresh = F.struct(span.start.alias("start"), end.alias("end"), span.kept_doc_id.alias("kept"))
-    longer = F.struct(last.start.alias("start"), end.alias("end"), F.least(last.kept, span.kept_doc_id).alias("kept"))
-    return F.when(last.end >= span.start, F.concat(F.slice(passages, 1, F.size(passages) - 1), F.array(longer))).otherwise(
-        F.concat(passages, F.array(fresh)))
+    matches = (again.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
+               .agg(F.collect_list(F.struct("start", "n_words", "kept_doc_id", "place")).alias("matches")))
+    return (docs.join(matches, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))
+            .select("doc_id", "text", "matches")
+            .mapInArrow(_passages, "doc_id bigint, start_word int, n_words int, kept_doc_id bigint").distinct())

@@ -110,6 +110,13 @@ def test_shared_passages_are_found(spark):
         assert row.kept_doc_id < row.doc_id and start - 6 <= row.start_word and row.start_word + row.n_words <= start + 66
 
 
+def test_copies_of_short_texts_are_found(spark):
+    texts = [prose(2000 + size, size) for size in range(1, 50)]
+    rows = [(k + 100 * copy, text) for copy in (0, 1) for k, text in enumerate(texts)]
+    found = sorted(tuple(row) for row in repeated_passages(documents(spark, rows)).collect())
+    assert found == [(k + 100, 0, k + 1, k) for k in range(49)]
+
+
 def test_overlapping_paragraphs_keep_their_keys():
     for seed in range(20):
         found = paragraphs(split_words(pa.array([prose(seed, 400)], pa.large_string()), SPACED))

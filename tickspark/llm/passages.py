@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 PARAGRAPH_WORDS = 30
 PARAGRAPH_RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SPACING = 20
+#: Texts of fewer runs may hold no whole paragraph, and are one themselves.
+SURE_RUNS = PARAGRAPH_RUNS + SPACING - 1
 #: One MinHash value each.
 BANDS = 3
 
@@ -69,9 +71,15 @@ def paragraphs(words: Words) -> dict[str, pa.Array]:
         starts = np.flatnonzero(chosen[:len(runs) - PARAGRAPH_RUNS + 1])
         starts = starts[text[starts] == text[starts + PARAGRAPH_RUNS - 1]]
     parts = _described(runs[starts[:, None] + np.arange(PARAGRAPH_RUNS)], runs[starts])
-    out = {"text": pa.array(text[starts]), "start": pa.array(starts - bounds[:-1][text[starts]], pa.int32()),
-           "n_words": pa.array(np.full(len(starts), PARAGRAPH_WORDS), pa.int32())}
-    return out | {name: pa.array(values.view(np.int64)) for name, values in parts.items()}
+    short = np.flatnonzero((counts > 0) & (counts < SURE_RUNS))
+    # Rows of fewer runs are filled up with their last one, which a set holds once.
+    whole = _described(runs[bounds[:-1][short][:, None] + np.minimum(np.arange(SURE_RUNS), counts[short][:, None] - 1)],
+                       np.zeros(len(short), np.uint64))
+    lengths = np.concatenate([np.full(len(starts), PARAGRAPH_WORDS), np.diff(words.bounds)[short]])
+    out = {"text": pa.array(np.concatenate([text[starts], short])),
+           "start": pa.array(np.concatenate([starts - bounds[:-1][text[starts]], np.zeros(len(short), np.int64)]), pa.int32()),
+           "n_words": pa.array(lengths, pa.int32())}
+    return out | {name: pa.array(np.concatenate([parts[name], whole[name]]).view(np.int64)) for name in parts}
 
 
 def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +159,14 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Paragraphs of 30 words are alike if their five-word shingles have a
     Jaccard ``similarity`` at least, and belong together if a chain of like
-    paragraphs connects them. The document
+    paragraphs connects them; so are whole texts of fewer words. The document
     with the smallest id keeps its own. Returns one row per passage to remove:
     doc_id, start_word (from 0), n_words and kept_doc_id, the earliest keeper;
     matches that overlap form one passage. Every exact repeat of 50 words or
-    more is found, at least in part.
+    more is found, at least in part, and every exact copy of a shorter text.
 
     Words are separated by ASCII blanks and compared without regard to ASCII
-    case. Null texts and those of fewer than 30 words have no passages. Rows without an id, and
+    case. Null and blank texts have no passages. Rows without an id, and
     repeats inside one document id, are left alone; other columns are ignored.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))

@@ -110,6 +110,17 @@ def test_shared_passages_are_found(spark):
         assert row.kept_doc_id < row.doc_id and start - 6 <= row.start_word and row.start_word + row.n_words <= start + 66
 
 
+def test_passages_go_from_end_to_end(spark):
+    passages = [prose(800 + k, 60) for k in range(20)]
+    rows = [(k, f"{prose(k + 1000, 70)} {text} {prose(k + 1100, 70)}") for k, text in enumerate(passages)]
+    again = [(100 + k, f"{prose(k + 1200, 50)} {text} {prose(k + 1300, 50)}") for k, text in enumerate(passages)]
+    found = {row.doc_id: row for row in repeated_passages(documents(spark, rows + again)).collect()}
+    assert found.keys() == {doc_id for doc_id, _ in again}
+    for doc_id, row in found.items():
+        # The words next to a passage may agree by chance.
+        assert row.kept_doc_id == doc_id - 100 and 48 <= row.start_word <= 50 and 110 <= row.start_word + row.n_words <= 112
+
+
 def test_copies_of_short_texts_are_found(spark):
     texts = [prose(2000 + size, size) for size in range(1, 50)]
     rows = [(k + 100 * copy, text) for copy in (0, 1) for k, text in enumerate(texts)]

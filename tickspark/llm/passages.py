@@ -3,7 +3,8 @@
 Repeated passages start anywhere in a line, so paragraphs are not taken from
 line breaks: each begins at the word run with the lowest hash of its
 surroundings, which is the same place wherever the passage stands. Paragraphs
-that begin with the same run and share a MinHash value are compared together.
+that begin with the same run and share a MinHash value are compared together
+with the words around them, and each match is followed to where it ends.
 """
 
 from __future__ import annotations
@@ -112,6 +113,34 @@ def _runs(words: np.ndarray) -> list[bytes]:
     return [held[at:at + size] for at in range(0, max(len(held) - size, 0) + 1, 4)]
 
 
+def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two texts have in common from their beginning."""
+    size = min(len(a), len(b))
+    other = a[:size] != b[:size]
+    return int(other.argmax()) if other.any() else size
+
+
+def _match(a: np.ndarray, at_a: int, size_a: int, b: np.ndarray, at_b: int, size_b: int) -> tuple[int, int, int, int]:
+    """Where the match around two paragraphs begins and ends in either text."""
+    own, other = a[at_a:at_a + size_a], b[at_b:at_b + size_b]
+    first_a = first_b = 0
+    last_a, last_b = size_a, size_b
+    if size_a != size_b or (own != other).any():
+        runs_a, places = _runs(own), {run: at for at, run in enumerate(_runs(other))}
+        common = [at for at, run in enumerate(runs_a) if run in places]
+        if not common:
+            return at_a, at_a + size_a, at_b, at_b + size_b
+        back = {run: at for at, run in reversed(list(enumerate(_runs(other))))}
+        first_a, first_b = common[0], back[runs_a[common[0]]]
+        last_a = min(common[-1] + SHINGLE_WORDS, size_a)
+        last_b = min(places[runs_a[common[-1]]] + SHINGLE_WORDS, size_b)
+    reach = PARAGRAPH_WORDS + max(size_a, size_b)
+    left_a, left_b = at_a + first_a, at_b + first_b
+    left = _agreeing(a[max(left_a - reach, 0):left_a][::-1], b[max(left_b - reach, 0):left_b][::-1])
+    right = _agreeing(a[at_a + last_a:at_a + last_a + reach], b[at_b + last_b:at_b + last_b + reach])
+    return left_a - left, at_a + last_a + right, left_b - left, at_b + last_b + right
+
+
 def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
     a, b = set(_runs(a)), set(_runs(b))
     both = len(a & b)
@@ -132,7 +161,7 @@ def _alike(similarity: float) -> callable:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Paragraphs that touch or overlap are one passage."""
+    """Follow each match with a kept paragraph to its ends; matches that touch or overlap are one passage."""
     for batch in batches:
         for row, texts in slices(batch.column(1)):
             words, out = split_words(texts, SPACED), []
@@ -140,7 +169,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at, doc_id in enumerate(ids):
                 own, spans = words.hashes[words.bounds[at]:words.bounds[at + 1]].astype(np.uint32), []
                 for one in batch.column(2).slice(row + at, 1).to_pylist()[0]:
-                    start, end = one["start"], one["start"] + one["n_words"]
+                    kept = one["place"]
+                    start, end, _, _ = _match(own, one["start"], one["n_words"], np.frombuffer(kept["words"], np.uint32),
+                                              kept["before"], kept["n_words"])
                     spans.append((start, end, one["kept_doc_id"]))
                 joined = []
                 for start, end, kept in sorted(spans):
@@ -163,7 +194,7 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     with the smallest id keeps its own. Returns one row per passage to remove:
     doc_id, start_word (from 0), n_words and kept_doc_id, the earliest keeper;
     matches that overlap form one passage. Every exact repeat of 50 words or
-    more is found, at least in part, and every exact copy of a shorter text.
+    more, and every exact copy of a shorter text, is found from end to end.
 
     Words are separated by ASCII blanks and compared without regard to ASCII
     case. Null and blank texts have no passages. Rows without an id, and

@@ -128,6 +128,14 @@ def test_copies_of_short_texts_are_found(spark):
     assert found == [(k + 100, 0, k + 1, k) for k in range(49)]
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    passages = [prose(3000 + k, 60).split() for k in range(100)]
+    rows = [(k, f"{prose(k + 4000, 70)} {' '.join(words)} {prose(k + 4100, 70)}") for k, words in enumerate(passages)]
+    rows += [(1000 + k, " ".join([prose(k + 4200, 50), *words[:30], "changed", *words[31:], prose(k + 4300, 50)])) for k, words in enumerate(passages)]
+    found = {row.doc_id for row in repeated_passages(documents(spark, rows)).collect()}
+    assert found <= set(range(1000, 1100)) and len(found) >= 95
+
+
 def test_overlapping_paragraphs_keep_their_keys():
     for seed in range(20):
         found = paragraphs(split_words(pa.array([prose(seed, 400)], pa.large_string()), SPACED))

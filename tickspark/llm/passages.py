@@ -27,6 +27,8 @@ PARAGRAPH_RUNS = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
 SPACING = 20
 #: Texts of fewer runs may hold no whole paragraph, and are one themselves.
 SURE_RUNS = PARAGRAPH_RUNS + SPACING - 1
+#: One changed word in its middle leaves a paragraph a similarity of 0.68.
+CANDIDATE_SIMILARITY = 0.65
 #: One MinHash value each.
 BANDS = 3
 
@@ -148,14 +150,19 @@ def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _alike(similarity: float) -> callable:
-    """Keep pairs of paragraphs that are alike."""
+    """Keep pairs of paragraphs that are alike themselves, or as parts of a longer match."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 a, b = np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32)
                 at_a, at_b, size_a, size_b = one["before"], two["before"], one["n_words"], two["n_words"]
-                keep.append(_jaccard(a[at_a:at_a + size_a], b[at_b:at_b + size_b]) >= similarity)
+                alike = _jaccard(a[at_a:at_a + size_a], b[at_b:at_b + size_b]) >= similarity
+                if not alike:
+                    from_a, to_a, from_b, to_b = _match(a, at_a, size_a, b, at_b, size_b)
+                    alike = (min(to_a - from_a, to_b - from_b) >= PARAGRAPH_WORDS
+                             and _jaccard(a[from_a:to_a], b[from_b:to_b]) >= similarity)
+                keep.append(alike)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -188,9 +195,9 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (doc_id bigint, text) that an earlier document also has.
 
-    Paragraphs of 30 words are alike if their five-word shingles have a
+    Passages of 30 words or more are alike if their five-word shingles have a
     Jaccard ``similarity`` at least, and belong together if a chain of like
-    paragraphs connects them; so are whole texts of fewer words. The document
+    passages connects them; so are whole texts of fewer words. The document
     with the smallest id keeps its own. Returns one row per passage to remove:
     doc_id, start_word (from 0), n_words and kept_doc_id, the earliest keeper;
     matches that overlap form one passage. Every exact repeat of 50 words or
@@ -228,7 +235,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def may_link(a: Column, b: Column) -> Column:
         # Each run that only one of two paragraphs has changes one bit.
         runs = sum(F.greatest(one.n_words - (SHINGLE_WORDS - 1), F.lit(1)) for one in (a, b))
-        return F.bit_count(a.sketch.bitwiseXOR(b.sketch)) * (1 + similarity) <= runs * (1 - similarity) + 1e-9
+        least = min(similarity, CANDIDATE_SIMILARITY)
+        return F.bit_count(a.sketch.bitwiseXOR(b.sketch)) * (1 + least) <= runs * (1 - least) + 1e-9
 
     def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

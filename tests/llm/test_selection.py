@@ -46,6 +46,13 @@ def test_benchmark_passages(spark, monkeypatch, block_words):
     assert {row.doc_id for row in without_benchmark(docs, items).collect()} == {2, 5, *range(901, 907)}
 
 
+def test_rows_without_an_id_are_judged_by_their_text(spark):
+    held, clean = f"{prose(1, 20)} {ITEMS[0][1]}", prose(3, 50)
+    docs = documents(spark, [(None, held), (None, clean), (None, None), (1, held), (1, clean), (2, clean)])
+    left = without_benchmark(docs, spark.createDataFrame(ITEMS, "item_id string, text string")).collect()
+    assert sorted((row.doc_id or 0, row.text or "") for row in left) == [(0, ""), (0, clean), (2, clean)]
+
+
 def test_known_words_without_a_passage(spark):
     """Words of the benchmark in another order match nothing."""
     shuffled = " ".join(sorted(ITEMS[0][1].split()))

@@ -175,7 +175,11 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """``docs`` without the documents that hold a passage of ``benchmark``.
 
     A document id that occurs in several rows goes if any of them holds one;
-    rows without an id stay. All columns are kept.
+    rows without an id are judged by their own text. All columns are kept.
     """
-    affected = benchmark_matches(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(affected, "doc_id", "left_anti").select(docs.columns)
+    own_text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    named = docs.select(F.struct("doc_id", own_text.alias("text_hash")).alias("doc_id"), "text")
+    affected = (benchmark_matches(named, benchmark, window).where("n_hit > 0")
+                .select(F.col("doc_id.doc_id").alias("of_affected"), F.col("doc_id.text_hash").alias("affected_text")).distinct())
+    return docs.join(affected, F.col("doc_id").eqNullSafe(F.col("of_affected")) & own_text.eqNullSafe(F.col("affected_text")),
+                     "left_anti").select(docs.columns)

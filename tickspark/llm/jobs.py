@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.llm.alignment import align_tokenizers, link_scores
+from tickspark.llm.audit import audit_filters, failed_filters
 from tickspark.llm.decontaminate import benchmark_matches
 from tickspark.llm.language import identify_language
 from tickspark.llm.line_dedup import without_repeated_lines
 from tickspark.llm.mixing import mix_sources
 from tickspark.llm.near_duplicates import near_duplicates
+from tickspark.llm.packing import pack_documents
 from tickspark.llm.passages import repeated_passages
 from tickspark.llm.quality import score_quality
 from tickspark.llm.rules import judge_documents
@@ -108,3 +111,27 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's verdict by rules on its text and on lines common at its source."""
     return judge_documents(_table(spark, tables_dir, "documents")).drop("text", "removed_lines")
+
+
+def audit_text_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, for every order in which they can be applied."""
+    docs = _table(spark, tables_dir, "documents")
+    known = _table(spark, tables_dir, "labels").where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    failed = failed_filters(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")))
+    return audit_filters(failed.join(known, F.col("doc_id") == F.col("labelled"), "left"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    aligned, runs = align_tokenizers(_table(spark, tables_dir, "documents"))
+    rows = aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+    return rows.drop("groups").join(link_scores(runs), ["block", "at"], "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of at most 1,024 tokens; the ids of each piece are given by their checksum."""
+    return pack_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -131,14 +131,16 @@ class _Aligner:
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer_a: str = BYTE_LEVEL,
-                     tokenizer_b: str = PIECES) -> tuple[DataFrame, DataFrame]:
+                     tokenizer_b: str = PIECES, groups: str = "groups") -> tuple[DataFrame, DataFrame]:
     """Tokenize each text of ``docs`` (doc_id, text) twice and align the tokens: (alignments, runs of links).
 
     Both tokenizers read the text with a space before it; the second adds that
     itself. Where tokens of both sides end at the same byte, a group ends.
     Alignments have a row per document: doc_id, block and at (which name the row),
     n_a and n_b (tokens), n_groups, n_links and groups, written like
-    ``a1,a2|b1;a3|b2,b3``. ``link_scores`` takes both results.
+    ``a1,a2|b1;a3|b2,b3``. These take three times the space of the text; where
+    less will do, such as a digest, give ``groups`` as an SQL expression of them,
+    and only its value is stored. ``link_scores`` takes the runs.
 
     A text that is null or empty, or that a tokenizer doesn't give back byte by
     byte, has no tokens. Repeated rows and null ids are aligned like any others,
@@ -160,7 +162,7 @@ def align_tokenizers(docs: DataFrame, tokenizer_dir: str | None = None, tokenize
 
     table = saved(docs.mapInArrow(align, (
         f"doc_id {doc_id}, block bigint, at bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
-        "part int, n_pairs bigint, run binary")), "alignments")
+        "part int, n_pairs bigint, run binary")).withColumn("groups", F.expr(groups)), "alignments")
     return (table.where("part is null").drop("part", "n_pairs", "run"),
             table.where("part is not null").select("block", "part", "n_pairs", "run"))
 

@@ -124,11 +124,11 @@ def audit_text_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
-    aligned, runs = align_tokenizers(_table(spark, tables_dir, "documents"))
-    rows = aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
-    return rows.drop("groups").join(link_scores(runs), ["block", "at"], "left").select(
+    aligned, runs = align_tokenizers(_table(spark, tables_dir, "documents"),
+                                     groups="if(groups = '', '', sha2(groups, 256))")
+    return aligned.join(link_scores(runs), ["block", "at"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
-        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), F.col("groups").alias("groups_sha256"))
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

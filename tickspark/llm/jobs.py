@@ -26,6 +26,9 @@ from tickspark.llm.urls import judge_urls
 from tickspark.llm.warc import read_archives, write_archives
 from tickspark.session import new_work_path, ship_package
 
+#: Pages of over 16 KB are archived in several records.
+SEGMENT_BYTES = 16 << 10
+
 #: Which sections of which sites to take: host, path prefix, verdict.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -50,7 +53,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "_metadata.file_name", "_metadata.row_index")
     path = new_work_path(spark, "warc")
     write_archives(pages.select(name.alias("record_id"), F.col("url").alias("target_uri"),
-                                F.encode("html", "UTF-8").alias("payload"), F.col("page_id").alias("rank")), path)
+                                F.encode("html", "UTF-8").alias("payload"), F.col("page_id").alias("rank")), path,
+                   segment_bytes=SEGMENT_BYTES)
     number = lambda column: F.expr(f"try_cast(split({column}, ':')[2] as bigint)")
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -2,8 +2,8 @@
 
 A long record is written in segments, each a record of its own, so no single
 record of an archive grows without bound. Payloads travel as HTTP responses in
-chunked transfer framing. Archives are plain Spark text files whose rows are
-records and whose row separator is the blank lines that end a WARC record.
+chunked transfer framing. Archives are gzip files, written and read by Spark as
+text whose rows are records.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tickspark.llm.storage import brief_shuffles
 
+#: The first line of each record; archives are split here. The blank lines before it are no part of the
+#: separator: as its start would repeat, a reader could miss one that two of its buffers share.
 VERSION = b"WARC/1.1\r\n"
-#: What ends one record and begins the next; archives are split here.
-BORDER = b"\r\n\r\n" + VERSION
+END = b"\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
@@ -133,7 +134,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, segment_by
     # Each row of the text files is one record: version line, header, block.
     records = joined.mapInArrow(encode, "record binary").select(F.concat(F.lit(VERSION.decode()), F.col("record").cast("string")).alias("value"))
     with brief_shuffles(pages.sparkSession):
-        records.write.option("lineSep", "\r\n\r\n").option("compression", "snappy").text(path)
+        records.write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -146,7 +147,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for record in batch.column(0).to_pylist():
-            header, _, block = record.removeprefix(VERSION).partition(b"\r\n\r\n")
+            header, _, block = record.partition(END)
             fields = _fields(header)
             size = fields.get("content-length", "")
             size = int(size) if size.isdecimal() else -1
@@ -157,7 +158,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "type": fields.get("warc-type"), "target_uri": fields.get("warc-target-uri"),
                 "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
                 "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                "whole": 0 <= size <= len(block), "block": block[:max(size, 0)]})
+                "whole": 0 <= size <= len(block) and not block[size:].strip(b"\r\n"), "block": block[:max(size, 0)]})
         yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("record_id", pa.string()), ("number", pa.int64()), ("total", pa.int64()), ("type", pa.string()),
             ("target_uri", pa.string()), ("refers_to", pa.string()), ("payload_digest", pa.string()),
@@ -199,12 +200,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Segments of a record meet by their origin, in order of their numbers; only
     records in several segments are shuffled. ``intact`` is false, and the
     payload null, where a segment is missing or short, the total length or the
-    digest does not agree, or the chunk framing is broken. A revisit has no
-    payload of its own, only its digest and length. Archives must not hold the
-    border between two records inside a block, as those of ``write_archives``
-    never do; a record that such a border cuts is reported as not intact.
+    digest does not agree, a block is not as long as stated, or the chunk framing
+    is broken. A revisit has no payload of its own, only its digest and length.
+    Archives must not hold a record's version line inside a block, as those of
+    ``write_archives`` never do; a record that it cuts is reported as not intact.
     """
-    lines = spark.read.option("lineSep", BORDER.decode()).text(path)
+    lines = spark.read.option("lineSep", VERSION.decode()).text(path)
     parts = lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(_parsed, (
         "record_id string, number bigint, total bigint, type string, target_uri string, refers_to string, "
         "payload_digest string, whole boolean, block binary")).where("type in ('response', 'revisit', 'continuation')")

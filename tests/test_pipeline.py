@@ -66,9 +66,8 @@ def test_pipeline_and_cell_stream(spark, scratch):
     assert [r.window_end_time for r in results] == ["093100", "093200"]
 
     cells = os.path.join(scratch, "cells")
-    kd = S.kd_with_id_stream(S.quote_file_stream(spark, src, None))
-    S.to_cell_table(kd, cells, os.path.join(scratch, "ck-cells"),
-                    trigger={"availableNow": True}).awaitTermination()
+    start_kd_pipeline(spark, S.quote_file_stream(spark, src, None), os.path.join(scratch, "cell-work"),
+                      cell_table=cells).await_termination()
     latest = scan_cells(spark, cells).collect()
     assert len(latest) == 2
     assert all(c.value.split(",")[1] == "AAA" and c.row_key.endswith("-AAA") for c in latest)

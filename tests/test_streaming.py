@@ -3,8 +3,10 @@ import os
 import pytest
 
 from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
+from tickspark.plans import jobs
+from tickspark.sources.tables import quote_feed
 from tickspark.streaming import jobs as S
-from tickspark.streaming.gate import gated_stream, start_gate
+from tickspark.streaming.gate import end_input, gated_stream, start_gate
 
 # Made-up ticks for one symbol, one micro-batch per list: a late tick that is
 # accepted, one that is too late, and an invalid price that closes the windows.
@@ -36,6 +38,13 @@ def _run(df, path, name):
     return query
 
 
+def _gated(spark, scratch, source, max_files=None, **options):
+    """Run the lateness gate over a source, and read what it lets through; late ticks go to ``late``."""
+    paths = [os.path.join(scratch, name) for name in ("gated", "late", "log", "ck-gate")]
+    start_gate(S.quote_file_stream(spark, source, max_files), *paths, **options).awaitTermination()
+    return gated_stream(spark, paths[0])
+
+
 @pytest.fixture()
 def late_source(spark, scratch):
     src = os.path.join(scratch, "src")
@@ -45,7 +54,7 @@ def late_source(spark, scratch):
 
 
 def test_flagship_late_data(spark, scratch, late_source):
-    _run(S.kd_tumbling_stream(S.quote_file_stream(spark, late_source, 1)),
+    _run(S.kd_tumbling_stream(_gated(spark, scratch, late_source, 1)),
          os.path.join(scratch, "ck"), "kd_late")
     rows = spark.sql("select * from kd_late order by window_end").collect()
     got = [(r.window_end_time, round(r.k, 6), round(r.d, 6)) for r in rows]
@@ -54,7 +63,7 @@ def test_flagship_late_data(spark, scratch, late_source):
 
 
 def test_window_low_late_data(spark, scratch, late_source):
-    bars = S.stream_bars(S.quote_file_stream(spark, late_source, 1), low_mode="window")
+    bars = S.stream_bars(_gated(spark, scratch, late_source, 1), low_mode="window")
     _run(S.stream_kd(bars), os.path.join(scratch, "ck"), "kd_late_low")
     rows = spark.sql("select * from kd_late_low order by window_end").collect()
     assert [(r.low, r.close, round(r.k, 6), round(r.d, 6)) for r in rows] == [
@@ -62,9 +71,8 @@ def test_window_low_late_data(spark, scratch, late_source):
 
 
 def test_late_side_output(spark, scratch, late_source):
-    _run(S.late_tick_stream(S.quote_file_stream(spark, late_source, 1)),
-         os.path.join(scratch, "ck"), "late_out")
-    [row] = spark.sql("select * from late_out").collect()
+    _gated(spark, scratch, late_source, 1)
+    [row] = spark.read.parquet(os.path.join(scratch, "late")).collect()
     assert row.event_time.strftime("%H%M%S") == "093055"
     assert row.watermark.strftime("%H%M%S") == "093140"
 
@@ -85,7 +93,7 @@ def test_gated_stream_with_restarts_matches_per_record_rule(spark, scratch):
         records = S.quote_file_stream(spark, src, None)
         start_gate(records, gated, late, os.path.join(scratch, "log"),
                     os.path.join(scratch, "ck-gate")).awaitTermination()
-        S.write_batches(S.kd_tumbling_gated(gated_stream(spark, gated)), out,
+        S.write_batches(S.kd_tumbling_stream(gated_stream(spark, gated)), out,
                         os.path.join(scratch, "ck-kd")).awaitTermination()
     rows = spark.read.parquet(out).orderBy("window_end").collect()
     assert [(r.window_end_time, r.symbol) for r in rows] == [("093100", "AAA"),
@@ -125,10 +133,9 @@ def test_clean_tick_stream_drops_copies(spark, scratch):
 def test_late_side_output_in_another_zone(spark, scratch, late_source):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        _run(S.late_tick_stream(S.quote_file_stream(spark, late_source, 1)),
-             os.path.join(scratch, "ck"), "late_tokyo")
-        [row] = spark.sql("select unix_seconds(event_time) AS e, unix_seconds(window_end) AS w, "
-                          "unix_seconds(watermark) AS m from late_tokyo").collect()
+        _gated(spark, scratch, late_source, 1)
+        [row] = spark.read.parquet(os.path.join(scratch, "late")).selectExpr(
+            "unix_seconds(event_time) AS e", "unix_seconds(window_end) AS w", "unix_seconds(watermark) AS m").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row.e, row.w, row.m) == (1515058255, 1515058260, 1515058300)
@@ -142,8 +149,8 @@ def test_sliding_stream_on_broker_time(spark, scratch):
     rows[1] = (rows[1][0], dt.datetime(2018, 1, 4, 9, 10, 0), 0, rows[1][3])
     for row in rows:
         spark.createDataFrame([row], QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    _run(S.kd_sliding_stream(S.quote_file_stream(spark, src, 1)), os.path.join(scratch, "ck"),
-         "sliding_out")
+    _run(S.kd_sliding_stream(_gated(spark, scratch, src, 1, time_col="broker_time")),
+         os.path.join(scratch, "ck"), "sliding_out")
     rows = spark.sql("select * from sliding_out order by window_end").collect()
     # The first tick's broker time is 09:00:01.
     assert [r.window_end.strftime("%H%M%S") for r in rows] == [
@@ -152,6 +159,35 @@ def test_sliding_stream_on_broker_time(spark, scratch):
     assert rows[-1].k > rows[0].k
 
 
+def test_records_delivered_again_are_judged_once(spark, scratch):
+    """Kept, late and rejected ticks come again in later runs, and one that was missing before comes late."""
+    first = [("093000", 10), ("093020", 12), ("093140", 12), ("093055", 99)]
+    rows = quote_rows([quote_line(*tick) for tick in first])
+    later = quote_rows([quote_line("093130", 13), quote_line("093150", 20), quote_line("093700", 1)], start_seq=6)
+    missing = quote_rows([quote_line("093141", 50)], start_seq=5)
+    source, late = os.path.join(scratch, "src"), os.path.join(scratch, "late")
+    for part in (rows, later + rows, missing + rows[:2] + later[:1]):
+        spark.createDataFrame(part, QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        gated = _gated(spark, scratch, source)
+    end_input(spark, os.path.join(scratch, "gated"))
+    assert sorted(row.seq for row in spark.read.parquet(late).collect()) == [4, 5]
+    _run(S.stream_bars(gated), os.path.join(scratch, "ck"), "again_out")
+    bars = spark.sql("select * from again_out order by window_end").collect()
+    assert [(row.n_ticks, row.high) for row in bars] == [(2, 12.0), (3, 20.0), (1, 1.0)]
+
+
+def test_sliding_stream_equals_the_replay(spark, odd_dir, scratch):
+    """Each window judges a late tick on its own, also inside one micro-batch."""
+    source = os.path.join(scratch, "src")
+    quote_feed(spark, odd_dir).write.parquet(source)
+    gated = _gated(spark, scratch, source)
+    end_input(spark, os.path.join(scratch, "gated"))
+    _run(S.stream_bars(gated, slide="10 seconds"), os.path.join(scratch, "ck"), "sliding_bars_out")
+    replay = jobs.stream_sliding_bars(spark, odd_dir)
+    found = spark.table("sliding_bars_out").select(*replay.columns)
+    assert found.count() == replay.count() > 0 and found.exceptAll(replay).take(3) == []
+
+
 def test_console_sink(spark, scratch, capfd):
     src = os.path.join(scratch, "src")
     spark.createDataFrame([("a line",)], "value STRING").write.parquet(src)

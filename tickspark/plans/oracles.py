@@ -535,6 +535,7 @@ def oracle_queries() -> dict[str, str]:
         "broker_watermark": BROKER_WATERMARK_SQL,
         "allowed_lateness": ALLOWED_LATENESS_SQL,
         "late_ticks": LATE_TICKS_SQL,
+        "late_tick_stream": LATE_TICKS_SQL,
         "stream_tumbling_bars": STREAM_TUMBLING_BARS_SQL,
         "stream_kd_state": STREAM_KD_STATE_SQL,
         "checkpoint_resume": CHECKPOINT_RESUME_SQL,

@@ -3,99 +3,148 @@
 Spark moves its event-time watermark between micro-batches, so on its own a
 stream accepts a tick that is late only relative to records of its own
 micro-batch. The rule these jobs follow is per record: a tick meets the greatest
-event time of every parsed record that arrived before it. This module keeps
-that rule in a live stream with two queries:
+time of every parsed record that arrived before it. This module keeps that rule
+in a live stream with two queries:
 
 1. The *gate* (``foreachBatch``) replays the rule inside each micro-batch
-   with the distributed ordered scan, starting from the greatest event time
-   of all earlier micro-batches. That one number is carried in a progress log
-   with one row per micro-batch, so a replayed micro-batch reads and writes
-   the same values. Every parsed record is written on with ``valid`` (clean
-   and not late) to a folder, one partition per micro-batch, rewritten
+   with the distributed ordered scan, starting from the greatest time of all
+   earlier micro-batches. Every parsed record is written on once, with the
+   watermark it met, to a folder with one partition per micro-batch, rewritten
    whole on a replay; late clean ticks also go to a side-output folder.
-2. The *bars* query reads that folder as a stream. All records advance its
-   watermark, only valid ones count in the bars, and a record whose
-   micro-batch was written twice is removed by the per-window deduplication.
-   Its own watermark never passes a record's per-record watermark, so it
-   drops nothing the gate kept, and it closes a window exactly when the
-   per-record rule does.
+2. A *bars* query reads that folder as a stream. All records advance its
+   watermark, and each window counts the clean ones whose own watermark had not
+   passed the window's end plus the lateness. Its own watermark never passes a
+   record's, so it drops nothing that a window accepts, and it closes a window
+   exactly when the per-record rule does.
+
+What the gate remembers between micro-batches is one log row per micro-batch:
+the greatest time, and the last ``seq`` judged of each source partition. A
+record above the last one is new. One at or below it was delivered again, or
+was missing before; only then are the records already written looked up.
+
+When the input has ended, :func:`end_input` leaves a mark behind the last
+record, which closes the windows still open.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass, field
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickspark.functions.scan import running_max_before, seq_bounds
+from tickspark.functions.scan import SeqBounds, running_max_before
 from tickspark.operators.ticks import is_clean, parse_ticks
 
+POSITION = ["kafka_partition", "seq"]
+GATED_COLUMNS = [*POSITION, "symbol", "last_price", "event_time", "clock", "clean", "watermark"]
 GATED_SCHEMA = ("kafka_partition INT, seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
-                 "valid BOOLEAN, batch_id BIGINT")
-LOG_SCHEMA = "batch_id BIGINT, max_time TIMESTAMP"
+                "clock TIMESTAMP, clean BOOLEAN, watermark TIMESTAMP, batch_id BIGINT")
+LOG_SCHEMA = "batch_id BIGINT, max_time TIMESTAMP, last_seq MAP<INT, BIGINT>"
+#: Where the end mark lies among the micro-batches, which count from 0, and its time.
+END_BATCH = -1
+END_TIME = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+
+
+@dataclass
+class Progress:
+    """What all micro-batches up to one have seen: the greatest time, and the last ``seq`` of each partition."""
+
+    max_time: dt.datetime | None = None
+    last_seq: dict[int, int] = field(default_factory=dict)
 
 
-def _previous_max(spark: SparkSession, log_path: str, batch_id: int):
+def _progress_before(spark: SparkSession, log_path: str, batch_id: int) -> Progress:
     if batch_id == 0:
-        return None
+        return Progress()
     # Read the previous micro-batch's own partition: one small folder, however
     # long the stream has run.
     try:
-        rows = (spark.read.schema("max_time TIMESTAMP")
+        rows = (spark.read.schema("max_time TIMESTAMP, last_seq MAP<INT, BIGINT>")
                 .parquet(f"{log_path}/batch_id={batch_id - 1}").collect())
     except AnalysisException as missing:
         raise RuntimeError(f"the progress log {log_path} lacks micro-batch {batch_id - 1}; "
                            "without it late ticks would pass") from missing
-    return rows[0][0] if rows else None
-
-
-def gate_batch(batch: DataFrame, batch_id: int, log_path: str, size: str = "60 seconds",
-                lateness: str = "3 seconds") -> DataFrame:
-    """Parsed records of one micro-batch with ``watermark`` (per record, over
-    this and all earlier micro-batches), ``window_end`` and ``valid``; also
-    records this micro-batch's running maximum in the progress log."""
-    spark = batch.sparkSession
-    parsed = parse_ticks(batch, dedup=False)
-    previous = _previous_max(spark, log_path, batch_id)
-    stats = parsed.agg(F.max("event_time").alias("m")).collect()[0]["m"]
-    running = max([t for t in (previous, stats) if t is not None], default=None)
-    (spark.createDataFrame([(batch_id, running)], LOG_SCHEMA)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(log_path))
-    marked = running_max_before(parsed, "event_time", "_in_batch", seq_bounds(parsed))
-    before = F.lit(previous).cast("timestamp")
-    watermark = F.greatest(F.col("_in_batch"), before)
-    end = F.window("event_time", size).end
-    deadline = end + F.expr(f"INTERVAL {lateness}")
-    kept = watermark.isNull() | (watermark < deadline)
-    return marked.select("*", watermark.alias("watermark"), end.alias("window_end"),
-                         is_clean().alias("clean"), kept.alias("_kept")).withColumn(
-        "valid", F.col("clean") & F.col("_kept")).drop("_in_batch", "_kept")
-
-
-def start_gate(records: DataFrame, gated_path: str, late_path: str, log_path: str,
-                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the gate over a stream of quote records."""
+    return Progress(rows[0].max_time, dict(rows[0].last_seq)) if rows else Progress()
+
+
+def _write_batch(rows: DataFrame, path: str) -> None:
+    """Write rows into their ``batch_id`` partitions, replacing what a replayed micro-batch wrote before."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+
+
+def _first_deliveries(parsed: DataFrame, batch_id: int, low: int, high: int, gated_path: str) -> DataFrame:
+    """The records that no earlier micro-batch has judged; those in doubt have a ``seq`` from ``low`` to ``high``."""
+    judged = (parsed.sparkSession.read.schema(GATED_SCHEMA).parquet(gated_path)
+              .where(F.col("batch_id").between(0, batch_id - 1) & F.col("seq").between(low, high)))
+    return parsed.join(judged.select(*POSITION), POSITION, "left_anti")
+
+
+def gate_batch(parsed: DataFrame, batch_id: int, gated_path: str, log_path: str) -> DataFrame:
+    """Records of one micro-batch that arrive for the first time, with ``watermark``: the greatest ``clock`` of
+    all records before each, in this and earlier micro-batches. Also writes the log row of the micro-batch."""
+    spark = parsed.sparkSession
+    before = _progress_before(spark, log_path, batch_id)
+    # One row per source partition.
+    seen = parsed.groupBy("kafka_partition").agg(
+        F.min("seq").alias("low"), F.max("seq").alias("high"), F.max("clock").alias("latest"),
+        F.count(F.lit(1)).alias("n")).collect()
+    after = Progress(max([time for time in (before.max_time, *(row.latest for row in seen)) if time], default=None),
+                     before.last_seq | {row.kafka_partition: max(row.high, before.last_seq.get(row.kafka_partition, row.high))
+                                        for row in seen})
+    _write_batch(spark.createDataFrame([(batch_id, after.max_time, after.last_seq)], LOG_SCHEMA), log_path)
+
+    doubtful = [row for row in seen if row.low <= before.last_seq.get(row.kafka_partition, row.low - 1)]
+    if doubtful:
+        parsed = _first_deliveries(parsed, batch_id, min(row.low for row in doubtful),
+                                   max(before.last_seq[row.kafka_partition] for row in doubtful), gated_path)
+    bounds = SeqBounds(min((row.low for row in seen), default=0), max((row.high for row in seen), default=0),
+                       sum(row.n for row in seen))
+    marked = running_max_before(parsed, "clock", "_in_batch", bounds)
+    return marked.withColumn("watermark", F.greatest("_in_batch", F.lit(before.max_time).cast("timestamp"))).drop("_in_batch")
+
+
+def start_gate(records: DataFrame, gated_path: str, late_path: str, log_path: str, checkpoint: str,
+               trigger: dict | None = None, size: str = "60 seconds", lateness: str = "3 seconds",
+               time_col: str = "event_time") -> StreamingQuery:
+    """Start the gate over a stream of quote records.
+
+    ``time_col`` is the clock that watermarks and windows follow: the quote's
+    own time, or ``broker_time``. ``size`` and ``lateness`` say which ticks the
+    side output reports as late; the gated records themselves serve windows of
+    any size.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows = gate_batch(batch, batch_id, log_path).withColumn("batch_id",
-                                                                 F.lit(batch_id).cast("long"))
-        rows.persist()
-        (rows.select("kafka_partition", "seq", "symbol", "last_price", "event_time", "valid", "batch_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(gated_path))
-        (rows.filter(F.col("clean") & ~F.col("valid"))
-             .select("seq", "symbol", "event_time", "window_end", "watermark", "batch_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(late_path))
+        parsed = parse_ticks(batch, dedup=False).select(
+            *POSITION, "symbol", "last_price", "event_time", F.col(time_col).alias("clock"), is_clean().alias("clean")).persist()
+        rows = gate_batch(parsed, batch_id, gated_path, log_path).select(
+            *GATED_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id")).persist()
+        _write_batch(rows, gated_path)
+        end = F.window("clock", size).end
+        late = rows.withColumn("window_end", end).where(
+            F.col("clean") & (F.col("watermark") >= F.col("window_end") + F.expr(f"INTERVAL {lateness}")))
+        _write_batch(late.select("seq", "symbol", F.col("clock").alias("event_time"), "window_end", "watermark", "batch_id"),
+                     late_path)
         rows.unpersist()
-        batch.unpersist()
+        parsed.unpersist()
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def end_input(spark: SparkSession, gated_path: str) -> None:
+    """Mark the end of the input: queries over the gated records then close every open window.
+
+    The mark is no record and belongs to no symbol. Records gated after it are
+    late for every window.
+    """
+    mark = spark.createDataFrame([(None, None, None, None, END_TIME, END_TIME, False, None, END_BATCH)], GATED_SCHEMA)
+    _write_batch(mark, gated_path)
 
 
 def gated_stream(spark: SparkSession, gated_path: str) -> DataFrame:

@@ -1,25 +1,21 @@
 """Structured Streaming KD jobs.
 
-Each builder takes a streaming DataFrame of quote records
-(``seq, broker_time, kafka_partition, value`` - from Kafka via
+Builders return a streaming DataFrame; the caller chooses the sink and its
+checkpoint location, which holds the source offsets, open windows and K/D state
+so a restarted query resumes where it stopped. Time bars and their K and D are
+built from gated records (:mod:`tickspark.streaming.gate`), all others from
+quote records (``seq, broker_time, kafka_partition, value`` - from Kafka via
 :func:`tickspark.sources.kafka.read_quote_topic`, or from files via
-:func:`quote_file_stream`) and returns a streaming DataFrame; the caller
-chooses the sink and its checkpoint location, which holds the source
-offsets, open windows and K/D state so a restarted query resumes where it
-stopped.
-
-Lateness: every parsed record advances the event-time watermark, also those
-the session and price tests reject. The tests are therefore applied inside
-the aggregates (rejected ticks count for nothing), never as a filter that
-would hide them from the watermark. Spark advances the watermark between
-micro-batches, so a tick is compared with the greatest event time of the
-earlier micro-batches; ticks that are late only relative to records of their
-own micro-batch are still accepted.
+:func:`quote_file_stream`).
+
+Every parsed record advances the event-time watermark, also those that the
+session and price tests reject. The tests are therefore applied inside the
+aggregates (rejected ticks count for nothing), never as a filter that would
+hide them from the watermark.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,21 +68,24 @@ def _masked(valid: Column, value: Column) -> Column:
     return F.when(valid, value)
 
 
-def masked_bars(rows: DataFrame, size: str = MINUTE, slide: str | None = None,
-                lateness: str = LATENESS, time_col: str = "event_time",
+def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None, lateness: str = LATENESS,
                 low_mode: str = "zero") -> DataFrame:
-    """Final bars from records with a ``valid`` flag: every record advances
-    the watermark, only valid ones count. Emitted once per window, after the
-    lateness has passed."""
-    rows = rows.withWatermark(time_col, lateness)
-    # The window is the only event-time column past this point; the quote
-    # time rides along as plain microseconds.
+    """Final tumbling or sliding bars per symbol, each emitted once its lateness has passed.
+
+    Every gated record advances the watermark. A window counts the clean ones
+    that met a watermark before its end plus ``lateness``; each window judges a
+    record on its own."""
+    rows = gated.withWatermark("clock", lateness)
+    # The window is the only event-time column past this point; other times
+    # ride along as plain microseconds.
     rows = rows.select(
-        *RECORD_POSITION, "symbol", "last_price", "valid",
-        F.unix_micros("event_time").alias("event_us"),
-        F.window(time_col, size, slide or size).alias("window"))
+        *RECORD_POSITION, "symbol", "last_price", "clean",
+        F.unix_micros("event_time").alias("event_us"), F.unix_micros("watermark").alias("watermark_us"),
+        F.window("clock", size, slide or size).alias("window"))
+    # A micro-batch of the gate that was written twice may be read twice.
     rows = rows.dropDuplicates([*RECORD_POSITION, "window"])
-    valid = F.col("valid")
+    deadline = F.unix_micros(F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
+    valid = F.col("clean") & F.coalesce(F.col("watermark_us") < deadline, F.lit(True))
     bars = rows.groupBy("symbol", "window").agg(
         F.count(_masked(valid, F.lit(1))).alias("n_ticks"),
         F.max(_masked(valid, F.col("last_price"))).alias("high"),
@@ -106,16 +105,6 @@ def masked_bars(rows: DataFrame, size: str = MINUTE, slide: str | None = None,
         "n_ticks", "high", low.alias("low"), "close")
 
 
-def stream_bars(records: DataFrame, size: str = MINUTE, slide: str | None = None,
-                lateness: str = LATENESS, time_col: str = "event_time",
-                low_mode: str = "zero") -> DataFrame:
-    """Final bars per symbol straight from quote records, with Spark's
-    between-micro-batch lateness. ``time_col`` is ``event_time`` (the quote's
-    own time) or ``broker_time``."""
-    parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
-    return masked_bars(parsed, size, slide, lateness, time_col, low_mode)
-
-
 def stream_kd(bars: DataFrame) -> DataFrame:
     """K and D per symbol along the final bars, kept in durable state."""
     use_rocksdb_state(bars.sparkSession)
@@ -134,29 +123,20 @@ def kd_lines(bars: DataFrame) -> DataFrame:
                      "first_time", "k", "d", line.alias("line"))
 
 
-def kd_tumbling_stream(records: DataFrame) -> DataFrame:
-    """The flagship from quote records, with between-micro-batch lateness."""
-    return kd_lines(stream_bars(records))
+def kd_tumbling_stream(gated: DataFrame) -> DataFrame:
+    """The flagship: one-minute K and D with their result lines."""
+    return kd_lines(stream_bars(gated))
 
 
-def kd_tumbling_gated(gated: DataFrame) -> DataFrame:
-    """The flagship from the lateness gate's output, with per-record lateness
-    (see :mod:`tickspark.streaming.gate`)."""
-    return kd_lines(masked_bars(gated))
-
-
-def kd_with_id_stream(records: DataFrame) -> DataFrame:
+def kd_with_id_stream(gated: DataFrame) -> DataFrame:
     """Flagship lines prefixed by the row id."""
-    kd = kd_tumbling_stream(records)
     rid = row_id(F.col("symbol"), F.col("window_end"), F.col("first_time"))
-    return kd.select("symbol", "window_end", rid.alias("row_id"), "first_time", "k", "d",
-                     F.concat_ws(",", rid, F.col("line")).alias("line"))
+    return kd_tumbling_stream(gated).withColumn("row_id", rid).withColumn("line", F.concat_ws(",", rid, F.col("line")))
 
 
-def kd_sliding_stream(records: DataFrame) -> DataFrame:
-    """KD every 10 s over 60 s windows on broker time."""
-    bars = stream_bars(records, slide="10 seconds", time_col="broker_time")
-    return stream_kd(bars)
+def kd_sliding_stream(gated: DataFrame) -> DataFrame:
+    """KD every 10 s over 60 s windows, on the clock that the gate follows."""
+    return stream_kd(stream_bars(gated, slide="10 seconds"))
 
 
 def stream_count_bars(records: DataFrame, n: int = 12, low_mode: str = "zero") -> DataFrame:
@@ -179,49 +159,6 @@ def stream_count_bars(records: DataFrame, n: int = 12, low_mode: str = "zero") -
                     number_text(F.col("d"))).alias("line"))
 
 
-LATE_OUTPUT_SCHEMA = ("seq BIGINT, symbol STRING, event_time TIMESTAMP, window_end TIMESTAMP, "
-                      "watermark TIMESTAMP")
-
-
-def _mark_late(size_ms: int, lateness_ms: int):
-    def mark(key, frames, state):
-        watermark_ms = state.getCurrentWatermarkMs()
-        for frame in frames:
-            ticks = frame[frame["valid"]].drop_duplicates("seq")
-            if ticks.empty or watermark_ms <= 0:
-                continue
-            end_ms = (ticks["event_ms"] // size_ms + 1) * size_ms
-            late = ticks[end_ms <= watermark_ms]
-            if late.empty:
-                continue
-            ends = (late["event_ms"] // size_ms + 1) * size_ms
-            yield pd.DataFrame({
-                "seq": late["seq"].to_numpy(), "symbol": late["symbol"].to_numpy(),
-                "event_time": pd.to_datetime(late["event_ms"].to_numpy(), unit="ms", utc=True),
-                "window_end": pd.to_datetime(ends.to_numpy(), unit="ms", utc=True),
-                "watermark": pd.to_datetime([watermark_ms + lateness_ms] * len(late), unit="ms",
-                                            utc=True)})
-    return mark
-
-
-def late_tick_stream(records: DataFrame, size_seconds: int = 60,
-                     lateness_seconds: int = 3) -> DataFrame:
-    """Side output: clean ticks whose window had already closed when they
-    arrived, with the watermark they met (the greatest event time of the
-    earlier micro-batches).
-
-    All parsed records pass through, so rejected ones still advance the
-    watermark; a grouped map with (empty) state sees the watermark of the
-    micro-batch and checks the clean ticks of each symbol.
-    """
-    parsed = parse_ticks(records, dedup=False).withColumn("valid", is_clean())
-    parsed = parsed.withWatermark("event_time", f"{lateness_seconds} seconds").select(
-        "seq", "symbol", "event_time", F.unix_millis("event_time").alias("event_ms"), "valid")
-    return parsed.groupBy("symbol").applyInPandasWithState(
-        _mark_late(size_seconds * 1000, lateness_seconds * 1000), LATE_OUTPUT_SCHEMA,
-        "unused INT", "append", "NoTimeout")
-
-
 def write_batches(stream: DataFrame, path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch into its own ``batch_id`` partition of a Parquet

@@ -1,10 +1,10 @@
-"""The live flagship pipeline: quote records in, KD result lines out.
+"""The live flagship pipeline: quote records in, KD results out.
 
-:func:`start_kd_pipeline` starts the two queries of
-:mod:`tickspark.streaming.gate` - the per-record lateness gate and the
-bars-and-K/D query - under one working folder that holds both checkpoints,
-the gated records, the late-tick side output and the progress log. Restarting
-with the same folder resumes where the last run stopped.
+:func:`start_kd_pipeline` starts the lateness gate and the bars-and-K/D query
+(:mod:`tickspark.streaming.gate`) under one working folder that holds both
+checkpoints, the gated records, the late-tick side output and the progress log.
+Restarting with the same folder resumes where the last run stopped.
+:func:`end_kd_pipeline` closes what is still open once the input has ended.
 """
 
 from __future__ import annotations
@@ -12,13 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickspark.operators.encode import row_id
 from tickspark.sinks.kafka import kafka_records, stream_to_kafka
 from tickspark.streaming import jobs as S
-from tickspark.streaming.gate import gated_stream, start_gate
+from tickspark.streaming.gate import end_input, gated_stream, start_gate
 
 
 @dataclass
@@ -38,27 +36,39 @@ class KDPipeline:
         self.results.stop()
 
 
-def start_kd_pipeline(spark: SparkSession, records: DataFrame, work_dir: str,
-                      kafka_servers: str | None = None, result_topic: str = "kd-results",
-                      with_id: bool = False, trigger: dict | None = None) -> KDPipeline:
+def _start_results(spark: SparkSession, work_dir: str, trigger: dict, kafka_servers: str | None = None,
+                   result_topic: str = "kd-results", with_id: bool = False,
+                   cell_table: str | None = None) -> StreamingQuery:
+    gated, checkpoint = gated_stream(spark, f"{work_dir}/gated"), f"{work_dir}/ck-results"
+    kd = S.kd_with_id_stream(gated) if with_id or cell_table else S.kd_tumbling_stream(gated)
+    if cell_table:
+        return S.to_cell_table(kd, cell_table, checkpoint, trigger=trigger)
+    if kafka_servers:
+        return stream_to_kafka(kafka_records(kd, "line"), kafka_servers, result_topic, checkpoint, trigger)
+    return S.write_batches(kd, f"{work_dir}/results", checkpoint, trigger)
+
+
+def start_kd_pipeline(spark: SparkSession, records: DataFrame, work_dir: str, trigger: dict | None = None,
+                      **output: object) -> KDPipeline:
     """Start the gated flagship over ``records``.
 
-    Results go to ``result_topic`` when ``kafka_servers`` is given, otherwise
-    into ``<work_dir>/results`` (one partition per micro-batch). ``trigger``
+    Results go into ``<work_dir>/results`` (one partition per micro-batch), or
+    as lines to ``result_topic`` of ``kafka_servers``, or as cells into the
+    folder ``cell_table``. ``with_id`` adds each result's row id. ``trigger``
     applies to both queries; the default processes what is available and stops.
     """
     trigger = trigger or {"availableNow": True}
-    gated, late, log = f"{work_dir}/gated", f"{work_dir}/late", f"{work_dir}/log"
-    gate = start_gate(records, gated, late, log, f"{work_dir}/ck-gate", trigger)
+    late = f"{work_dir}/late"
+    gate = start_gate(records, f"{work_dir}/gated", late, f"{work_dir}/log", f"{work_dir}/ck-gate", trigger)
     if trigger.get("availableNow"):
         gate.awaitTermination()
-    kd = S.kd_tumbling_gated(gated_stream(spark, gated))
-    if with_id:
-        rid = row_id(F.col("symbol"), F.col("window_end"), F.col("first_time"))
-        kd = kd.withColumn("row_id", rid).withColumn("line", F.concat_ws(",", rid, F.col("line")))
-    if kafka_servers:
-        results = stream_to_kafka(kafka_records(kd, "line"), kafka_servers, result_topic,
-                                  f"{work_dir}/ck-results", trigger)
-    else:
-        results = S.write_batches(kd, f"{work_dir}/results", f"{work_dir}/ck-results", trigger)
-    return KDPipeline(gate, results, late)
+    return KDPipeline(gate, _start_results(spark, work_dir, trigger, **output), late)
+
+
+def end_kd_pipeline(spark: SparkSession, work_dir: str, **output: object) -> None:
+    """Write the results of all windows still open, after the input of a stopped pipeline has ended.
+
+    ``output`` is as for :func:`start_kd_pipeline`.
+    """
+    end_input(spark, f"{work_dir}/gated")
+    _start_results(spark, work_dir, {"availableNow": True}, **output).awaitTermination()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import quote_line, quotes, ticks_at
+from tickspark.functions.kd import with_kd, with_kd_in_blocks
 from tickspark.functions.scan import seq_bounds
 from tickspark.operators import bars as B
 from tickspark.operators import indicator as I
@@ -85,6 +86,15 @@ def test_count_bars_hot_symbol_across_buckets(spark):
     assert bars.count() == 8
 
 
+def test_blocks_give_the_values_of_the_whole_series(spark):
+    """One long series over many blocks, and a short one, equal the sequential pass bit by bit."""
+    bars = spark.range(1, 5001).selectExpr("'HOT' as symbol", "id as bar_no", "pmod(xxhash64(id), 10001) / 100 as rsv").union(
+        spark.range(1, 8).selectExpr("'A'", "id", "id * 1.5D"))
+    whole = with_kd(bars, ["symbol"], "bar_no")
+    blocks = with_kd_in_blocks(bars, ["symbol"], "bar_no", block=400)
+    assert blocks.count() == 5007 and blocks.exceptAll(whole).take(3) == []
+
+
 def test_sliding_tick_steps_six_times(spark):
     ticks = T.clean_ticks(ticks_at(spark, [("093000", 10)]))
     kd = I.kd_table(ticks, slide=B.SLIDE).orderBy("window_end").collect()

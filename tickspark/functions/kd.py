@@ -76,3 +76,28 @@ def with_kd(df: DataFrame, partition_cols: list[str], order_col: str, rsv_col: s
             yield frame.assign(k=ks, d=ds)
 
     return ordered.mapInPandas(fold, schema)
+
+
+# After this many steps nothing is left of the values that K and D began with:
+# two thirds to the power of 300 is below 1e-52, and equal inputs have long
+# since rounded to equal values.
+WARM_UP = 300
+BLOCK = 100_000
+
+
+def with_kd_in_blocks(df: DataFrame, partition_cols: list[str], position_col: str, rsv_col: str = "rsv",
+                      block: int = BLOCK) -> DataFrame:
+    """As :func:`with_kd`, for long series whose rows are numbered 1, 2, ... by ``position_col``.
+
+    A series is cut into blocks of ``block`` rows that separate tasks can take.
+    The last ``WARM_UP`` rows before a block are folded ahead of it, once more,
+    so that K and D enter it with the values they have in the whole series.
+    """
+    if block < WARM_UP:
+        raise ValueError(f"a block takes at least {WARM_UP} rows")
+    at = F.col(position_col) - 1
+    own = F.floor(at / block).cast("long")
+    ends = at % block >= block - WARM_UP
+    rows = df.withColumn("_block", F.explode(F.when(ends, F.array(own, own + 1)).otherwise(F.array(own))))
+    folded = with_kd(rows, [*partition_cols, "_block"], position_col, rsv_col)
+    return folded.where(F.col("_block") == own).drop("_block")

@@ -4,10 +4,13 @@ A running value along ``seq`` - the greatest event time seen so far, or a
 tick's position within its symbol - is computed in two levels:
 
 1. ``seq`` is cut into equal-width ranges (buckets). Rows are shuffled once by
-   bucket (plus any key), deduplicated on ``seq`` in the same stage, and scanned
-   with a window inside each bucket.
-2. One summary row per bucket (and key) is scanned in bucket order and joined
-   back as the starting value of each bucket.
+   bucket (plus any key), deduplicated on ``seq`` in the same stage, scanned
+   with a window inside each bucket, and written once.
+2. One summary row per bucket (and key), read from that copy, is scanned in
+   bucket order and joined back as the starting value of each bucket.
+
+So the source is read, parsed and shuffled once. The copy lies in the shared
+folder, where it outlives a lost executor.
 
 No task ever sees more than one bucket of one key, so a symbol holding a third
 of all rows is spread over as many tasks as it has buckets. The bucket width
@@ -17,11 +20,14 @@ of the source table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickspark.session import new_work_path
+
 # Aim for about this many rows in one bucket; the bucket count is capped so the
 # per-bucket summary table stays small enough to broadcast, and has a floor so
 # a small feed still spreads over every task.
@@ -81,16 +87,26 @@ def dedup_in_buckets(df: DataFrame, keys: list[str], bounds: SeqBounds,
     return with_bucket.repartition(*keys, "_bucket").distinct()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as read back from a fresh folder of the shared storage."""
+    path = new_work_path(rows.sparkSession, "ordered-scan")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def running_max_before(df: DataFrame, value_col: str, out_col: str, bounds: SeqBounds,
-                       order_col: str = "seq",
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                       order_col: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET,
+                       hold: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """Add ``out_col`` = greatest ``value_col`` over all rows with a smaller
     ``order_col`` (null for the first row). Repeated ``order_col`` count once.
+
+    ``hold`` keeps the scanned rows for their two uses; for small or cached
+    input it may return them as they are.
     """
     rows = dedup_in_buckets(df, [], bounds, order_col, rows_per_bucket)
     inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_within", F.max(value_col).over(inside))
+    rows = hold(rows.withColumn("_within", F.max(value_col).over(inside)))
 
     # One row per bucket: its greatest value, then the greatest of all earlier buckets.
     # The table has at most MAX_BUCKETS rows, so broadcasting it is bounded.
@@ -103,14 +119,14 @@ def running_max_before(df: DataFrame, value_col: str, out_col: str, bounds: SeqB
 
 
 def rank_within(df: DataFrame, keys: list[str], out_col: str, bounds: SeqBounds,
-                order_col: str = "seq",
-                rows_per_bucket: int = KEYED_ROWS_PER_BUCKET) -> DataFrame:
+                order_col: str = "seq", rows_per_bucket: int = KEYED_ROWS_PER_BUCKET,
+                hold: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     """Add ``out_col`` = 1-based position of each row within ``keys`` by
     ``order_col``. Repeated ``order_col`` count once and keep one row.
     """
     rows = dedup_in_buckets(df, keys, bounds, order_col, rows_per_bucket)
     local = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    rows = rows.withColumn("_local", F.row_number().over(local))
+    rows = hold(rows.withColumn("_local", F.row_number().over(local)))
 
     # Rows per key and bucket, and how many of the key's rows lie in earlier buckets.
     counts = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))

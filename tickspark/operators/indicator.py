@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions.kd import bar_low, rsv, stateless_kd, with_kd
+from tickspark.functions.kd import bar_low, rsv, stateless_kd, with_kd, with_kd_in_blocks
 from tickspark.functions.scan import SeqBounds
 from tickspark.functions.time import utc_date_text
 from tickspark.operators.bars import COUNT_SIZE, MINUTE, count_bars, time_bars
@@ -37,9 +37,11 @@ def kd_table(ticks: DataFrame, size: str = MINUTE, slide: str | None = None,
 
 def kd_count_table(ticks: DataFrame, n: int = COUNT_SIZE, low_mode: str = "zero",
                    bounds: SeqBounds | None = None) -> DataFrame:
-    """KD per run of ``n`` ticks, smoothed along ``bar_no``."""
+    """KD per run of ``n`` ticks, smoothed along ``bar_no``.
+
+    A busy symbol has any number of such bars, so they are smoothed in blocks."""
     bars = count_bars(ticks, n, low_mode, bounds)
-    return kd_smooth(bar_rsv(bars), order_col="bar_no")
+    return with_kd_in_blocks(bar_rsv(bars), ["symbol"], "bar_no")
 
 
 def _midpoint() -> Column:

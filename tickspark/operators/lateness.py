@@ -30,23 +30,23 @@ REPLAY_COLUMNS = ("seq", "symbol", "event_time", "broker_time", "trade_date", "t
                   "last_price", "clean")
 
 
-def with_watermark_column(raw: DataFrame, bounds: SeqBounds,
-                          time_col: str = "event_time") -> DataFrame:
-    """Parsed records (one per ``seq``) with ``clean`` and ``watermark``: the
+def with_watermark_column(raw: DataFrame, bounds: SeqBounds, time_col: str = "event_time",
+                          columns: tuple[str, ...] = REPLAY_COLUMNS) -> DataFrame:
+    """``columns`` of the parsed records (one per ``seq``) with ``watermark``: the
     greatest ``time_col`` of earlier parsed records, null for the first."""
     accepted = parse_ticks(raw, dedup=False).withColumn("clean", is_clean())
-    return running_max_before(accepted.select(*REPLAY_COLUMNS), time_col, "watermark", bounds)
+    return running_max_before(accepted.select(*columns), time_col, "watermark", bounds)
 
 
 def payload_watermark(raw: DataFrame, bounds: SeqBounds) -> DataFrame:
     """Event time from the quote line and the watermark each record meets."""
-    return with_watermark_column(raw, bounds).select("seq", "event_time", "watermark")
+    return with_watermark_column(raw, bounds, columns=("seq", "event_time"))
 
 
 def broker_watermark(raw: DataFrame, bounds: SeqBounds) -> DataFrame:
     """Event time from the broker stamp and the watermark each record meets;
     date and time still come from the quote line."""
-    rows = with_watermark_column(raw, bounds, "broker_time")
+    rows = with_watermark_column(raw, bounds, "broker_time", ("seq", "broker_time", "trade_date", "trade_time"))
     return rows.select("seq", F.col("broker_time").alias("event_time"), "watermark",
                        "trade_date", "trade_time")
 

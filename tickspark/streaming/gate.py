@@ -104,7 +104,8 @@ def gate_batch(parsed: DataFrame, batch_id: int, gated_path: str, log_path: str)
                                    max(before.last_seq[row.kafka_partition] for row in doubtful), gated_path)
     bounds = SeqBounds(min((row.low for row in seen), default=0), max((row.high for row in seen), default=0),
                        sum(row.n for row in seen))
-    marked = running_max_before(parsed, "clock", "_in_batch", bounds)
+    # The micro-batch is cached already, so the scan need not write it.
+    marked = running_max_before(parsed, "clock", "_in_batch", bounds, hold=lambda rows: rows)
     return marked.withColumn("watermark", F.greatest("_in_batch", F.lit(before.max_time).cast("timestamp"))).drop("_in_batch")
 
 

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
 from tickspark.plans import jobs
@@ -45,6 +46,10 @@ def _gated(spark, scratch, source, max_files=None, **options):
     return gated_stream(spark, paths[0])
 
 
+def _end(spark, scratch, **options):
+    end_input(spark, *(os.path.join(scratch, name) for name in ("gated", "late", "log")), **options)
+
+
 @pytest.fixture()
 def late_source(spark, scratch):
     src = os.path.join(scratch, "src")
@@ -169,7 +174,7 @@ def test_records_delivered_again_are_judged_once(spark, scratch):
     for part in (rows, later + rows, missing + rows[:2] + later[:1]):
         spark.createDataFrame(part, QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         gated = _gated(spark, scratch, source)
-    end_input(spark, os.path.join(scratch, "gated"))
+    _end(spark, scratch)
     assert sorted(row.seq for row in spark.read.parquet(late).collect()) == [4, 5]
     _run(S.stream_bars(gated), os.path.join(scratch, "ck"), "again_out")
     bars = spark.sql("select * from again_out order by window_end").collect()
@@ -181,13 +186,30 @@ def test_sliding_stream_equals_the_replay(spark, odd_dir, scratch):
     source = os.path.join(scratch, "src")
     quote_feed(spark, odd_dir).write.parquet(source)
     gated = _gated(spark, scratch, source)
-    end_input(spark, os.path.join(scratch, "gated"))
+    _end(spark, scratch)
     _run(S.stream_bars(gated, slide="10 seconds"), os.path.join(scratch, "ck"), "sliding_bars_out")
     replay = jobs.stream_sliding_bars(spark, odd_dir)
     found = spark.table("sliding_bars_out").select(*replay.columns)
     assert found.count() == replay.count() > 0 and found.exceptAll(replay).take(3) == []
 
 
+def test_a_partition_an_hour_behind_changes_nothing(spark, odd_dir, scratch):
+    """Sliding K and D on broker time, with a hot partition delivered an hour after the others."""
+    feed, source = quote_feed(spark, odd_dir), os.path.join(scratch, "src")
+    hot = feed.groupBy("kafka_partition").count().orderBy("count", ascending=False).first()[0]
+    rule = {"time_col": "broker_time", "longest_wait": 7 * 86400.0}
+    delivered = F.unix_seconds("broker_time") + F.when(F.col("kafka_partition") == hot, 3600).otherwise(0)
+    first, cut, last = feed.select(F.percentile(delivered, F.array(F.lit(0.0), F.lit(0.5), F.lit(1.0)))).first()[0]
+    for low, high in ((first, cut), (cut, last + 1)):
+        feed.where((delivered >= low) & (delivered < high)).write.mode("append").parquet(source)
+        gated = _gated(spark, scratch, source, **rule)
+    _end(spark, scratch, **rule)
+    _run(S.kd_sliding_stream(gated), os.path.join(scratch, "ck"), "hour_behind_out")
+    replay = jobs.kd_sliding_job(spark, odd_dir)
+    found = spark.table("hour_behind_out").select(*replay.columns)
+    assert found.count() == replay.count() > 0 and found.exceptAll(replay).take(3) == []
+
+
 def test_console_sink(spark, scratch, capfd):
     src = os.path.join(scratch, "src")
     spark.createDataFrame([("a line",)], "value STRING").write.parquet(src)

@@ -96,15 +96,17 @@ def written(rows: DataFrame) -> DataFrame:
 
 def running_max_before(df: DataFrame, value_col: str, out_col: str, bounds: SeqBounds,
                        order_col: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET,
-                       hold: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
+                       hold: Callable[[DataFrame], DataFrame] = written,
+                       ties: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out_col`` = greatest ``value_col`` over all rows with a smaller
     ``order_col`` (null for the first row). Repeated ``order_col`` count once.
 
     ``hold`` keeps the scanned rows for their two uses; for small or cached
-    input it may return them as they are.
+    input it may return them as they are. ``ties`` orders rows that are equal in
+    ``order_col``.
     """
     rows = dedup_in_buckets(df, [], bounds, order_col, rows_per_bucket)
-    inside = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(
+    inside = Window.partitionBy("_bucket").orderBy(order_col, *ties).rowsBetween(
         Window.unboundedPreceding, -1)
     rows = hold(rows.withColumn("_within", F.max(value_col).over(inside)))
 

@@ -70,5 +70,5 @@ def end_kd_pipeline(spark: SparkSession, work_dir: str, **output: object) -> Non
 
     ``output`` is as for :func:`start_kd_pipeline`.
     """
-    end_input(spark, f"{work_dir}/gated")
+    end_input(spark, f"{work_dir}/gated", f"{work_dir}/late", f"{work_dir}/log")
     _start_results(spark, work_dir, {"availableNow": True}, **output).awaitTermination()

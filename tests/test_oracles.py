@@ -14,7 +14,7 @@ JOBS = {
         "symbol_filter", "dedup_redelivered", "time_bars", "count_bars", "window_count",
         "window_snapshot", "window_min", "count_window_max", "global_sliding_sum",
         "sliding_bars", "bar_rsv", "kd_smooth", "kd_tumbling_batch", "kd_tumbling_window_low",
-        "kd_sliding_batch", "kd_mid_time", "kd_mid_count", "result_row_id",
+        "kd_sliding_batch", "kd_alert_job", "quote_book_job", "kd_mid_time", "kd_mid_count", "result_row_id",
         "salted_row_key")},
     **{name: getattr(jobs, name) for name in (
         "payload_watermark", "broker_watermark", "allowed_lateness", "late_ticks",

@@ -233,6 +233,23 @@ rated AS (SELECT *, {_rsv('close', 'high', 'min_price')} AS rsv FROM bars),
 {_kd('rated', 'window_end')}
 SELECT symbol, window_end, high, min_price AS low, close, rsv, k, d FROM smoothed"""
 
+# Bars of one zone that follow each other keep their distance between two numberings.
+KD_ALERT_JOB_SQL = f"""WITH RECURSIVE {_PARSED}, {_TIME_BARS},
+rated AS (SELECT *, {_rsv('close', 'high', 'min_price')} AS rsv FROM bars),
+{_kd('rated', 'window_end')},
+zoned AS (
+  SELECT symbol, window_end, k, CASE WHEN k > 80 THEN 'high' WHEN k < 20 THEN 'low' ELSE 'none' END AS zone,
+         row_number() OVER (PARTITION BY symbol ORDER BY window_end) AS place
+  FROM smoothed),
+stretches AS (
+  SELECT *, place - row_number() OVER (PARTITION BY symbol, zone ORDER BY window_end) AS stretch FROM zoned),
+alerts AS (
+  SELECT symbol, zone, min(window_end) AS started, max(window_end) AS last_seen, max(place) AS last_place,
+         count(*) AS n_bars, CASE WHEN zone = 'high' THEN max(k) ELSE min(k) END AS extreme_k
+  FROM stretches WHERE zone <> 'none' GROUP BY symbol, zone, stretch)
+SELECT a.symbol, started, a.zone, last_seen, z.window_end AS ended, n_bars, extreme_k
+FROM alerts a LEFT JOIN zoned z ON z.symbol = a.symbol AND z.place = a.last_place + 1"""
+
 KD_SLIDING_BATCH_SQL = f"""WITH RECURSIVE {_PARSED}, {_SLIDING},
 bars AS (
   SELECT symbol, to_timestamp(s + 60) AS window_end, max(last_price) AS high,
@@ -433,6 +450,15 @@ SELECT symbol, {_start('t', 60)} AS window_start, count(*) AS n, max(last) AS hi
        min(last) AS low, arg_max(last, (epoch_us(broker_time), msg_id, rec_no)) AS close
 FROM timed WHERE t IS NOT NULL GROUP BY ALL"""
 
+QUOTE_BOOK_JOB_SQL = f"""WITH {_PARSED}, {_DEPTH},
+matched AS (
+  SELECT c.seq, r.msg_id, r.rec_no, r.broker_time AS book_time, r.bidprice1, r.bidvolume1, r.askprice1, r.askvol1,
+         row_number() OVER (PARTITION BY c.seq ORDER BY r.broker_time DESC, r.msg_id DESC, r.rec_no DESC) AS age
+  FROM clean c JOIN records r ON trim(r.symbol, ' ') = trim(c.symbol, ' ') AND r.broker_time <= c.broker_time)
+SELECT c.seq, c.symbol, c.last_price, c.bid1, c.ask1, m.msg_id, m.rec_no, m.book_time, m.bidprice1, m.bidvolume1,
+       m.askprice1, m.askvol1
+FROM clean c LEFT JOIN matched m ON m.seq = c.seq AND m.age = 1"""
+
 # --- words and text --------------------------------------------------------------
 
 GROUPED_SUM_SQL = "SELECT word, sum(frequency)::BIGINT AS frequency FROM word_counts GROUP BY word"
@@ -525,6 +551,8 @@ def oracle_queries() -> dict[str, str]:
         "kd_smooth": KD_SMOOTH_SQL,
         "kd_tumbling_batch": KD_TUMBLING_BATCH_SQL,
         "kd_tumbling_window_low": KD_TUMBLING_WINDOW_LOW_SQL,
+        "kd_alert_job": KD_ALERT_JOB_SQL,
+        "quote_book_job": QUOTE_BOOK_JOB_SQL,
         "kd_sliding_batch": KD_SLIDING_BATCH_SQL,
         "kd_mid_time": KD_MID_TIME_SQL,
         "kd_mid_count": KD_MID_COUNT_SQL,

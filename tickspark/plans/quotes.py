@@ -7,13 +7,18 @@ folder and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickspark.functions.scan import seq_bounds
 from tickspark.operators import bars as B
 from tickspark.operators import indicator as I
 from tickspark.operators import ticks as T
+from tickspark.operators.book import with_book
+from tickspark.operators.depth import depth_records
 from tickspark.operators.encode import encode_results as render_results
 from tickspark.operators.encode import with_row_id, with_salted_key
-from tickspark.sources.tables import quote_bounds, quote_feed
+from tickspark.operators.signals import kd_alerts
+from tickspark.sources.tables import depth_feed, quote_bounds, quote_feed
 
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "trade_date", "first_time", "n_ticks",
                "high", "low", "close"]
@@ -138,6 +143,20 @@ def kd_tumbling_window_low(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "window_end", "high", "low", "close", "rsv", "k", "d")
 
 
+def kd_alert_job(spark: SparkSession, tables_dir: str, upper: float = 80.0, lower: float = 20.0) -> DataFrame:
+    """Stretches in which a symbol's textbook one-minute K stays overbought or oversold."""
+    return kd_alerts(kd_tumbling_window_low(spark, tables_dir), upper, lower)
+
+
+def quote_book_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean tick beside the newest market depth of its symbol that had arrived by then."""
+    columns = ("seq", "symbol", "last_price", "bid1", "ask1", "broker_time")
+    feed = quote_feed(spark, tables_dir)
+    bounds = seq_bounds(feed.select(F.unix_micros("broker_time").alias("seq")))
+    return with_book(_clean(spark, tables_dir, columns=columns), depth_records(depth_feed(spark, tables_dir)),
+                     bounds).drop("broker_time")
+
+
 def kd_sliding_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KD over 60 s windows stepped every 10 s; each window is one step."""
     ticks = _clean(spark, tables_dir, dedup=False, columns=T.BAR_INPUT)

@@ -6,6 +6,7 @@ from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
 from tickspark.plans import quotes as Q
 from tickspark.sinks.cells import scan_cells
 from tickspark.streaming import jobs as S
+from tickspark.streaming.gate import end_input, gated_stream, start_gate
 from tickspark.streaming.pipeline import start_kd_pipeline
 
 
@@ -88,7 +89,11 @@ def test_stream_count_bars_equal_batch(spark, odd_dir, scratch):
         lo = bounds.lo + run * width
         feed.filter((F.col("seq") >= lo) & (F.col("seq") < lo + width)).write.mode(
             "append").parquet(src)
-        S.write_batches(S.stream_count_bars(S.quote_file_stream(spark, src, None)), out,
+        paths = [os.path.join(scratch, name) for name in ("gated", "late", "log")]
+        start_gate(S.quote_file_stream(spark, src, None), *paths, os.path.join(scratch, "ck-gate")).awaitTermination()
+        if run == 2:
+            end_input(spark, *paths)
+        S.write_batches(S.stream_count_bars(gated_stream(spark, paths[0])), out,
                         os.path.join(scratch, "ck")).awaitTermination()
     cols = ["symbol", "bar_no", "first_date", "first_time", "high", "close", "rsv", "k", "d",
             "line"]

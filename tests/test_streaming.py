@@ -117,7 +117,7 @@ def test_count_bars_keep_partial_runs_across_restarts(spark, scratch):
                [(f"0930{i:02d}", p) for i, p in enumerate(prices[20:], start=20)]]
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     for _ in _stage(spark, src, batches):
-        S.write_batches(S.stream_count_bars(S.quote_file_stream(spark, src, None)), out,
+        S.write_batches(S.stream_count_bars(_gated(spark, scratch, src)), out,
                         os.path.join(scratch, "ck")).awaitTermination()
     rows = spark.read.parquet(out).orderBy("bar_no").collect()
     assert [(r.bar_no, r.first_time, r.high, r.close) for r in rows] == [
@@ -125,6 +125,21 @@ def test_count_bars_keep_partial_runs_across_restarts(spark, scratch):
     assert [round(r.k, 6) for r in rows] == [66.666667, 77.777778]
 
 
+def test_equal_offsets_in_two_partitions_lose_no_tick(spark, scratch):
+    """Made-up ticks of one symbol that alternate between two partitions, each counting its own offsets."""
+    lines = [quote_line(f"0930{second:02d}", second + 1) for second in range(24)]
+    rows = [(seq // 2, at, seq % 2, value) for seq, (_, at, _, value) in enumerate(quote_rows(lines))]
+    source, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    for part in (rows[:9], rows[5:]):
+        spark.createDataFrame(part, QUOTE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        gated = _gated(spark, scratch, source)
+        S.write_batches(S.stream_count_bars(gated), out, os.path.join(scratch, "ck")).awaitTermination()
+    _end(spark, scratch)
+    S.write_batches(S.stream_count_bars(gated), out, os.path.join(scratch, "ck")).awaitTermination()
+    bars = spark.read.parquet(out).orderBy("bar_no").collect()
+    assert [(row.bar_no, row.high, row.close) for row in bars] == [(1, 12.0, 12.0), (2, 24.0, 24.0)]
+
+
 def test_clean_tick_stream_drops_copies(spark, scratch):
     src = os.path.join(scratch, "src")
     rows = quote_rows([quote_line("093000", 10.0), "junk", quote_line("093001", 11.0)])

@@ -45,8 +45,9 @@ from tickspark.functions.scan import SeqBounds, running_max_before
 from tickspark.operators.ticks import is_clean, parse_ticks
 
 POSITION = ["kafka_partition", "seq"]
-GATED_COLUMNS = [*POSITION, "symbol", "last_price", "event_time", "clock", "clean", "watermark"]
-GATED_SCHEMA = ("kafka_partition INT, seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
+GATED_COLUMNS = ["arrived", *POSITION, "symbol", "last_price", "event_time", "clock", "clean", "watermark"]
+#: ``arrived`` is the broker time in microseconds; it orders records together with their position.
+GATED_SCHEMA = ("arrived BIGINT, kafka_partition INT, seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
                 "clock TIMESTAMP, clean BOOLEAN, watermark TIMESTAMP, batch_id BIGINT")
 HELD_SCHEMA = ("kafka_partition INT, seq BIGINT, symbol STRING, last_price DOUBLE, event_time TIMESTAMP, "
                "clock TIMESTAMP, clean BOOLEAN, arrived BIGINT")
@@ -175,7 +176,7 @@ class Gate:
         held = self._held(spark, last).persist()
         self._judge(held, last + 1, self._progress(spark, last))
         held.unpersist()
-        mark = spark.createDataFrame([(None, None, None, None, END_TIME, END_TIME, False, None, END_BATCH)], GATED_SCHEMA)
+        mark = spark.createDataFrame([(None, None, None, None, None, END_TIME, END_TIME, False, None, END_BATCH)], GATED_SCHEMA)
         _write_batch(mark, self.gated_path)
 
 

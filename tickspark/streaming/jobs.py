@@ -2,7 +2,7 @@
 
 Builders return a streaming DataFrame; the caller chooses the sink and its
 checkpoint location, which holds the source offsets, open windows and K/D state
-so a restarted query resumes where it stopped. Time bars and their K and D are
+so a restarted query resumes where it stopped. Bars and their K and D are
 built from gated records (:mod:`tickspark.streaming.gate`), all others from
 quote records (``seq, broker_time, kafka_partition, value`` - from Kafka via
 :func:`tickspark.sources.kafka.read_quote_topic`, or from files via
@@ -79,21 +79,20 @@ def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None,
     # The window is the only event-time column past this point; other times
     # ride along as plain microseconds.
     rows = rows.select(
-        *RECORD_POSITION, "symbol", "last_price", "clean",
+        "arrived", *RECORD_POSITION, "symbol", "last_price", "clean",
         F.unix_micros("event_time").alias("event_us"), F.unix_micros("watermark").alias("watermark_us"),
         F.window("clock", size, slide or size).alias("window"))
     # A micro-batch of the gate that was written twice may be read twice.
     rows = rows.dropDuplicates([*RECORD_POSITION, "window"])
     deadline = F.unix_micros(F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
     valid = F.col("clean") & F.coalesce(F.col("watermark_us") < deadline, F.lit(True))
+    arrival = _masked(valid, F.struct("arrived", *RECORD_POSITION))
     bars = rows.groupBy("symbol", "window").agg(
         F.count(_masked(valid, F.lit(1))).alias("n_ticks"),
         F.max(_masked(valid, F.col("last_price"))).alias("high"),
         F.min(_masked(valid, F.col("last_price"))).alias("_min"),
-        F.max_by(_masked(valid, F.col("last_price")), _masked(valid, F.col("seq")))
-        .alias("close"),
-        F.min_by(_masked(valid, F.col("event_us")), _masked(valid, F.col("seq")))
-        .alias("_first_us"),
+        F.max_by("last_price", arrival).alias("close"),
+        F.min_by("event_us", arrival).alias("_first_us"),
     )
     low = F.lit(0.0) if low_mode == "zero" else F.col("_min")
     bars = bars.withColumn("_first", F.timestamp_micros("_first_us"))
@@ -139,14 +138,14 @@ def kd_sliding_stream(gated: DataFrame) -> DataFrame:
     return stream_kd(stream_bars(gated, slide="10 seconds"))
 
 
-def stream_count_bars(records: DataFrame, n: int = 12, low_mode: str = "zero") -> DataFrame:
+def stream_count_bars(gated: DataFrame, n: int = 12, low_mode: str = "zero") -> DataFrame:
     """Bars closed on every ``n``-th clean tick of a symbol, with K and D.
 
     Count bars wait for no watermark; a symbol's partial run stays in state
-    across micro-batches and restarts."""
-    use_rocksdb_state(records.sparkSession)
-    ticks = parse_ticks(records, dedup=False).filter(is_clean()).select(
-        "seq", "symbol", "last_price", "event_time")
+    across micro-batches and restarts. Gated records come in order of arrival,
+    also where a symbol has several source partitions."""
+    use_rocksdb_state(gated.sparkSession)
+    ticks = gated.where("clean").select("arrived", *RECORD_POSITION, "symbol", "last_price", "event_time")
     bars = ticks.groupBy("symbol").transformWithStateInPandas(
         CountBarProcessor(n, low_mode), COUNT_OUTPUT_SCHEMA, "Append", "None")
     return bars.select(

@@ -29,7 +29,10 @@ KD_OUTPUT_SCHEMA = ("symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP
                     "trade_date STRING, first_time STRING, n_ticks BIGINT, high DOUBLE, "
                     "low DOUBLE, close DOUBLE, rsv DOUBLE, k DOUBLE, d DOUBLE")
 
-COUNT_STATE_SCHEMA = ("next_bar BIGINT, last_seq BIGINT, n BIGINT, first_seq BIGINT, "
+#: What orders ticks by their arrival.
+ARRIVAL = ["arrived", "kafka_partition", "seq"]
+
+COUNT_STATE_SCHEMA = ("next_bar BIGINT, last_arrived BIGINT, last_partition INT, last_seq BIGINT, n BIGINT, first_seq BIGINT, "
                       "first_time TIMESTAMP, high DOUBLE, low DOUBLE, close DOUBLE, "
                       "k DOUBLE, d DOUBLE")
 
@@ -83,11 +86,10 @@ class CountBarProcessor(StatefulProcessor):
     """Closes a bar on every ``n``-th tick of a symbol and smooths K and D.
 
     State per symbol: the open partial run (count, first tick, high, low,
-    close), the next bar number, the last ``seq`` taken and (K, D). Ticks are
-    taken in ``seq`` order; a ``seq`` not above the last one taken is a
-    redelivery and is skipped. This relies on each symbol keeping to one
-    source partition, so its ``seq`` rises across micro-batches. A partial run
-    stays in state until it completes.
+    close), the next bar number, the place of the last tick taken and (K, D).
+    Ticks are taken in order of arrival: broker time, source partition, offset.
+    One that is not after the last one taken was read twice and is skipped. A
+    partial run stays in state until it completes.
     """
 
     def __init__(self, n: int = 12, low_mode: str = "zero", prev_weight: float = PREV_WEIGHT,
@@ -101,16 +103,18 @@ class CountBarProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues) -> Iterator[pd.DataFrame]:
         ticks = pd.concat(list(rows), ignore_index=True)
-        ticks = ticks.drop_duplicates("seq").sort_values("seq", kind="stable")
+        ticks = ticks.drop_duplicates(ARRIVAL).sort_values(ARRIVAL, kind="stable")
         if self.state.exists():
-            (next_bar, last_seq, n, first_seq, first_time, high, low, close,
+            (next_bar, *last, n, first_seq, first_time, high, low, close,
              k, d) = self.state.get()
         else:
-            next_bar, last_seq, n = 1, None, 0
+            next_bar, last, n = 1, None, 0
             first_seq = first_time = high = low = close = None
             k = d = self.seed
-        if last_seq is not None:
-            ticks = ticks[ticks["seq"] > last_seq]
+        if last is not None:
+            at, partition, seq = (ticks[name] for name in ARRIVAL)
+            ticks = ticks[(at > last[0]) | (at == last[0]) & (
+                (partition > last[1]) | (partition == last[1]) & (seq > last[2]))]
         if ticks.empty:
             return
         seqs = ticks["seq"].to_numpy()
@@ -143,8 +147,8 @@ class CountBarProcessor(StatefulProcessor):
                         used_low, float(prices[e0]), r, k, d))
             next_bar, n = next_bar + 1, 0
             first_seq = first_time = high = low = close = None
-        last_seq = int(seqs[-1])
-        self.state.update((next_bar, last_seq, n, first_seq, first_time, high, low, close,
+        last = [int(ticks[name].iloc[-1]) for name in ARRIVAL]
+        self.state.update((next_bar, *last, n, first_seq, first_time, high, low, close,
                            k, d))
         if out:
             columns = ["symbol", "bar_no", "first_seq", "last_seq", "first_event_time", "high",

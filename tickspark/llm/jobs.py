@@ -113,8 +113,9 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's verdict by rules on its text and on lines common at its source."""
-    return judge_documents(_table(spark, tables_dir, "documents")).drop("text", "removed_lines")
+    """Each document's text without the lines common at its source, and its verdict by rules on both."""
+    found = judge_documents(_table(spark, tables_dir, "documents"))
+    return found.select(*[name for name in found.columns if name not in ("text", "removed_lines")], "text", "removed_lines")
 
 
 def audit_text_filters(spark: SparkSession, tables_dir: str) -> DataFrame:

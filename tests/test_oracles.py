@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.compare import diff, duck
-from tickspark.plans import jobs, quotes, storage, tables
+from tickspark.plans import checks, jobs, quotes, storage, tables
 from tickspark.plans.oracles import oracle_queries
 
 JOBS = {
@@ -20,6 +20,8 @@ JOBS = {
         "payload_watermark", "broker_watermark", "allowed_lateness", "late_ticks",
         "stream_tumbling_bars", "stream_sliding_bars", "stream_count_bars", "stream_kd_state",
         "kd_sliding_job", "quote_relay_job")},
+    **{name: getattr(checks, name) for name in (
+        "feed_quality_job", "kd_restatement_job", "lateness_tuning_job", "kd_store_audit_job")},
     **{name: getattr(storage, name) for name in (
         "clean_ticks_job", "kafka_sink_timestamped", "kafka_start_position",
         "cell_table_merge", "cell_table_scan", "cell_table_truncate", "csv_sink",

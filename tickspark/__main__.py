@@ -17,7 +17,7 @@ import argparse
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from tickspark.plans import jobs, quotes, storage, tables
+from tickspark.plans import checks, jobs, quotes, storage, tables
 from tickspark.session import ship_package
 
 JOBS = {
@@ -34,6 +34,7 @@ JOBS = {
                 "stream_tumbling_bars", "stream_sliding_bars", "stream_count_bars",
                 "stream_kd_state", "kd_tumbling_job", "kd_with_id_job", "kd_sliding_job",
                 "kd_count_job", "kd_consumer_job", "quote_relay_job")),
+        (checks, ("feed_quality_job", "kd_restatement_job", "lateness_tuning_job", "kd_store_audit_job")),
         (storage, ("clean_ticks_job", "kd_to_cell_table_job", "kafka_sink",
                    "kafka_sink_timestamped", "kafka_start_position", "cell_table_merge",
                    "cell_table_scan", "cell_table_truncate", "jdbc_sink", "csv_sink",

@@ -22,10 +22,14 @@ def parse_compact_utc(col: Column) -> Column:
     )
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def utc_date_text(ts: Column) -> Column:
     """The UTC calendar date of ``ts`` as ``yyyyMMdd``."""
-    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
-    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
+    return F.date_format(utc_date(ts), "yyyyMMdd")
 
 
 def utc_time_text(ts: Column) -> Column:

@@ -346,6 +346,73 @@ CHECKPOINT_RESUME_SQL = f"""WITH RECURSIVE {_PARSED}, {_WATERMARK}, {_KEPT_BARS}
 {_kd('rated', 'window_end')}
 SELECT symbol, window_end, trade_date, k, d FROM smoothed"""
 
+# --- checks of the feed and of published results -----------------------------------
+
+FEED_QUALITY_JOB_SQL = f"""WITH {_PARSED}, {_WATERMARK},
+fates AS (
+  SELECT c.seq, c.kafka_partition, CAST(c.broker_time AT TIME ZONE 'UTC' AS DATE) AS feed_date,
+         CASE WHEN c.reason IS NOT NULL THEN 'malformed'
+              WHEN c.trade_time NOT BETWEEN '093000' AND '150000' THEN 'off_session'
+              WHEN l.seq IS NULL THEN 'not_positive'
+              WHEN k.seq IS NULL THEN 'late' ELSE 'kept' END AS fate
+  FROM checked c LEFT JOIN clean l ON l.seq = c.seq LEFT JOIN kept k ON k.seq = c.seq),
+delivered AS (
+  SELECT CAST(broker_time AT TIME ZONE 'UTC' AS DATE) AS feed_date, kafka_partition, count(*) AS deliveries
+  FROM quote_feed GROUP BY ALL)
+SELECT feed_date, kafka_partition, any_value(deliveries) AS deliveries, count(*) AS records,
+       count(*) FILTER (fate = 'malformed') AS malformed, count(*) FILTER (fate = 'off_session') AS off_session,
+       count(*) FILTER (fate = 'not_positive') AS not_positive, count(*) FILTER (fate = 'late') AS late,
+       count(*) FILTER (fate = 'kept') AS kept
+FROM fates JOIN delivered USING (feed_date, kafka_partition) GROUP BY ALL"""
+
+KD_RESTATEMENT_JOB_SQL = f"""
+WITH corrected AS ({KD_TUMBLING_BATCH_SQL}), published AS ({STREAM_KD_STATE_SQL}), late AS ({LATE_TICKS_SQL}),
+touched AS (SELECT symbol, min(window_end) AS first_late FROM late GROUP BY symbol),
+counted AS (SELECT symbol, window_end, count(*) AS n_late FROM late GROUP BY ALL)
+SELECT c.symbol, c.window_end, coalesce(n.n_late, 0) AS n_late, p.k AS k_published, p.d AS d_published,
+       c.k AS k_corrected, c.d AS d_corrected
+FROM corrected c JOIN touched t ON t.symbol = c.symbol AND c.window_end >= t.first_late
+LEFT JOIN counted n ON n.symbol = c.symbol AND n.window_end = c.window_end
+LEFT JOIN published p ON p.symbol = c.symbol AND p.window_end = c.window_end"""
+
+LATENESS_TUNING_JOB_SQL = f"""WITH {_PARSED}, {_WATERMARK},
+choices AS (SELECT unnest([0, 3, 10, 30, 60, 120, 300]) AS lateness_s),
+judged AS (
+  SELECT symbol, {_start('event_time', 60)} + INTERVAL 60 SECOND AS window_end, watermark
+  FROM marked WHERE seq IN (SELECT seq FROM clean)),
+bars AS (
+  SELECT lateness_s, symbol, window_end, count(*) AS n,
+         count(*) FILTER (watermark >= window_end + to_seconds(lateness_s)) AS late
+  FROM judged, choices GROUP BY ALL),
+lost AS (
+  SELECT lateness_s, sum(late)::BIGINT AS late_ticks, count(*) FILTER (late = n) AS lost_bars,
+         count(*) FILTER (late > 0 AND late < n) AS cut_bars
+  FROM bars GROUP BY lateness_s),
+ends AS (SELECT DISTINCT lateness_s, window_end FROM bars),
+raising AS (SELECT broker_time, event_time, watermark FROM marked WHERE watermark IS NULL OR event_time > watermark),
+waits AS (
+  SELECT lateness_s, median(epoch_us(broker_time) - epoch_us(window_end)) / 1e6 AS median_wait
+  FROM ends JOIN raising ON event_time >= window_end + to_seconds(lateness_s)
+    AND (watermark IS NULL OR watermark < window_end + to_seconds(lateness_s))
+  GROUP BY lateness_s)
+SELECT lateness_s, late_ticks, lost_bars, cut_bars, median_wait FROM lost LEFT JOIN waits USING (lateness_s)"""
+
+KD_STORE_AUDIT_JOB_SQL = f"""
+WITH expected AS ({STREAM_KD_STATE_SQL}),
+newest AS (
+  SELECT string_split(arg_max(value, batch_id), ',') AS f FROM kd_cells
+  WHERE family = 'cf' AND qualifier = 'kd' GROUP BY row_key),
+stored AS (
+  SELECT f[2] AS symbol, to_timestamp(f[4]::BIGINT / 1000.0) AS window_end, f[5]::DOUBLE AS k, f[6]::DOUBLE AS d
+  FROM newest WHERE len(f) = 6 AND regexp_full_match(f[4], '[0-9]{{13}}')
+    AND regexp_full_match(f[5], '{_STRICT_NUM}') AND regexp_full_match(f[6], '{_STRICT_NUM}'))
+SELECT coalesce(e.symbol, s.symbol) AS symbol, coalesce(e.window_end, s.window_end) AS window_end,
+       CASE WHEN any_value(s.symbol) IS NULL THEN 'missing' WHEN any_value(e.symbol) IS NULL THEN 'orphan'
+            WHEN bool_or(abs(s.k - e.k) > 0.000001 OR abs(s.d - e.d) > 0.000001) THEN 'wrong' ELSE 'right' END AS status,
+       count(s.symbol) AS n_cells, any_value(e.k) AS k, any_value(e.d) AS d
+FROM expected e FULL JOIN stored s ON s.symbol = e.symbol AND s.window_end = e.window_end
+GROUP BY 1, 2"""
+
 _SLIDING_KEPT = """
 slid AS (
   SELECT m.*, floor(epoch(m.{t}) / 10) * 10 - 10 * k AS s
@@ -553,6 +620,10 @@ def oracle_queries() -> dict[str, str]:
         "kd_tumbling_window_low": KD_TUMBLING_WINDOW_LOW_SQL,
         "kd_alert_job": KD_ALERT_JOB_SQL,
         "quote_book_job": QUOTE_BOOK_JOB_SQL,
+        "feed_quality_job": FEED_QUALITY_JOB_SQL,
+        "kd_restatement_job": KD_RESTATEMENT_JOB_SQL,
+        "lateness_tuning_job": LATENESS_TUNING_JOB_SQL,
+        "kd_store_audit_job": KD_STORE_AUDIT_JOB_SQL,
         "kd_sliding_batch": KD_SLIDING_BATCH_SQL,
         "kd_mid_time": KD_MID_TIME_SQL,
         "kd_mid_count": KD_MID_COUNT_SQL,

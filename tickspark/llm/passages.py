@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.linking import linked_groups, with_columns_of
-from tickspark.llm.storage import saved
+from tickspark.llm.storage import discard, saved
 from tickspark.llm.words import SPACED, Words, mix, shingles, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -210,9 +210,9 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     doc = F.struct("doc_id", "text_hash").alias("doc")
     keys = [f"key{band}" for band in range(BANDS)]
-    filed = saved(docs.select(doc, "text").mapInArrow(_filed, (
+    filed = docs.select(doc, "text").mapInArrow(_filed, (
         "doc struct<doc_id: bigint, text_hash: bigint>, start int, n_words int, id bigint, sketch bigint, "
-        + ", ".join(f"{key} bigint" for key in keys))), "paragraphs")
+        + ", ".join(f"{key} bigint" for key in keys)))
     # Copies of a paragraph count as one item from here on, so one that stands everywhere is filed once.
     distinct = saved(filed.groupBy("id").agg(
         F.count("*").alias("n"), F.first("n_words").alias("n_words"), F.first("sketch").alias("sketch"),
@@ -246,14 +246,19 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     groups = linked_groups(buckets, describe, may_link, confirm)
     alike = saved(distinct.select("id", "n", "n_words", "first", "last_doc").join(groups, "id", "left")
+                  .where("component is not null or first.doc_id < last_doc")
                   .select("id", "n", "n_words", "first", "last_doc", F.coalesce("component", "id").alias("kind")), "paragraph-kinds")
+    discard(distinct)
     kinds = (alike.groupBy("kind").agg(F.min(F.struct("first", "n_words")).alias("kept"), F.max("last_doc").alias("last"))
              .where("kept.first.doc_id < last").select(F.col("kind").alias("id"), "kept.first", "kept.n_words"))
     kinds = saved(kinds, "repeated-kinds")
-    kept = kinds.join(surroundings(kinds), "id").select(F.col("id").alias("kind"), F.col("first.doc_id").alias("kept_doc_id"), "place")
+    around = surroundings(kinds)
+    kept = kinds.join(around, "id").select(F.col("id").alias("kind"), F.col("first.doc_id").alias("kept_doc_id"), "place")
     repeated = saved(alike.join(kept, "kind").select("id", "n", "kept_doc_id", "place"), "repeated-paragraphs")
-    again = (with_columns_of(filed.select("doc.doc_id", "doc.text_hash", "start", "n_words", "id"), repeated, "id", "n")
-             .where("doc_id > kept_doc_id"))
+    discard(around, kinds, alike)
+    # Cutting the texts a second time takes less than keeping the keys of all paragraphs until here.
+    places = saved(filed.select("doc.doc_id", "doc.text_hash", "start", "n_words", "id"), "places")
+    again = with_columns_of(places, repeated, "id", "n").where("doc_id > kept_doc_id")
     matches = (again.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
                .agg(F.collect_list(F.struct("start", "n_words", "kept_doc_id", "place")).alias("matches")))
     return (docs.join(matches, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))

@@ -93,18 +93,29 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"doc": docs} | found)
 
 
+def _packed(words: np.ndarray) -> bytes:
+    """The lower three bytes of each word's hash: enough to tell words apart, and most of what is shuffled."""
+    return words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    words = np.zeros((len(held) // 3, 4), np.uint8)
+    words[:, :3] = np.frombuffer(held, np.uint8).reshape(-1, 3)
+    return words.view("<u4").ravel()
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of the wanted paragraphs, as hashes, with up to a paragraph's length on either side."""
     for batch in batches:
         for row, texts in slices(batch.column(0)):
             words, out = split_words(texts, SPACED), []
             for at, wanted in enumerate(batch.column(1).slice(row, len(texts)).to_pylist()):
-                own = words.hashes[words.bounds[at]:words.bounds[at + 1]].astype(np.uint32)
+                own = words.hashes[words.bounds[at]:words.bounds[at + 1]]
                 for one in wanted:
                     before = min(one["start"], PARAGRAPH_WORDS)
                     end = one["start"] + one["n_words"] + PARAGRAPH_WORDS
                     out.append((one["id"], {"before": before, "n_words": one["n_words"],
-                                            "words": own[one["start"] - before:end].tobytes()}))
+                                            "words": _packed(own[one["start"] - before:end])}))
             yield pa.RecordBatch.from_arrays([pa.array([name for name, _ in out], pa.int64()), pa.array(
                 [place for _, place in out], pa.struct([("before", pa.int32()), ("n_words", pa.int32()), ("words", pa.binary())]))], ["id", "place"])
 
@@ -155,7 +166,7 @@ def _alike(similarity: float) -> callable:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32)
+                a, b = _unpacked(one["words"]), _unpacked(two["words"])
                 at_a, at_b, size_a, size_b = one["before"], two["before"], one["n_words"], two["n_words"]
                 alike = _jaccard(a[at_a:at_a + size_a], b[at_b:at_b + size_b]) >= similarity
                 if not alike:
@@ -174,10 +185,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, out = split_words(texts, SPACED), []
             ids = batch.column(0).slice(row, len(texts)).to_pylist()
             for at, doc_id in enumerate(ids):
-                own, spans = words.hashes[words.bounds[at]:words.bounds[at + 1]].astype(np.uint32), []
+                own, spans = (words.hashes[words.bounds[at]:words.bounds[at + 1]] & np.uint64(0xFFFFFF)).astype(np.uint32), []
                 for one in batch.column(2).slice(row + at, 1).to_pylist()[0]:
                     kept = one["place"]
-                    start, end, _, _ = _match(own, one["start"], one["n_words"], np.frombuffer(kept["words"], np.uint32),
+                    start, end, _, _ = _match(own, one["start"], one["n_words"], _unpacked(kept["words"]),
                                               kept["before"], kept["n_words"])
                     spans.append((start, end, one["kept_doc_id"]))
                 joined = []
@@ -238,9 +249,12 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         least = min(similarity, CANDIDATE_SIMILARITY)
         return F.bit_count(a.sketch.bitwiseXOR(b.sketch)) * (1 + least) <= runs * (1 - least) + 1e-9
 
+    compared = []
+
     def confirm(pairs: DataFrame, _: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         around = surroundings(distinct.join(ids, "id").select("id", "first", "n_words"))
+        compared.append(around)
         return (pairs.join(around.toDF("a", "place_a"), "a").join(around.toDF("b", "place_b"), "b")
                 .select("a", "b", "place_a", "place_b").mapInArrow(_alike(similarity), "a bigint, b bigint"))
 
@@ -248,17 +262,19 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     alike = saved(distinct.select("id", "n", "n_words", "first", "last_doc").join(groups, "id", "left")
                   .where("component is not null or first.doc_id < last_doc")
                   .select("id", "n", "n_words", "first", "last_doc", F.coalesce("component", "id").alias("kind")), "paragraph-kinds")
-    discard(distinct)
-    kinds = (alike.groupBy("kind").agg(F.min(F.struct("first", "n_words")).alias("kept"), F.max("last_doc").alias("last"))
-             .where("kept.first.doc_id < last").select(F.col("kind").alias("id"), "kept.first", "kept.n_words"))
-    kinds = saved(kinds, "repeated-kinds")
-    around = surroundings(kinds)
-    kept = kinds.join(around, "id").select(F.col("id").alias("kind"), F.col("first.doc_id").alias("kept_doc_id"), "place")
-    repeated = saved(alike.join(kept, "kind").select("id", "n", "kept_doc_id", "place"), "repeated-paragraphs")
-    discard(around, kinds, alike)
+    discard(distinct, *compared)
+    kinds = saved(alike.groupBy("kind").agg(F.min(F.struct("first", "n_words")).alias("kept"), F.max("last_doc").alias("last"))
+                  .where("kept.first.doc_id < last").select(F.col("kind").alias("id"), "kept.first", "kept.n_words"), "repeated-kinds")
+    repeated = saved(alike.join(kinds.select(F.col("id").alias("kind"), F.col("first.doc_id").alias("kept_doc_id")), "kind")
+                     .select("id", "n", "kind", "kept_doc_id"), "repeated-paragraphs")
     # Cutting the texts a second time takes less than keeping the keys of all paragraphs until here.
     places = saved(filed.select("doc.doc_id", "doc.text_hash", "start", "n_words", "id"), "places")
-    again = with_columns_of(places, repeated, "id", "n").where("doc_id > kept_doc_id")
+    again = saved(with_columns_of(places, repeated, "id", "n").where("doc_id > kept_doc_id").drop("id"), "repeats")
+    discard(places, repeated, alike)
+    around = surroundings(kinds)
+    kept = saved(around.withColumnRenamed("id", "kind").join(again.groupBy("kind").agg(F.count("*").alias("n")), "kind"), "kept-places")
+    discard(around, kinds)
+    again = with_columns_of(again, kept, "kind", "n")
     matches = (again.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
                .agg(F.collect_list(F.struct("start", "n_words", "kept_doc_id", "place")).alias("matches")))
     return (docs.join(matches, (F.col("doc_id") == F.col("of_doc")) & (F.col("text_hash") == F.col("of_text")))

@@ -131,3 +131,12 @@ def test_copies_follow_the_rates(spark):
 @pytest.mark.parametrize("job", [judge_documents, mix_sources])
 def test_empty_table(spark, job):
     assert job(documents(spark, [])).count() == 0
+
+
+def test_benchmark_removal_keeps_columns_of_any_name(spark):
+    passage = " ".join(f"word{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"so {passage} on", 5, "a", 7), (2, "nothing of it", 6, "b", 8), (None, passage, 7, "c", 9)],
+                                 "doc_id bigint, text string, of_affected int, affected_text string, `a.b` int")
+    kept = without_benchmark(docs, spark.createDataFrame([("x", passage)], "item_id string, text string"))
+    assert kept.columns == docs.columns
+    assert [tuple(row) for row in kept.collect()] == [(2, "nothing of it", 6, "b", 8)]

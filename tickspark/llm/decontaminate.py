@@ -181,5 +181,6 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     named = docs.select(F.struct("doc_id", own_text.alias("text_hash")).alias("doc_id"), "text")
     affected = (benchmark_matches(named, benchmark, window).where("n_hit > 0")
                 .select(F.col("doc_id.doc_id").alias("of_affected"), F.col("doc_id.text_hash").alias("affected_text")).distinct())
-    return docs.join(affected, F.col("doc_id").eqNullSafe(F.col("of_affected")) & own_text.eqNullSafe(F.col("affected_text")),
-                     "left_anti").select(docs.columns)
+    # Taken from their table, these names may also occur in ``docs``.
+    return docs.join(affected, F.col("doc_id").eqNullSafe(affected["of_affected"])
+                     & own_text.eqNullSafe(affected["affected_text"]), "left_anti")

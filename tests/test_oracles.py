@@ -14,14 +14,16 @@ JOBS = {
         "symbol_filter", "dedup_redelivered", "time_bars", "count_bars", "window_count",
         "window_snapshot", "window_min", "count_window_max", "global_sliding_sum",
         "sliding_bars", "bar_rsv", "kd_smooth", "kd_tumbling_batch", "kd_tumbling_window_low",
-        "kd_sliding_batch", "kd_alert_job", "quote_book_job", "kd_mid_time", "kd_mid_count", "result_row_id",
+        "kd_sliding_batch", "kd_alert_job", "kd_backtest_job", "kd_breadth_job",
+        "quote_book_job", "kd_mid_time", "kd_mid_count", "result_row_id",
         "salted_row_key")},
     **{name: getattr(jobs, name) for name in (
         "payload_watermark", "broker_watermark", "allowed_lateness", "late_ticks",
         "stream_tumbling_bars", "stream_sliding_bars", "stream_count_bars", "stream_kd_state",
         "kd_sliding_job", "quote_relay_job")},
     **{name: getattr(checks, name) for name in (
-        "feed_quality_job", "kd_restatement_job", "lateness_tuning_job", "kd_store_audit_job")},
+        "feed_quality_job", "kd_restatement_job", "lateness_tuning_job", "kd_store_audit_job",
+        "kd_state_restore_job", "feed_outage_job")},
     **{name: getattr(storage, name) for name in (
         "clean_ticks_job", "kafka_sink_timestamped", "kafka_start_position",
         "cell_table_merge", "cell_table_scan", "cell_table_truncate", "csv_sink",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.functions.scan import SeqBounds, running_max_before
+from tickspark.functions.scan import SeqBounds, running_max_before, written
 from tickspark.functions.text import decimal_or_null
 from tickspark.functions.time import utc_date
 from tickspark.operators.bars import time_bars
@@ -14,6 +16,9 @@ from tickspark.operators.lateness import LATENESS, marked_ticks, with_watermark_
 from tickspark.operators.ticks import in_session, is_positive_quote, parse_quote_lines
 
 FATES = ("malformed", "off_session", "not_positive", "late", "kept")
+DAY = 86_400
+#: When trading sessions begin and end, in seconds after midnight.
+SESSION = (9 * 3600 + 30 * 60, 15 * 3600)
 
 
 def _minute_end(ts: Column) -> Column:
@@ -45,6 +50,56 @@ def feed_quality(raw: DataFrame, bounds: SeqBounds, lateness: str = LATENESS) ->
         "feed_date", "kafka_partition", "deliveries", "records", *FATES)
 
 
+def feed_outages(raw: DataFrame, shortest: int = 60) -> DataFrame:
+    """Stretches of a trading session in which a source partition delivered nothing while others did.
+
+    A silence runs from one record of the partition to its next, or from and to
+    the bounds of the session, 09:30 to 15:00 UTC of each day with records.
+    Silences of at least ``shortest`` whole seconds in which other partitions
+    delivered are returned: kafka_partition, started, ended and n_others, the
+    records of others strictly inside. Unreadable records count, copies don't.
+
+    The feed is reduced to one row per partition and second first. Only the
+    seconds in which an outage starts or ends are then looked up record by record.
+    """
+    if shortest < 1:
+        raise ValueError("an outage lasts at least one second")
+    second = F.unix_seconds("broker_time")
+    rows = raw.select("kafka_partition", "seq", F.floor(second / DAY).alias("day"), second.alias("second"),
+                      F.unix_micros("broker_time").alias("at"))
+    opens, closes = [(F.col("day") * DAY + clock) * 1_000_000 for clock in SESSION]
+    rows = rows.where((F.col("at") >= opens) & (F.col("at") <= closes))
+    seconds = rows.distinct().groupBy("kafka_partition", "day", "second").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"))
+    seconds = written(seconds)
+
+    # Two short lists, of partitions and of days: each partition meets both bounds of each session.
+    sessions = raw.select("kafka_partition").distinct().crossJoin(seconds.select("day").distinct())
+    bounds = sessions.select("kafka_partition", "day", F.explode(F.array(opens, closes)).alias("first"))
+    in_order = Window.partitionBy("kafka_partition", "day").orderBy("first", "last")
+    silences = (seconds.select("kafka_partition", "day", "first", "last")
+                .unionByName(bounds.withColumn("last", F.col("first")))
+                .withColumn("started", F.lag("last").over(in_order)).withColumnRenamed("first", "ended"))
+    silences = silences.where(F.col("ended") - F.col("started") >= shortest * 1_000_000)
+
+    # Records inside = records before the end, less those up to the start. Both are counted
+    # as those of all earlier seconds of the day and those earlier in the same second.
+    edge = lambda at, before, sign: F.struct(
+        F.floor(F.col(at) / 1_000_000).alias("second"), before.alias("before"), F.lit(sign).alias("sign"))
+    outage = ["kafka_partition", "started", "ended"]
+    edges = silences.select(*outage, "day", F.explode(F.array(
+        edge("started", F.col("started") + 1, -1), edge("ended", F.col("ended"), 1))).alias("edge")).select(*outage, "day", "edge.*")
+    earlier = Window.partitionBy("day").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    whole = (seconds.groupBy("day", "second").agg(F.sum("n").alias("n")).unionByName(edges, allowMissingColumns=True)
+             .withColumn("n", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where("sign is not null"))
+    part = (rows.select("second", "at", "seq").join(edges, "second").where("at < before")
+            .groupBy(*outage, "sign").agg(F.count_distinct("seq").alias("n")))
+    signed = (F.col("sign") * F.col("n")).alias("n")
+    inside = whole.select(*outage, signed).unionByName(part.select(*outage, signed)).groupBy(*outage).agg(F.sum("n").alias("n_others"))
+    return inside.where("n_others > 0").select(
+        "kafka_partition", *[F.timestamp_micros(name).alias(name) for name in ("started", "ended")], "n_others")
+
+
 def restated_kd(raw: DataFrame, bounds: SeqBounds, lateness: str = LATENESS) -> DataFrame:
     """One-minute K and D as published without late ticks, beside their values with them.
 
@@ -125,6 +180,18 @@ def read_kd_cells(cells: DataFrame) -> DataFrame:
                         F.coalesce(readable, F.lit(False)).alias("readable"))
 
 
+def last_stored_kd(stored: DataFrame, until: dt.datetime) -> DataFrame:
+    """The K and D that each symbol had at ``until``: symbol, k, d and state_from, the window end they belong to.
+
+    Of the readable KD cells (as of :func:`read_kd_cells`) with a window end up
+    to ``until``, that with the latest one counts, then the newest version, then the greatest row key.
+    """
+    return stored.where(F.col("window_end") <= F.lit(until)).groupBy("symbol").agg(
+        F.max_by(F.struct("stored_k", "stored_d", "window_end"), F.struct("window_end", "batch_id", "row_key")).alias("last")
+    ).select("symbol", F.col("last.stored_k").alias("k"), F.col("last.stored_d").alias("d"),
+             F.col("last.window_end").alias("state_from"))
+
+
 def audit_stored_kd(stored: DataFrame, expected: DataFrame, tolerance: float = 0.000001) -> DataFrame:
     """Compare readable KD cells (as of :func:`read_kd_cells`) with ``expected`` (symbol, window_end, k, d).
 

@@ -250,6 +250,32 @@ alerts AS (
 SELECT a.symbol, started, a.zone, last_seen, z.window_end AS ended, n_bars, extreme_k
 FROM alerts a LEFT JOIN zoned z ON z.symbol = a.symbol AND z.place = a.last_place + 1"""
 
+_TEXTBOOK_KD = f"""{_PARSED}, {_TIME_BARS},
+rated AS (SELECT *, {_rsv('close', 'high', 'min_price')} AS rsv FROM bars),
+{_kd('rated', 'window_end')}"""
+
+KD_BACKTEST_JOB_SQL = f"""WITH RECURSIVE {_TEXTBOOK_KD},
+sides AS (
+  SELECT symbol, window_end, close, i, last_value(
+    CASE WHEN k - d > 0.000001 THEN 'above' WHEN d - k > 0.000001 THEN 'below' END IGNORE NULLS)
+    OVER (PARTITION BY symbol ORDER BY i) AS side
+  FROM smoothed),
+bought AS (
+  SELECT b.*, (SELECT min(s.i) FROM sides s WHERE s.symbol = b.symbol AND s.i > b.i AND s.side = 'below') AS sold_i
+  FROM sides b JOIN sides p ON p.symbol = b.symbol AND p.i = b.i - 1 WHERE b.side = 'above' AND p.side = 'below')
+SELECT b.symbol, b.window_end AS bought_at, b.close AS buy_price, s.window_end AS sold_at, s.close AS sell_price,
+       s.close / b.close - 1 AS gain,
+       CASE WHEN s.i IS NOT NULL THEN exp(sum(ln(s.close / b.close)) OVER (PARTITION BY b.symbol ORDER BY b.i)) END AS capital
+FROM bought b LEFT JOIN sides s ON s.symbol = b.symbol AND s.i = b.sold_i"""
+
+KD_BREADTH_JOB_SQL = f"""WITH RECURSIVE {_TEXTBOOK_KD},
+standing AS (
+  SELECT e.window_end, s.symbol, arg_max(s.k, s.window_end) AS k, max(s.window_end) AS newest
+  FROM (SELECT DISTINCT window_end FROM smoothed) e JOIN smoothed s ON s.window_end <= e.window_end GROUP BY ALL)
+SELECT window_end, count(*) AS n_symbols, count(*) FILTER (newest = window_end) AS n_fresh,
+       count(*) FILTER (k > 80) AS n_high, count(*) FILTER (k < 20) AS n_low, avg(k) AS mean_k
+FROM standing GROUP BY window_end"""
+
 KD_SLIDING_BATCH_SQL = f"""WITH RECURSIVE {_PARSED}, {_SLIDING},
 bars AS (
   SELECT symbol, to_timestamp(s + 60) AS window_end, max(last_price) AS high,
@@ -397,15 +423,20 @@ waits AS (
   GROUP BY lateness_s)
 SELECT lateness_s, late_ticks, lost_bars, cut_bars, median_wait FROM lost LEFT JOIN waits USING (lateness_s)"""
 
-KD_STORE_AUDIT_JOB_SQL = f"""
-WITH expected AS ({STREAM_KD_STATE_SQL}),
+# The newest version of each readable KD cell.
+_STORED_KD = f"""
 newest AS (
-  SELECT string_split(arg_max(value, batch_id), ',') AS f FROM kd_cells
+  SELECT row_key, max(batch_id) AS batch_id, string_split(arg_max(value, batch_id), ',') AS f FROM kd_cells
   WHERE family = 'cf' AND qualifier = 'kd' GROUP BY row_key),
 stored AS (
-  SELECT f[2] AS symbol, to_timestamp(f[4]::BIGINT / 1000.0) AS window_end, f[5]::DOUBLE AS k, f[6]::DOUBLE AS d
+  SELECT f[2] AS symbol, to_timestamp(f[4]::BIGINT / 1000.0) AS window_end, f[5]::DOUBLE AS k, f[6]::DOUBLE AS d,
+         batch_id, row_key
   FROM newest WHERE len(f) = 6 AND regexp_full_match(f[4], '[0-9]{{13}}')
     AND regexp_full_match(f[5], '{_STRICT_NUM}') AND regexp_full_match(f[6], '{_STRICT_NUM}'))
+"""
+
+KD_STORE_AUDIT_JOB_SQL = f"""
+WITH expected AS ({STREAM_KD_STATE_SQL}), {_STORED_KD}
 SELECT coalesce(e.symbol, s.symbol) AS symbol, coalesce(e.window_end, s.window_end) AS window_end,
        CASE WHEN any_value(s.symbol) IS NULL THEN 'missing' WHEN any_value(e.symbol) IS NULL THEN 'orphan'
             WHEN bool_or(abs(s.k - e.k) > 0.000001 OR abs(s.d - e.d) > 0.000001) THEN 'wrong' ELSE 'right' END AS status,
@@ -413,6 +444,40 @@ SELECT coalesce(e.symbol, s.symbol) AS symbol, coalesce(e.window_end, s.window_e
 FROM expected e FULL JOIN stored s ON s.symbol = e.symbol AND s.window_end = e.window_end
 GROUP BY 1, 2"""
 
+KD_STATE_RESTORE_JOB_SQL = f"""
+WITH RECURSIVE {_PARSED}, {_WATERMARK}, {_KEPT_BARS}, {_RATED}, {_STORED_KD},
+starts AS (
+  SELECT * FROM stored WHERE window_end <= TIMESTAMPTZ '2025-06-05 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_end DESC, batch_id DESC, row_key DESC) = 1),
+resumed AS (
+  SELECT r.symbol, r.window_end, rsv, coalesce(s.k, 50.0) AS k, coalesce(s.d, 50.0) AS d, s.window_end AS state_from,
+         row_number() OVER (PARTITION BY r.symbol ORDER BY r.window_end) AS i
+  FROM rated r LEFT JOIN starts s ON s.symbol = r.symbol
+  WHERE r.window_start >= TIMESTAMPTZ '2025-06-05 00:00:00+00'),
+kd AS (
+  SELECT DISTINCT symbol, 0::BIGINT AS i, k, d FROM resumed
+  UNION ALL
+  SELECT kd.symbol, r.i, (2 * kd.k + r.rsv) / 3, (2 * kd.d + (2 * kd.k + r.rsv) / 3) / 3
+  FROM kd JOIN resumed r ON r.symbol = kd.symbol AND r.i = kd.i + 1)
+SELECT r.symbol, window_end, rsv, kd.k, kd.d, state_from FROM resumed r JOIN kd ON kd.symbol = r.symbol AND kd.i = r.i"""
+
+FEED_OUTAGE_JOB_SQL = """
+WITH records AS (
+  SELECT DISTINCT seq, kafka_partition, epoch_us(broker_time) AS us, epoch_us(broker_time) // 86400000000 AS day
+  FROM quote_feed),
+sessions AS (SELECT DISTINCT day, day * 86400000000 + 34200000000 AS opens, day * 86400000000 + 54000000000 AS closes FROM records),
+inside AS (SELECT r.* FROM records r JOIN sessions s ON s.day = r.day AND r.us BETWEEN opens AND closes),
+marks AS (
+  SELECT kafka_partition, day, us FROM inside
+  UNION ALL
+  SELECT kafka_partition, day, unnest([opens, closes]) FROM (SELECT DISTINCT kafka_partition FROM records), sessions),
+silences AS (
+  SELECT kafka_partition, day, us AS started, lead(us) OVER (PARTITION BY kafka_partition, day ORDER BY us) AS ended FROM marks)
+SELECT s.kafka_partition, make_timestamp(started) AT TIME ZONE 'UTC' AS started,
+       make_timestamp(ended) AT TIME ZONE 'UTC' AS ended, count(*) AS n_others
+FROM silences s JOIN inside o ON o.day = s.day AND o.kafka_partition <> s.kafka_partition AND o.us > started AND o.us < ended
+WHERE ended - started >= 60000000 GROUP BY ALL"""
+
 _SLIDING_KEPT = """
 slid AS (
   SELECT m.*, floor(epoch(m.{t}) / 10) * 10 - 10 * k AS s
@@ -619,11 +684,15 @@ def oracle_queries() -> dict[str, str]:
         "kd_tumbling_batch": KD_TUMBLING_BATCH_SQL,
         "kd_tumbling_window_low": KD_TUMBLING_WINDOW_LOW_SQL,
         "kd_alert_job": KD_ALERT_JOB_SQL,
+        "kd_backtest_job": KD_BACKTEST_JOB_SQL,
+        "kd_breadth_job": KD_BREADTH_JOB_SQL,
         "quote_book_job": QUOTE_BOOK_JOB_SQL,
         "feed_quality_job": FEED_QUALITY_JOB_SQL,
         "kd_restatement_job": KD_RESTATEMENT_JOB_SQL,
         "lateness_tuning_job": LATENESS_TUNING_JOB_SQL,
         "kd_store_audit_job": KD_STORE_AUDIT_JOB_SQL,
+        "kd_state_restore_job": KD_STATE_RESTORE_JOB_SQL,
+        "feed_outage_job": FEED_OUTAGE_JOB_SQL,
         "kd_sliding_batch": KD_SLIDING_BATCH_SQL,
         "kd_mid_time": KD_MID_TIME_SQL,
         "kd_mid_count": KD_MID_COUNT_SQL,

@@ -17,7 +17,7 @@ from tickspark.operators.book import with_book
 from tickspark.operators.depth import depth_records
 from tickspark.operators.encode import encode_results as render_results
 from tickspark.operators.encode import with_row_id, with_salted_key
-from tickspark.operators.signals import kd_alerts
+from tickspark.operators.signals import kd_alerts, kd_breadth, kd_trades
 from tickspark.sources.tables import depth_feed, quote_bounds, quote_feed
 
 BAR_COLUMNS = ["symbol", "window_start", "window_end", "trade_date", "first_time", "n_ticks",
@@ -148,6 +148,16 @@ def kd_alert_job(spark: SparkSession, tables_dir: str, upper: float = 80.0, lowe
     return kd_alerts(kd_tumbling_window_low(spark, tables_dir), upper, lower)
 
 
+def kd_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades that the textbook one-minute KD would have made over the whole quote history."""
+    return kd_trades(kd_tumbling_window_low(spark, tables_dir))
+
+
+def kd_breadth_job(spark: SparkSession, tables_dir: str, upper: float = 80.0, lower: float = 20.0) -> DataFrame:
+    """Minute by minute, how many symbols stand overbought or oversold, and the mean K."""
+    return kd_breadth(kd_tumbling_window_low(spark, tables_dir), upper, lower)
+
+
 def quote_book_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean tick beside the newest market depth of its symbol that had arrived by then."""
     columns = ("seq", "symbol", "last_price", "bid1", "ask1", "broker_time")

@@ -16,6 +16,8 @@ hide them from the watermark.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,33 +106,42 @@ def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None,
         "n_ticks", "high", low.alias("low"), "close")
 
 
-def stream_kd(bars: DataFrame) -> DataFrame:
-    """K and D per symbol along the final bars, kept in durable state."""
+def stream_kd(bars: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """K and D per symbol along the final bars, kept in durable state.
+
+    A stream without a checkpoint begins with the K and D of ``start`` (symbol,
+    k, d; one row per symbol), and with 50 for all other symbols. One with a
+    checkpoint goes on from its own state; it must be given ``start`` again."""
     use_rocksdb_state(bars.sparkSession)
+    initial = start.select("symbol", "k", "d").groupBy("symbol") if start is not None else None
     return bars.groupBy("symbol").transformWithStateInPandas(
-        KDStateProcessor(), KD_OUTPUT_SCHEMA, "Append", "None")
+        KDStateProcessor(), KD_OUTPUT_SCHEMA, "Append", "None", initial)
 
 
-def kd_lines(bars: DataFrame) -> DataFrame:
+def kd_lines(bars: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """K and D along final one-minute bars, with the result line
-    ``trade_date,symbol,HHmmss,K,D``."""
-    kd = stream_kd(bars)
+    ``trade_date,symbol,HHmmss,K,D``; ``start`` as for :func:`stream_kd`."""
+    kd = stream_kd(bars, start)
     end_text = utc_time_text(F.col("window_end"))
     line = F.concat_ws(",", F.col("trade_date"), F.col("symbol"), end_text,
                        number_text(F.col("k")), number_text(F.col("d")))
     return kd.select("symbol", "window_end", "trade_date", end_text.alias("window_end_time"),
-                     "first_time", "k", "d", line.alias("line"))
+                     "first_time", "rsv", "k", "d", line.alias("line"))
+
 
+def kd_tumbling_stream(gated: DataFrame, start: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """The flagship: one-minute K and D with their result lines.
 
-def kd_tumbling_stream(gated: DataFrame) -> DataFrame:
-    """The flagship: one-minute K and D with their result lines."""
-    return kd_lines(stream_bars(gated))
+    With ``since``, windows that start earlier give no result; ``start`` holds
+    the K and D that symbols had by then."""
+    bars = stream_bars(gated)
+    return kd_lines(bars.where(F.col("window_start") >= F.lit(since)) if since else bars, start)
 
 
-def kd_with_id_stream(gated: DataFrame) -> DataFrame:
+def kd_with_id_stream(gated: DataFrame, start: DataFrame | None = None, since: dt.datetime | None = None) -> DataFrame:
     """Flagship lines prefixed by the row id."""
     rid = row_id(F.col("symbol"), F.col("window_end"), F.col("first_time"))
-    return kd_tumbling_stream(gated).withColumn("row_id", rid).withColumn("line", F.concat_ws(",", rid, F.col("line")))
+    return kd_tumbling_stream(gated, start, since).withColumn("row_id", rid).withColumn("line", F.concat_ws(",", rid, F.col("line")))
 
 
 def kd_sliding_stream(gated: DataFrame) -> DataFrame:

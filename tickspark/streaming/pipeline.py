@@ -9,6 +9,7 @@ Restarting with the same folder resumes where the last run stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,11 @@ class KDPipeline:
 
 def _start_results(spark: SparkSession, work_dir: str, trigger: dict, kafka_servers: str | None = None,
                    result_topic: str = "kd-results", with_id: bool = False,
-                   cell_table: str | None = None) -> StreamingQuery:
+                   cell_table: str | None = None, start: DataFrame | None = None,
+                   since: dt.datetime | None = None) -> StreamingQuery:
     gated, checkpoint = gated_stream(spark, f"{work_dir}/gated"), f"{work_dir}/ck-results"
-    kd = S.kd_with_id_stream(gated) if with_id or cell_table else S.kd_tumbling_stream(gated)
+    build = S.kd_with_id_stream if with_id or cell_table else S.kd_tumbling_stream
+    kd = build(gated, start, since)
     if cell_table:
         return S.to_cell_table(kd, cell_table, checkpoint, trigger=trigger)
     if kafka_servers:
@@ -56,6 +59,10 @@ def start_kd_pipeline(spark: SparkSession, records: DataFrame, work_dir: str, tr
     as lines to ``result_topic`` of ``kafka_servers``, or as cells into the
     folder ``cell_table``. ``with_id`` adds each result's row id. ``trigger``
     applies to both queries; the default processes what is available and stops.
+
+    Where the results' checkpoint is lost, ``start`` and ``since`` resume them
+    from stored results in a new working folder: K and D begin with the values
+    in ``start`` (symbol, k, d), and windows that start before ``since`` are left out.
     """
     trigger = trigger or {"availableNow": True}
     late = f"{work_dir}/late"

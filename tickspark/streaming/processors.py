@@ -51,7 +51,7 @@ class KDStateProcessor(StatefulProcessor):
 
     Input rows are final bars (any order, any number per batch); they are
     sorted by ``window_end`` and folded from the stored (K, D), which starts at
-    (50, 50) and never expires.
+    (50, 50), or at a given initial state, and never expires.
     """
 
     def __init__(self, prev_weight: float = PREV_WEIGHT, new_weight: float = NEW_WEIGHT,
@@ -61,6 +61,9 @@ class KDStateProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("kd", KD_STATE_SCHEMA)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.state.update((float(initialState["k"].iloc[0]), float(initialState["d"].iloc[0])))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame],
                         timerValues) -> Iterator[pd.DataFrame]:
         bars = pd.concat(list(rows), ignore_index=True).sort_values("window_end",

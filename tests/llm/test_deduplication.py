@@ -99,6 +99,31 @@ def test_lines_go_whatever_their_share(spark):
     assert {row.doc_id for row in drop_repeated_lines(spark, docs, "").collect()} == {1, 3, 4, 5}
 
 
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    base = [prose(k + 2000, 5) for k in range(10)] + ["Read on", "menu", "buy now", " "]
+
+    def varied(line):
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(["", "q", line[at].upper() + "z"]) + line[at + 1:] or "x"
+        return line
+
+    rows = [(k, "\n".join(varied(rng.choice(base)) for _ in range(6))) for k in range(30)]
+    lines = [(doc_id, at, line.strip().lower()) for doc_id, text in rows for at, line in enumerate(text.split("\n")) if line.strip()]
+    kind = list(range(len(lines)))
+    for b, (_, _, right) in enumerate(lines):
+        for a, (_, _, left) in enumerate(lines[:b]):
+            if kind[a] != kind[b] and (left == right or min(len(left), len(right)) >= 20 and edit_distance(left, right) <= 2):
+                low, high = sorted((kind[a], kind[b]))
+                kind = [low if one == high else one for one in kind]
+    expected = {doc_id: [] for doc_id, _ in rows}
+    for place, (doc_id, at, _) in enumerate(lines):
+        if kind[place] != place:
+            expected[doc_id].append(at)
+    assert {row.doc_id: row.removed_lines for row in without_repeated_lines(documents(spark, rows)).collect()} == expected
+
+
 def test_shared_passages_are_found(spark):
     passage = prose(70, 60)
     rows = [(k, f"{prose(k + 200, 40 + k)} {edited(passage, k % 2, k)} {prose(k + 300, 50)}") for k in range(6)]

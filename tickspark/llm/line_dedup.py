@@ -120,12 +120,12 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
             F.struct(characters(rest.a).alias("a"), characters(rest.b).alias("b")), compare)))
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Lines long enough to be compared: document, text hash, position, normal form, its length and its hash."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Lines that are not blank: document, text hash, position, normal form, its length and its hash."""
     split = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
     lines = split.select("doc_id", "text_hash", F.posexplode("lines").alias("at", "raw"))
     return (lines.select("doc_id", "text_hash", "at", F.explode(F.array(normal_line(F.col("raw")))).alias("line"))
-            .withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars).withColumn("id", F.xxhash64("line")))
+            .withColumn("chars", F.length("line")).where("chars > 0").withColumn("id", F.xxhash64("line")))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
@@ -133,9 +133,11 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
 
     Lines are of a kind if a chain of lines connects them, each within ``edits``
     edits of the next. The first is that in the smallest doc_id, then the
-    highest up. Lines of fewer than ``least_chars`` characters are not compared.
+    highest up. Lines of fewer than ``least_chars`` characters are of a kind only
+    if they are equal, as a few edits would turn them into other words.
     """
-    lines = _lines(docs, least_chars)
+    every_line = _lines(docs)
+    lines = every_line.where(F.col("chars") >= least_chars)
     # Copies of a line share one set of keys, so a line that stands everywhere is filed once.
     distinct = lines.select("id", segment_hashes(F.col("line"), F.col("chars"), edits).alias("keys")).groupBy("id").agg(F.first("keys").alias("keys"))
     buckets = distinct.select("id", F.explode(F.array_distinct("keys")).alias("key"))
@@ -154,7 +156,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
                 .where(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
     groups = linked_groups(buckets, describe, may_link, confirm)
-    places = saved(lines.select("id", "chars", F.struct("doc_id", "at", "text_hash").alias("place")), "line-places")
+    places = saved(every_line.select("id", "chars", F.struct("doc_id", "at", "text_hash").alias("place")), "line-places")
     alike = saved(places.groupBy("id").agg(F.count("*").alias("n"), F.min("place").alias("first")).join(groups, "id", "left")
                   .select("id", "n", "first", F.coalesce("component", "id").alias("kind")), "line-kinds")
     kinds = (alike.groupBy("kind").agg(F.sum("n").alias("lines"), F.min("first").alias("kept")).where("lines > 1").select("kind", "kept"))

@@ -7,7 +7,7 @@ from tests.builders import QUOTE_SCHEMA, quote_line, quote_rows
 from tickspark.plans import jobs
 from tickspark.sources.tables import quote_feed
 from tickspark.streaming import jobs as S
-from tickspark.streaming.gate import end_input, gated_stream, start_gate
+from tickspark.streaming.gate import GATED_SCHEMA, end_input, gated_stream, start_gate
 
 # Made-up ticks for one symbol, one micro-batch per list: a late tick that is
 # accepted, one that is too late, and an invalid price that closes the windows.
@@ -196,6 +196,24 @@ def test_records_delivered_again_are_judged_once(spark, scratch):
     assert [(row.n_ticks, row.high) for row in bars] == [(2, 12.0), (3, 20.0), (1, 1.0)]
 
 
+def test_kd_state_holds_bars_not_ticks(spark, scratch):
+    """Also where the stream reads every gated record twice."""
+    # Made-up ticks: 90 in two minutes, the last of which stays open.
+    ticks = quote_rows([quote_line(f"0930{k:02d}" if k < 60 else f"0932{k - 60:02d}", 10 + k % 7) for k in range(90)])
+    source = os.path.join(scratch, "src")
+    spark.createDataFrame(ticks, QUOTE_SCHEMA).coalesce(1).write.parquet(source)
+    _gated(spark, scratch, source)
+    twice = os.path.join(scratch, "twice")
+    gated = spark.read.schema(GATED_SCHEMA).parquet(os.path.join(scratch, "gated"))
+    for _ in range(2):
+        gated.write.mode("append").partitionBy("batch_id").parquet(twice)
+    query = _run(S.kd_tumbling_stream(gated_stream(spark, twice)), os.path.join(scratch, "ck"), "kd_twice_out")
+    assert max(state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]) <= 2
+    [bar] = spark.table("kd_twice_out").collect()
+    # Highest price 16, last price 10 + 59 % 7, from the start value 50.
+    assert bar.k == pytest.approx(50 * 2 / 3 + (13 / 16 * 100) / 3)
+
+
 def test_sliding_stream_equals_the_replay(spark, odd_dir, scratch):
     """Each window judges a late tick on its own, also inside one micro-batch."""
     source = os.path.join(scratch, "src")

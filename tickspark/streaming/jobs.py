@@ -71,12 +71,15 @@ def _masked(valid: Column, value: Column) -> Column:
 
 
 def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None, lateness: str = LATENESS,
-                low_mode: str = "zero") -> DataFrame:
+                low_mode: str = "zero", counted: bool = True) -> DataFrame:
     """Final tumbling or sliding bars per symbol, each emitted once its lateness has passed.
 
     Every gated record advances the watermark. A window counts the clean ones
     that met a watermark before its end plus ``lateness``; each window judges a
-    record on its own."""
+    record on its own.
+
+    Only ``n_ticks`` needs the state to hold every record of the open windows.
+    Without it (``counted=False``) the state is one row per symbol and window."""
     rows = gated.withWatermark("clock", lateness)
     # The window is the only event-time column past this point; other times
     # ride along as plain microseconds.
@@ -84,13 +87,16 @@ def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None,
         "arrived", *RECORD_POSITION, "symbol", "last_price", "clean",
         F.unix_micros("event_time").alias("event_us"), F.unix_micros("watermark").alias("watermark_us"),
         F.window("clock", size, slide or size).alias("window"))
-    # A micro-batch of the gate that was written twice may be read twice.
-    rows = rows.dropDuplicates([*RECORD_POSITION, "window"])
+    if counted:
+        # A micro-batch of the gate that was written twice may be read twice. That changes
+        # the count, but no greatest, least, first or last value.
+        rows = rows.dropDuplicates([*RECORD_POSITION, "window"])
     deadline = F.unix_micros(F.col("window.end") + F.expr(f"INTERVAL {lateness}"))
     valid = F.col("clean") & F.coalesce(F.col("watermark_us") < deadline, F.lit(True))
     arrival = _masked(valid, F.struct("arrived", *RECORD_POSITION))
+    count = {"n_ticks": F.count(_masked(valid, F.lit(1)))} if counted else {}
     bars = rows.groupBy("symbol", "window").agg(
-        F.count(_masked(valid, F.lit(1))).alias("n_ticks"),
+        *[column.alias(name) for name, column in count.items()],
         F.max(_masked(valid, F.col("last_price"))).alias("high"),
         F.min(_masked(valid, F.col("last_price"))).alias("_min"),
         F.max_by("last_price", arrival).alias("close"),
@@ -98,12 +104,13 @@ def stream_bars(gated: DataFrame, size: str = MINUTE, slide: str | None = None,
     )
     low = F.lit(0.0) if low_mode == "zero" else F.col("_min")
     bars = bars.withColumn("_first", F.timestamp_micros("_first_us"))
-    return bars.filter(F.col("n_ticks") > 0).select(
+    # Every clean tick has a price.
+    return bars.filter(F.col("high").isNotNull()).select(
         "symbol", F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         utc_date_text(F.col("_first")).alias("trade_date"),
         utc_time_text(F.col("_first")).alias("first_time"),
-        "n_ticks", "high", low.alias("low"), "close")
+        *count, "high", low.alias("low"), "close")
 
 
 def stream_kd(bars: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -114,8 +121,9 @@ def stream_kd(bars: DataFrame, start: DataFrame | None = None) -> DataFrame:
     checkpoint goes on from its own state; it must be given ``start`` again."""
     use_rocksdb_state(bars.sparkSession)
     initial = start.select("symbol", "k", "d").groupBy("symbol") if start is not None else None
+    schema = KD_OUTPUT_SCHEMA if "n_ticks" in bars.columns else KD_OUTPUT_SCHEMA.replace("n_ticks BIGINT, ", "")
     return bars.groupBy("symbol").transformWithStateInPandas(
-        KDStateProcessor(), KD_OUTPUT_SCHEMA, "Append", "None", initial)
+        KDStateProcessor(), schema, "Append", "None", initial)
 
 
 def kd_lines(bars: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -134,7 +142,7 @@ def kd_tumbling_stream(gated: DataFrame, start: DataFrame | None = None, since:
 
     With ``since``, windows that start earlier give no result; ``start`` holds
     the K and D that symbols had by then."""
-    bars = stream_bars(gated)
+    bars = stream_bars(gated, counted=False)
     return kd_lines(bars.where(F.col("window_start") >= F.lit(since)) if since else bars, start)
 
 

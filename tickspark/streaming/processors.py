@@ -79,7 +79,8 @@ class KDStateProcessor(StatefulProcessor):
             ds.append(d)
         self.state.update((k, d))
         columns = [f.split()[0] for f in KD_OUTPUT_SCHEMA.split(", ")]
-        yield bars.assign(rsv=rsvs, k=ks, d=ds)[columns]
+        # Bars may come without their number of ticks.
+        yield bars.assign(rsv=rsvs, k=ks, d=ds).filter(items=columns)
 
     def close(self) -> None:
         pass

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_repeated_lines
 from tests.llm.texts import EXTRA, documents, odd_rows, prose
+from tickspark.llm import passages
 from tickspark.llm.line_dedup import within_edits, without_repeated_lines
 from tickspark.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tickspark.llm.passages import paragraphs, repeated_passages
@@ -161,6 +163,42 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert found <= set(range(1000, 1100)) and len(found) >= 95
 
 
+def test_crowds_of_edited_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    text, pairs, link = prose(5000, 90), [], passages.linked_groups
+
+    def counting(buckets, describe, may_link, confirm, *more):
+        def counted(candidates, about):
+            pairs.append(candidates.count())
+            return confirm(candidates, about)
+        return link(buckets, describe, may_link, counted, *more)
+
+    monkeypatch.setattr(passages, "linked_groups", counting)
+    rows = [(k, edited(text, 3, k)) for k in range(1000)]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert len({row.doc_id for row in found}) > 950
+    assert sum(pairs) < 60 * len(rows)
+
+
+def test_like_passages_share_a_stretch():
+    rng, alike = np.random.default_rng(1), 0
+    for _ in range(3000):
+        a = rng.integers(0, 1 << 24, 90).astype(np.uint32)
+        b = a.copy()
+        # Both begin with the same run; one word is changed, added or missing, and the match ends somewhere on either side.
+        at = 30 + rng.integers(5, 31)
+        b = [np.concatenate([a[:at], [7], a[at + 1:]]), np.concatenate([a[:at], [7], a[at:-1]]),
+             np.concatenate([a[:at], a[at + 1:], [7]])][rng.integers(3)].astype(np.uint32)
+        b[:rng.integers(0, 31)] = 8
+        b[rng.integers(56, 91):] = 9
+        places = [{"before": 30, "n_words": 30, "words": passages._packed(one)} for one in (a, b)]
+        batch = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "place_a": places[:1], "place_b": places[1:]})
+        if passages._jaccard(a[30:60], b[30:60]) >= 0.65 and next(passages._alike(0.8)(iter([batch]))).num_rows:
+            alike += 1
+            rows, keys = passages.stretches(places)
+            assert set(keys[rows == 0]) & set(keys[rows == 1])
+    assert alike > 500
+
+
 def test_overlapping_paragraphs_keep_their_keys():
     for seed in range(20):
         found = paragraphs(split_words(pa.array([prose(seed, 400)], pa.large_string()), SPACED))

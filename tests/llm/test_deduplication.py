@@ -179,6 +179,24 @@ def test_crowds_of_edited_copies_are_not_compared_pair_by_pair(spark, monkeypatc
     assert sum(pairs) < 60 * len(rows)
 
 
+def test_dealing_crowds_grows_with_the_texts(spark, monkeypatch):
+    made, link = [], passages.linked_groups
+
+    def counting(buckets, describe, may_link, confirm, narrow):
+        def counted(crowded):
+            dealt, known = narrow(crowded)
+            made.append(dealt.count())
+            return dealt, known
+        return link(buckets, describe, may_link, confirm, counted)
+
+    monkeypatch.setattr(passages, "linked_groups", counting)
+    for copies in (30, 150):
+        rows = [(1000 * kind + k, edited(prose(6000 + kind, 90), 3, k)) for kind in range(5) for k in range(copies)]
+        assert len({row.doc_id for row in repeated_passages(documents(spark, rows)).collect()}) > 4 * copies
+    small, large = made
+    assert 0 < large < 8 * small
+
+
 def test_like_passages_share_a_stretch():
     rng, alike = np.random.default_rng(1), 0
     for _ in range(3000):
